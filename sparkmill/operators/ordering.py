@@ -103,3 +103,26 @@ def running_sum_by_range(df: DataFrame, value: str, order: str, bucket: Column,
     within = Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = staged.join(F.broadcast(offsets), "__bucket")
     return out.withColumn(name, F.sum(value).over(within) + F.col("__offset")).drop("__bucket", "__offset")
+
+
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], chunk: Column, value: Column,
+                  how: str, name: str, include_current: bool = True) -> DataFrame:
+    """Running ``max`` or ``sum`` of ``value`` within ``by`` groups along ``order``, chunked like
+    :func:`ordered_index`.  With ``include_current=False`` the current row is left out (NULL for the first)."""
+    by = list(by)
+    fn = F.max if how == "max" else F.sum
+    staged = df.withColumn("__chunk", chunk).withColumn("__v", value)
+    per_chunk = staged.groupBy(*by, "__chunk").agg(fn("__v").alias("__cv"))
+    before = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_chunk.select(*by, "__chunk", fn("__cv").over(before).alias("__prior"))
+    joined = _null_safe_join(staged, prior, [*by, "__chunk"])
+    end = 0 if include_current else -1
+    within = Window.partitionBy(*by, "__chunk").orderBy(*[col(o) for o in order]) \
+        .rowsBetween(Window.unboundedPreceding, end)
+    run = fn("__v").over(within)
+    if how == "max":
+        total = F.greatest(run, F.col("__prior"))
+    else:
+        total = F.when(run.isNull() & F.col("__prior").isNull(), F.lit(None)) \
+            .otherwise(F.coalesce(run, F.lit(0)) + F.coalesce(F.col("__prior"), F.lit(0)))
+    return joined.withColumn(name, total).drop("__chunk", "__v", "__prior")

@@ -1,5 +1,6 @@
 """Compare a Spark result with the same result computed by DuckDB over the same Parquet tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -31,6 +32,8 @@ def _norm(v):
         return None if math.isnan(float(v)) else float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
