@@ -204,7 +204,7 @@ def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, .
     rf = RandomForestClassifier(numTrees=num_trees, seed=seed, maxDepth=12, minInstancesPerNode=1)
     params = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, [str(m) for m in grid]).build()
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=params, evaluator=evaluator, foldCol="fold",
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=params, evaluator=evaluator, foldCol="fold", numFolds=k,
                         parallelism=4, seed=seed)
     fitted = cv.fit(train)
     errors = [1.0 - a for a in fitted.avgMetrics]
