@@ -186,15 +186,16 @@ def member_onsets_wide(onset: DataFrame) -> DataFrame:
     return onset.groupBy("mrn_alias").agg(*aggs)
 
 
-def add_condition_flags(claims: DataFrame, onset: DataFrame, how: str = "inner",
-                        max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def add_condition_flags(claims: DataFrame, onset: DataFrame, how: str = "inner") -> DataFrame:
     """Add one 0/1-or-NULL flag per condition: 1 when its onset year is at most the claim's year.
 
     ``how='inner'`` keeps only claims of members with some condition;
-    ``'left'`` keeps every claim with NULL flags for the others.
+    ``'left'`` keeps every claim with NULL flags for the others.  The member
+    table grows with the data, so no broadcast is forced: adaptive execution
+    turns the join into a broadcast only when the measured side is small.
     """
     wide = member_onsets_wide(onset)
-    joined = claims.join(checked_broadcast(wide, max_broadcast_rows), "mrn_alias", how)
+    joined = claims.join(wide, "mrn_alias", how)
     flags = {name: F.when(F.col(f"onset_{name}") <= F.col("year"), F.lit(1)).cast("int") for name in FLAG_COLUMNS}
     return joined.withColumns(flags).drop(*[f"onset_{name}" for name in FLAG_COLUMNS])
 

@@ -77,21 +77,32 @@ MODEL_COLUMNS = ["claim_num", "mrn_alias", "member_sex", "age_group", "claim_seq
                  "ed_next_3", "year_next_service3"]
 
 
-def model_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim-level feature table, not written."""
-    clean = clean_claim_rows(spark, data_dir)
+def model_dataset_rows(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """The claim-level feature table, not written.
+
+    The ordering work (next-three label) and the member-level condition flags
+    run on a five-column projection of the clean claims; the wide claim rows
+    take their code categories through broadcast lookups in place and meet
+    the per-claim results in one join on the (unique) claim number.
+    """
+    clean = clean if clean is not None else clean_claim_rows(spark, data_dir)
     xw = _crosswalk(spark, data_dir)
     onset = C.condition_onset(C.code_lines(clean), xw)
-    base = clean.withColumn("age_group", C.age_band("member_age"))
-    base = C.add_code_categories(base, xw)
-    base = C.add_condition_flags(base, onset, how="left")
-    base = C.add_next_visit_label(base)
-    return base.select(*MODEL_COLUMNS)
+    keys = clean.select("claim_num", "mrn_alias", "year", "claim_seq", "service_type")
+    per_claim = C.add_condition_flags(C.add_next_visit_label(keys), onset, how="left")
+    per_claim = per_claim.select("claim_num", *C.FLAG_COLUMNS, "ed_next_3", "year_next_service3")
+    base = C.add_code_categories(clean.withColumn("age_group", C.age_band("member_age")), xw)
+    return base.join(per_claim, "claim_num", "left").select(*MODEL_COLUMNS)
 
 
 def claims_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the claim-level model dataset."""
-    return materialize(model_dataset_rows(spark, data_dir), "claims_model_dataset", partition_by=["year"])
+    """Write the claim-level model dataset.
+
+    The clean claims are written first, so the de-duplication shuffle runs
+    once and every branch of the feature plan scans the written table.
+    """
+    clean = materialize(clean_claim_rows(spark, data_dir), "clean_claims")
+    return materialize(model_dataset_rows(spark, data_dir, clean), "claims_model_dataset", partition_by=["year"])
 
 
 def diagnosis_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
