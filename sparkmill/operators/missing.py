@@ -136,10 +136,11 @@ def missing_by_factor(df: DataFrame, factor: str, columns: Sequence[str] | None
         (F.lit(100.0) * F.count_if("__m") / F.count(F.lit(1))).alias("pct_miss"))
 
 
-def shadow_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``<col>_na`` columns holding 'NA' or '!NA'."""
+def shadow_matrix(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``<col>_na`` columns holding 'NA' or '!NA', after the ``keep`` columns (such as a row key)."""
     flags = missing_flag_exprs(df, columns)
-    return df.select(*[F.when(e, F.lit("NA")).otherwise(F.lit("!NA")).alias(f"{c}_na") for c, e in flags.items()])
+    return df.select(*keep, *[F.when(e, F.lit("NA")).otherwise(F.lit("!NA")).alias(f"{c}_na")
+                              for c, e in flags.items()])
 
 
 def bind_shadow(df: DataFrame, columns: Sequence[str] | None = None, only_missing: bool = False) -> DataFrame:

@@ -128,6 +128,21 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.join(actual, ["series_id", "week"], "left")
 
 
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series week marked 'train' before the validation start date and 'validate' from it on."""
+    series = series_rows(spark, data_dir)
+    split = F.when(F.col("week") < F.lit(VALIDATION_START), F.lit("train")).otherwise(F.lit("validate"))
+    return series.select("series_id", "week", "units", split.alias("split"))
+
+
+def auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ARIMA model chosen for each series on its training weeks (orders and drift, as text)."""
+    series = series_rows(spark, data_dir)
+    history = series.filter(F.col("week") < F.lit(VALIDATION_START)).withColumn("units", F.col("units").cast("double"))
+    fc = FC.arima_forecasts(history, "series_id", "week", "units", 1)
+    return fc.select("series_id", "model")
+
+
 def residual_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression forecast times exp of an ARIMA forecast of the regression's log residuals."""
     resid = demand_regression(spark, data_dir).select("series_id", "week", "residual")
@@ -219,3 +234,7 @@ SELECT series_id, count(*) AS n,
 FROM t GROUP BY series_id"""
 
 BOTTOM_UP_INPUT_CTE = SERIES_CTE
+
+TIME_SPLIT_SQL = "WITH " + SERIES_CTE + """
+SELECT series_id, week, units, CASE WHEN week < DATE '2017-01-01' THEN 'train' ELSE 'validate' END AS split
+FROM series"""

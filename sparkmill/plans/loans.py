@@ -220,3 +220,84 @@ def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, .
     train.unpersist()
     return spark.createDataFrame(rows, "mtry int, cv_error double, chosen boolean, test_error double, "
                                        "test_auc double")
+
+
+def weighted_split(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.7, 0.15, 0.15),
+                   labels: tuple[str, ...] = ("train", "validate", "test"), seed: int = 42) -> DataFrame:
+    """Independent assignment of every application to train, validate or test with the given probabilities."""
+    return S.weighted_split(_loans(spark, data_dir), KEY, weights, labels, seed).select(KEY, "split")
+
+
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` applications (or all, if fewer), the same ones for the same seed and data."""
+    return S.sample_rows(_loans(spark, data_dir), KEY, n, seed)
+
+
+def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=features, outputCol="features").transform(
+        df.withColumn("label", _label().cast("double")))
+
+
+def bagged_trees(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
+    """Bagged classification trees (every predictor tried at every split) scored once on the test split.
+
+    One row: the number of trees, test rows, test accuracy and test AUC from
+    the positive-class probability.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    coded, features = _forest_inputs(spark, data_dir)
+    train = _assembled(coded.filter(F.col("split") == "train"), features)
+    test = _assembled(coded.filter(F.col("split") == "test"), features)
+    model = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
+                                   subsamplingRate=1.0, maxDepth=12, seed=seed).fit(train)
+    scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
+    counts = MET.confusion_counts(scored, _label(), F.col("prediction") == 1.0)
+    acc = counts.select("n", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("test_accuracy"))
+    auc = MET.roc_auc(scored, _label(), "score").withColumnRenamed("auc", "test_auc")
+    return acc.crossJoin(auc).select(F.lit(trees).alias("n_trees"), "n", "test_accuracy", "test_auc")
+
+
+def grid_search_holdout(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (1, 2, 3, 4, 5, 6),
+                        min_sizes: tuple[int, ...] = (1, 2, 3, 4), seed: int = 42) -> DataFrame:
+    """Choose a tree's depth and minimum node size by validation error, then score the choice on test rows.
+
+    Rows are split 70/15/15 by :func:`weighted_split`.  One row per grid pair
+    with its validation error; the chosen pair (lowest error, then shallower,
+    then smaller nodes) also carries its test error.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    ensure_checkpoint_dir(spark)
+    split = complete_rows(S.weighted_split(_loans(spark, data_dir), KEY, (0.7, 0.15, 0.15),
+                                           ("train", "validate", "test"), seed))
+    levels = {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL}
+    coded = with_codes(split, levels)
+    features = NUMERIC + CATEGORICAL
+    parts = {name: _assembled(coded.filter(F.col("split") == name), features).cache()
+             for name in ("train", "validate", "test")}
+    tree = DecisionTreeClassifier(impurity="gini", maxBins=64, seed=seed)
+    grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)) \
+        .addGrid(tree.minInstancesPerNode, list(min_sizes)).build()
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    results = []
+    models = {}
+    for index, model in tree.fitMultiple(parts["train"], grid):
+        err = 1.0 - evaluator.evaluate(model.transform(parts["validate"]))
+        pm = grid[index]
+        depth, size = pm[tree.maxDepth], pm[tree.minInstancesPerNode]
+        results.append((depth, size, err))
+        models[(depth, size)] = model
+    best = min(results, key=lambda r: (r[2], r[0], r[1]))
+    test_error = 1.0 - evaluator.evaluate(models[best[:2]].transform(parts["test"]))
+    for df in parts.values():
+        df.unpersist()
+    rows = [(int(d), int(m), float(e), (d, m) == best[:2], float(test_error) if (d, m) == best[:2] else None)
+            for d, m, e in sorted(results)]
+    return spark.createDataFrame(rows, "max_depth int, min_node_size int, validation_error double, "
+                                       "chosen boolean, test_error double")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmill.operators import metrics as MET
 from sparkmill.operators import missing as M
 from sparkmill.operators import regression as REG
+from sparkmill.operators import sampling as S
 from sparkmill.operators.describe import profile_table
 from sparkmill.sources.tables import read_table
 
@@ -102,6 +104,81 @@ def best_worst_models(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
                       (F.col("sea_temp_c") - fitted).alias("residual"))
 
 
+MULTI_PREDICTORS = ["air_temp_c", "humidity", "wind_ew", "wind_ns"]
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with NaN read as missing in the model columns (the NaN blocks are gaps, not values)."""
+    cols = ["sea_temp_c", *MULTI_PREDICTORS]
+    return _readings(spark, data_dir).withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in cols})
+
+
+def _multi_fits(rows: DataFrame, by: list[str]) -> DataFrame:
+    return REG.fit_ols(rows, "sea_temp_c", MULTI_PREDICTORS, by)
+
+
+def multiple_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, least squares of sea temperature on air temperature, humidity and both wind components.
+
+    Each station's fit comes from cross-product sums that Spark aggregates
+    map-side; only one small moment row per station reaches the solver.
+    """
+    fits = _multi_fits(_model_rows(spark, data_dir), ["station_id"])
+    return REG.ols_terms(fits, MULTI_PREDICTORS, ["station_id"])
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample mean absolute error and root mean squared error of each station's multiple regression."""
+    rows = _model_rows(spark, data_dir)
+    fitted = REG.predict_linear(rows, _multi_fits(rows, ["station_id"]), MULTI_PREDICTORS, ["station_id"])
+    complete = fitted.filter(F.col("sea_temp_c").isNotNull())
+    for c in MULTI_PREDICTORS:
+        complete = complete.filter(F.col(c).isNotNull())
+    return MET.regression_metrics(complete, "sea_temp_c", "fitted", ["station_id"])
+
+
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """K-fold cross-validated error of each station's multiple regression.
+
+    Readings get balanced folds within their station.  Every reading joins
+    the training sets of the ``k - 1`` folds it is not in, so all ``k``
+    fits per station come out of one moment aggregation grouped by
+    (station, fold); each held-out reading is then scored by its fold's fit.
+    Output: per station and fold the held-out n, MAE and RMSE, plus an
+    ``all`` row per station over every held-out reading.
+    """
+    rows = _model_rows(spark, data_dir)
+    for c in ["sea_temp_c", *MULTI_PREDICTORS]:
+        rows = rows.filter(F.col(c).isNotNull())
+    ranked = S.random_rank(rows, "reading_id", seed, "__rank", by=["station_id"])
+    folded = ranked.withColumn("fold", (F.pmod(F.col("__rank") - 1, F.lit(k)) + 1).cast("int")).drop("__rank")
+    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold"))
+    train = folded.select("station_id", "sea_temp_c", *MULTI_PREDICTORS, F.explode(others).alias("cv_fold"))
+    fits = _multi_fits(train, ["station_id", "cv_fold"]).withColumnRenamed("cv_fold", "fold")
+    scored = REG.predict_linear(folded, fits, MULTI_PREDICTORS, ["station_id", "fold"])
+    per_fold = MET.regression_metrics(scored, "sea_temp_c", "fitted", ["station_id", "fold"]) \
+        .withColumn("fold", F.col("fold").cast("string"))
+    overall = MET.regression_metrics(scored, "sea_temp_c", "fitted", ["station_id"]).withColumn("fold", F.lit("all"))
+    return per_fold.unionByName(overall).select("station_id", "fold", "n", "mae", "rmse")
+
+
+def shadow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's id with an 'NA' / '!NA' label per measurement column."""
+    r = _readings(spark, data_dir)
+    return M.shadow_matrix(r, SHADOW_COLUMNS, keep=["reading_id"])
+
+
+def missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and complete cell counts and shares over the whole reading table, and its complete rows."""
+    return M.missing_totals(_readings(spark, data_dir))
+
+
+def missing_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per column and calendar month, the data behind a missingness map over time."""
+    r = _readings(spark, data_dir)
+    return M.missing_map(r, F.col("ts"), F.to_date(F.date_trunc("month", "ts")), SHADOW_COLUMNS)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _COLS = ["reading_id", "station_id", "ts", "year", "latitude", "longitude", "wind_ew", "wind_ns", "air_temp_c",
@@ -204,3 +281,21 @@ SELECT station_id, term, estimate, std_error, estimate / std_error AS statistic
 MODEL_FIT_STATS_ESTIMATES_SQL = _FIT_CTE + """
 SELECT station_id, n, 1 - sse / syy AS r_squared, 1 - (sse / syy) * (n - 1) / dfr AS adj_r_squared,
   sqrt(sse / dfr) AS sigma, (syy - sse) / (sse / dfr) AS f_statistic, dfr AS df_residual FROM f"""
+
+SHADOW_MATRIX_SQL = "SELECT reading_id, " + ", ".join(
+    f"CASE WHEN {_miss(c)} THEN 'NA' ELSE '!NA' END AS {c}_na" for c in SHADOW_COLUMNS) + " FROM sensor_readings"
+
+_ANY_MISS = " OR ".join(_miss(c) for c in _COLS)
+_CELLS_MISS = " + ".join(f"count_if({_miss(c)})" for c in _COLS)
+
+MISSING_TOTALS_SQL = f"""
+SELECT CAST({_CELLS_MISS} AS BIGINT) AS n_miss, CAST(count(*) * {len(_COLS)} - ({_CELLS_MISS}) AS BIGINT) AS n_complete,
+  ({_CELLS_MISS}) / (count(*) * {len(_COLS)}) AS prop_miss,
+  (count(*) * {len(_COLS)} - ({_CELLS_MISS})) / (count(*) * {len(_COLS)}) AS prop_complete,
+  CAST(count_if(NOT ({_ANY_MISS})) AS BIGINT) AS n_complete_rows
+FROM sensor_readings"""
+
+MISSING_MAP_SQL = " UNION ALL ".join(
+    f"SELECT CAST(date_trunc('month', ts) AS DATE) AS bucket, '{c}' AS variable, "
+    f"avg(CASE WHEN {_miss(c)} THEN 1.0 ELSE 0.0 END) AS prop_miss, count(*) AS n "
+    f"FROM sensor_readings GROUP BY 1" for c in SHADOW_COLUMNS)

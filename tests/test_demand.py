@@ -14,6 +14,7 @@ CASES = [
     ("regional_total_series", P.regional_total_series, P.REGIONAL_TOTAL_SERIES_SQL),
     ("event_indicators", P.event_indicators, P.EVENT_INDICATORS_SQL),
     ("price_elasticity", P.price_elasticity, P.PRICE_ELASTICITY_SQL),
+    ("time_split", P.time_split, P.TIME_SPLIT_SQL),
 ]
 
 
@@ -121,3 +122,10 @@ def test_arima_forecast_shape(spark, sf_dir):
     assert ens.filter((F.col("n_models") < 1) | (F.col("n_models") > 3)).count() == 0
     reg_weeks = P.regression_forecast(spark, sf_dir).select("series_id", "week")
     assert ens.join(reg_weeks, ["series_id", "week"]).filter(F.col("n_models") != 3).count() == 0
+
+
+def test_auto_arima_matches_forecast_models(spark, sf_dir):
+    chosen = {r.series_id: r.model for r in P.auto_arima(spark, sf_dir).collect()}
+    used = {r.series_id: r.model for r in P.arima_forecast(spark, sf_dir).select("series_id", "model")
+            .distinct().collect()}
+    assert chosen == used and all(m.startswith("ARIMA") for m in chosen.values())

@@ -117,3 +117,37 @@ def test_forest_oob_matches_brute_force(spark):
     curve = TR.oob_error_curve(TR.predict_forest(pairs, splits, leaves, rounds).select("tree", "id", "y", "vote"), 8)
     got = [r.oob_error for r in curve.orderBy("n_trees").collect()]
     assert got == pytest.approx(expected)
+
+
+def test_weighted_split_shares_and_repeatability(spark, sf_dir):
+    split = P.weighted_split(spark, sf_dir)
+    n = split.count()
+    shares = {r.split: r["count"] / n for r in split.groupBy("split").count().collect()}
+    assert set(shares) == {"train", "validate", "test"}
+    assert shares["train"] == pytest.approx(0.7, abs=0.06)
+    assert split.exceptAll(P.weighted_split(spark, sf_dir)).count() == 0
+
+
+def test_sample_rows_exact_and_repeatable(spark, sf_dir):
+    a = P.sample_rows(spark, sf_dir, n=50)
+    assert a.count() == 50
+    assert a.exceptAll(P.sample_rows(spark, sf_dir, n=50)).count() == 0
+    ids = sorted(r.application_id for r in a.collect())
+    assert ids != list(range(ids[0], ids[0] + 50))
+
+
+def test_grid_search_holdout_picks_lowest_error(spark, sf_dir):
+    rows = P.grid_search_holdout(spark, sf_dir, depths=(1, 3), min_sizes=(1, 4)).collect()
+    assert len(rows) == 4
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].test_error is not None
+    assert chosen[0].validation_error == min(r.validation_error for r in rows)
+
+
+def test_bagged_trees_beat_majority(spark, sf_dir):
+    r = P.bagged_trees(spark, sf_dir, trees=20).first()
+    test = P.complete_rows(P.split_table(spark, sf_dir).filter("split = 'test'"))
+    assert r.n == test.count()
+    pos = test.filter("default = 'yes'").count() / r.n
+    assert r.test_accuracy >= max(pos, 1 - pos) - 0.05
+    assert 0.5 <= r.test_auc <= 1.0
