@@ -276,19 +276,16 @@ def diagnosis_lines(clean: DataFrame) -> DataFrame:
     return code_lines(base, keep=keep)
 
 
-def diagnosis_table(lines: DataFrame, crosswalk: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Per (diag_code, icd_version): role counts, demographics, amounts, scores, descriptions, condition.
+def role_stats(lines: DataFrame) -> DataFrame:
+    """Per (diag_code, icd_version, role): counts by service type, mean age, female share, amounts, ED scores.
 
-    Slot 1 is the primary role, the other slots secondary.  Role-level
-    aggregates are computed in one pass over the lines (grouped by code,
-    version and role, combining map-side), then folded per code.  Means of
-    age and female share are unweighted means of the two role means;
-    ``amount_mean`` is the mean of the two role sums.
+    ``role`` is 'P' for the first slot and 'S' for the others; one grouped
+    pass over the code lines, combined map-side before the shuffle.
     """
     is_ed = F.col("service_type") == "ED"
     role = F.when(F.col("slot") == 1, F.lit("P")).otherwise(F.lit("S"))
     female = F.when(F.col("member_sex").isNotNull(), (F.col("member_sex") == "F").cast("double"))
-    per_role = lines.withColumn("role", role).groupBy("diag_code", "icd_version", "role").agg(
+    return lines.withColumn("role", role).groupBy("diag_code", "icd_version", "role").agg(
         F.count(F.lit(1)).alias("n_claims"),
         F.count_if(is_ed).alias("n_ed"),
         F.count_if(F.col("service_type") == "OTPT").alias("n_otpt"),
@@ -300,6 +297,18 @@ def diagnosis_table(lines: DataFrame, crosswalk: DataFrame, max_broadcast_rows:
         F.avg(F.when(is_ed, F.col("preventability"))).alias("prv"),
         F.avg(F.when(is_ed, F.col("ed_not_needed_prop"))).alias("nn"),
     )
+
+
+def diagnosis_table(lines: DataFrame, crosswalk: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Per (diag_code, icd_version): role counts, demographics, amounts, scores, descriptions, condition.
+
+    Slot 1 is the primary role, the other slots secondary.  Role-level
+    aggregates are computed in one pass over the lines (grouped by code,
+    version and role, combining map-side), then folded per code.  Means of
+    age and female share are unweighted means of the two role means;
+    ``amount_mean`` is the mean of the two role sums.
+    """
+    per_role = role_stats(lines)
     p = F.col("role") == "P"
     s = F.col("role") == "S"
 

@@ -116,6 +116,27 @@ def diagnosis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(diagnosis_mart_rows(spark, data_dir), "diagnosis_mart")
 
 
+def _role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.role_stats(C.diagnosis_lines(clean_claim_rows(spark, data_dir)))
+
+
+def _role_out():
+    return ["diag_code", F.col("icd_version").cast("int").alias("icd_version"), "n_claims", "n_ed", "n_otpt",
+            "n_inpt", "mean_age", F.col("mean_female").alias("pct_female"),
+            F.col("amount").cast("double").alias("amount"), F.col("ed_amount").cast("double").alias("ed_amount")]
+
+
+def primary_code_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code in the first diagnosis slot: claim counts by service type, demographics, amounts and ED scores."""
+    stats = _role_stats(spark, data_dir).filter(F.col("role") == "P")
+    return stats.select(*_role_out(), F.col("prv").alias("preventability"), F.col("nn").alias("ed_not_needed_prop"))
+
+
+def secondary_code_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same per code over the other slots, counting code occurrences (a claim may count twice)."""
+    return _role_stats(spark, data_dir).filter(F.col("role") == "S").select(*_role_out())
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 CLEAN_CLAIMS_CTE = """
@@ -227,7 +248,7 @@ LEFT JOIN wide w ON w.mrn_alias = c.mrn_alias
 LEFT JOIN cats k ON k.claim_num = c.claim_num
 LEFT JOIN label lb ON lb.claim_num = c.claim_num"""
 
-DIAGNOSIS_MART_SQL = "WITH " + CLEAN_CLAIMS_CTE + """,
+ROLE_STATS_CTE = CLEAN_CLAIMS_CTE + """,
 alloc AS (
   SELECT *,
     CASE WHEN n_slots > 0 THEN sign(a) * (abs(a) // (n_slots * 100000000)
@@ -259,7 +280,9 @@ per_role AS (
     sum(alloc_cents) FILTER (WHERE service_type = 'ED') AS ed_amount,
     avg(preventability) FILTER (WHERE service_type = 'ED') AS prv,
     avg(ed_not_needed_prop) FILTER (WHERE service_type = 'ED') AS nn
-  FROM lines GROUP BY ALL),
+  FROM lines GROUP BY ALL)"""
+
+DIAGNOSIS_MART_SQL = "WITH " + ROLE_STATS_CTE + """,
 folded AS (
   SELECT diag_code, icd_version,
     max(n_claims) FILTER (WHERE role = 'P') AS p_number_of_claims,
@@ -293,3 +316,13 @@ SELECT f.diag_code, f.icd_version::INTEGER AS icd_version, x.diag_code_desc, x.c
 FROM folded f
 LEFT JOIN (SELECT DISTINCT diag_code, icd_version, diag_code_desc, ccs_category, ccs_category_desc
            FROM dx_crosswalk) x ON x.diag_code = f.diag_code AND x.icd_version = f.icd_version"""
+
+_ROLE_COLUMNS = """diag_code, icd_version::INTEGER AS icd_version, n_claims::BIGINT AS n_claims, n_ed::BIGINT AS n_ed,
+  n_otpt::BIGINT AS n_otpt, n_inpt::BIGINT AS n_inpt, mean_age::DOUBLE AS mean_age,
+  mean_female::DOUBLE AS pct_female, amount / 100.0 AS amount, ed_amount / 100.0 AS ed_amount"""
+
+PRIMARY_CODE_STATS_SQL = "WITH " + ROLE_STATS_CTE + " SELECT " + _ROLE_COLUMNS + """,
+  prv::DOUBLE AS preventability, nn::DOUBLE AS ed_not_needed_prop FROM per_role WHERE role = 'P'"""
+
+SECONDARY_CODE_STATS_SQL = "WITH " + ROLE_STATS_CTE + " SELECT " + _ROLE_COLUMNS + \
+    " FROM per_role WHERE role = 'S'"

@@ -15,6 +15,8 @@ CASES = [
     ("ed_next_three_label", P.ed_next_three_label, P.ED_NEXT_THREE_LABEL_SQL),
     ("claims_model_dataset", P.claims_model_dataset, P.CLAIMS_MODEL_DATASET_SQL),
     ("diagnosis_mart", P.diagnosis_mart, P.DIAGNOSIS_MART_SQL),
+    ("primary_code_stats", P.primary_code_stats, P.PRIMARY_CODE_STATS_SQL),
+    ("secondary_code_stats", P.secondary_code_stats, P.SECONDARY_CODE_STATS_SQL),
 ]
 
 
