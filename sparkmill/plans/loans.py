@@ -196,6 +196,7 @@ def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, .
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
+    ensure_checkpoint_dir(spark)
     coded, features = _forest_inputs(spark, data_dir)
     folds = S.kfold(coded.filter(F.col("split") == "train"), KEY, k, seed + 1) \
         .withColumn("fold", (F.col("fold") - 1).cast("int"))
@@ -301,3 +302,124 @@ def grid_search_holdout(spark: SparkSession, data_dir: str, depths: tuple[int, .
             for d, m, e in sorted(results)]
     return spark.createDataFrame(rows, "max_depth int, min_node_size int, validation_error double, "
                                        "chosen boolean, test_error double")
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows as numbers: the 0/1 label, numeric predictors and one 0/1 column per non-base level.
+
+    Rows with a missing predictor are dropped; the alphabetically first level
+    of each categorical predictor is the base and gets no column.
+    """
+    rows = complete_rows(_loans(spark, data_dir))
+    levels = {c: _levels(rows, c) for c in CATEGORICAL}
+    design, features = _design(rows, levels)
+    return design.select(KEY, _label().cast("int").alias("y"), *[F.col(f"`{f}`") for f in features])
+
+
+def _logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    split = complete_rows(split_table(spark, data_dir))
+    levels = {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL}
+    design, features = _design(split, levels)
+    model = fit_logistic(design.filter(F.col("split") == "train"), features)
+    test = VectorAssembler(inputCols=features, outputCol="features").transform(
+        design.filter(F.col("split") == "test"))
+    return model.transform(test).withColumnRenamed("prediction", "probability")
+
+
+def predict_class(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per test application: the logistic model's default probability, predicted class and actual class."""
+    scored = _logistic_test_scores(spark, data_dir)
+    predicted = F.when(F.col("probability") > threshold, F.lit(POSITIVE)).otherwise(F.lit("no"))
+    return scored.select(KEY, "probability", predicted.alias("predicted"), F.col("default").alias("actual"))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Counts of test applications per actual and predicted class, with empty cells as zero."""
+    pred = predict_class(spark, data_dir, threshold)
+    classes = spark.createDataFrame([("no",), (POSITIVE,)], "c string")
+    grid = classes.select(F.col("c").alias("actual")).crossJoin(classes.select(F.col("c").alias("predicted")))
+    counts = pred.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    return grid.join(counts, ["actual", "predicted"], "left").select(
+        "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy: str, seed: int) -> DataFrame:
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    coded, features = _forest_inputs(spark, data_dir)
+    train = _assembled(coded.filter(F.col("split") == "train"), features)
+    test = _assembled(coded.filter(F.col("split") == "test"), features)
+    model = RandomForestClassifier(numTrees=trees, featureSubsetStrategy=strategy, bootstrap=True,
+                                   subsamplingRate=1.0, maxDepth=12, seed=seed).fit(train)
+    scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
+    counts = MET.confusion_counts(scored, _label(), F.col("prediction") == 1.0)
+    acc = counts.select("n", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("test_accuracy"))
+    auc = MET.roc_auc(scored, _label(), "score").withColumnRenamed("auc", "test_auc")
+    return acc.crossJoin(auc)
+
+
+def random_forest(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int | None = None,
+                  seed: int = 42) -> DataFrame:
+    """MLlib random forest for default trying ``mtry`` predictors per split, scored once on the test split."""
+    mtry = mtry or int(math.floor(math.sqrt(len(NUMERIC + CATEGORICAL))))
+    out = _forest_test_scores(spark, data_dir, trees, str(mtry), seed)
+    return out.select(F.lit(trees).alias("n_trees"), F.lit(mtry).alias("mtry"), "n", "test_accuracy", "test_auc")
+
+
+def cv_auc(spark: SparkSession, data_dir: str, k: int = 5, trees: int = 50, seed: int = 42) -> DataFrame:
+    """Cross-validated AUC of bagged trees over ``k`` folds of the training rows, against the test AUC.
+
+    One row per fold with its held-out AUC (ties count half), and a ``test``
+    row from the model refit on all training rows.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    ensure_checkpoint_dir(spark)
+    coded, features = _forest_inputs(spark, data_dir)
+    folds = S.kfold(coded.filter(F.col("split") == "train"), KEY, k, seed + 1)
+    data = _assembled(folds, features).cache()
+    rf = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
+                                maxDepth=12, seed=seed)
+    parts = []
+    for fold in range(1, k + 1):
+        model = rf.fit(data.filter(F.col("fold") != fold))
+        held = model.transform(data.filter(F.col("fold") == fold)).withColumn("score", vector_to_array("probability")[1])
+        parts.append(MET.roc_auc(held, _label(), "score").select(F.lit(str(fold)).alias("fold"), "auc"))
+    test = _assembled(coded.filter(F.col("split") == "test"), features)
+    scored = rf.fit(data).transform(test).withColumn("score", vector_to_array("probability")[1])
+    parts.append(MET.roc_auc(scored, _label(), "score").select(F.lit("test").alias("fold"), "auc"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.checkpoint()
+    data.unpersist()
+    return out
+
+
+def regression_tree(spark: SparkSession, data_dir: str, max_depth: int = 4, seed: int = 42) -> DataFrame:
+    """Regression tree of the loan amount on the other predictors, as a node table with mean amounts.
+
+    Trained on the train split with squared-error splits; one row per node
+    with its rule, training rows, mean amount and leaf flag, and the test
+    RMSE of the tree repeated on every row.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    split = complete_rows(split_table(spark, data_dir))
+    levels = {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL}
+    coded = with_codes(split, levels)
+    features = [c for c in NUMERIC if c != "amount"] + CATEGORICAL
+    assemble = VectorAssembler(inputCols=features, outputCol="features")
+    train = assemble.transform(coded.filter(F.col("split") == "train").withColumn("label", F.col("amount")))
+    test = assemble.transform(coded.filter(F.col("split") == "test").withColumn("label", F.col("amount")))
+    model = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=5, maxBins=64, seed=seed).fit(train)
+    nodes = TR.tree_nodes(TR.parse_tree(model.toDebugString), features)
+    table = TR.regression_node_table(train, nodes, F.col("amount"))
+    rmse = MET.regression_metrics(model.transform(test), "label", "prediction").select(
+        F.col("rmse").alias("test_rmse"))
+    return table.crossJoin(rmse)

@@ -104,6 +104,37 @@ def best_worst_models(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
                       (F.col("sea_temp_c") - fitted).alias("residual"))
 
 
+def model_augment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading of the station lines: fitted value, residual, leverage, standardised residual, Cook's distance.
+
+    The per-station sums (n, means, Sxx, Sxy, Syy) are one grouped
+    aggregation; they are joined back to the readings, so every statistic is
+    a row expression.  Stations with fewer than three complete readings or a
+    constant air temperature have no line and are left out.
+    """
+    ok = (F.col("air_temp_c").isNotNull() & F.col("sea_temp_c").isNotNull() & ~F.isnan("air_temp_c")
+          & ~F.isnan("sea_temp_c"))
+    rows = _readings(spark, data_dir).filter(ok).select("station_id", "reading_id", F.col("air_temp_c").alias("x"),
+                                                        F.col("sea_temp_c").alias("y"))
+    sums = rows.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("xbar"), F.avg("y").alias("ybar"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"))
+    fits = sums.filter((F.col("n") >= 3) & (F.col("sxx") > 0)).select(
+        "station_id", "n", "xbar", "sxx", (F.col("sxy") / F.col("sxx")).alias("b1"),
+        (F.col("ybar") - F.col("sxy") / F.col("sxx") * F.col("xbar")).alias("b0"),
+        F.sqrt(F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+               / (F.col("n") - 2)).alias("sigma"))
+    joined = rows.join(fits, "station_id")
+    fitted = F.col("b0") + F.col("b1") * F.col("x")
+    hat = 1.0 / F.col("n") + (F.col("x") - F.col("xbar")) ** 2 / F.col("sxx")
+    out = joined.select("station_id", "reading_id", F.col("x").alias("air_temp_c"), F.col("y").alias("sea_temp_c"),
+                        fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"), hat.alias("hat"), "sigma")
+    std = F.try_divide(F.col("residual"), F.col("sigma") * F.sqrt(1 - F.col("hat")))
+    out = out.withColumn("std_residual", std)
+    cooks = F.try_divide(F.col("std_residual") ** 2 * F.col("hat"), 2 * (1 - F.col("hat")))
+    return out.withColumn("cooks_distance", cooks).drop("sigma")
+
+
 MULTI_PREDICTORS = ["air_temp_c", "humidity", "wind_ew", "wind_ns"]
 
 
@@ -299,3 +330,24 @@ MISSING_MAP_SQL = " UNION ALL ".join(
     f"SELECT CAST(date_trunc('month', ts) AS DATE) AS bucket, '{c}' AS variable, "
     f"avg(CASE WHEN {_miss(c)} THEN 1.0 ELSE 0.0 END) AS prop_miss, count(*) AS n "
     f"FROM sensor_readings GROUP BY 1" for c in SHADOW_COLUMNS)
+
+MODEL_AUGMENT_SQL = """
+WITH r AS (
+  SELECT station_id, reading_id, air_temp_c AS x, sea_temp_c AS y FROM sensor_readings
+  WHERE air_temp_c IS NOT NULL AND sea_temp_c IS NOT NULL AND NOT """ + _nan("air_temp_c") + """
+    AND NOT """ + _nan("sea_temp_c") + """),
+s AS (
+  SELECT station_id, count(*) AS n, avg(x) AS xbar, avg(y) AS ybar, regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy,
+    regr_syy(y, x) AS syy FROM r GROUP BY station_id),
+f AS (
+  SELECT station_id, n, xbar, sxx, sxy / sxx AS b1, ybar - sxy / sxx * xbar AS b0,
+    sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) AS sigma FROM s WHERE n >= 3 AND sxx > 0),
+a AS (
+  SELECT r.station_id, r.reading_id, r.x AS air_temp_c, r.y AS sea_temp_c, b0 + b1 * x AS fitted,
+    y - (b0 + b1 * x) AS residual, 1.0 / n + (x - xbar) ^ 2 / sxx AS hat, sigma
+  FROM r JOIN f USING (station_id)),
+b AS (
+  SELECT *, CASE WHEN sigma * sqrt(1 - hat) <> 0 THEN residual / (sigma * sqrt(1 - hat)) END AS std_residual FROM a)
+SELECT station_id, reading_id, air_temp_c, sea_temp_c, fitted, residual, hat, std_residual,
+  CASE WHEN 1 - hat <> 0 THEN std_residual ^ 2 * hat / (2 * (1 - hat)) END AS cooks_distance
+FROM b"""

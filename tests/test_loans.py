@@ -151,3 +151,43 @@ def test_bagged_trees_beat_majority(spark, sf_dir):
     pos = test.filter("default = 'yes'").count() / r.n
     assert r.test_accuracy >= max(pos, 1 - pos) - 0.05
     assert 0.5 <= r.test_auc <= 1.0
+
+
+def test_confusion_matrix_agrees_with_metrics(spark, sf_dir):
+    cells = {(r.actual, r.predicted): r.n for r in P.confusion_matrix(spark, sf_dir).collect()}
+    assert len(cells) == 4
+    m = P.default_classification_metrics(spark, sf_dir).first()
+    assert cells[("yes", "yes")] == m.tp and cells[("no", "yes")] == m.fp
+    assert cells[("no", "no")] == m.tn and cells[("yes", "no")] == m.fn
+    assert P.predict_class(spark, sf_dir).count() == m.n
+
+
+def test_design_matrix_columns_are_model_terms(spark, sf_dir):
+    dm = P.design_matrix(spark, sf_dir)
+    terms = [r.term for r in P.default_logistic_model(spark, sf_dir).collect()]
+    assert dm.columns[2:] == terms[1:]
+    raw = P.complete_rows(spark.read.parquet(f"{sf_dir}/loan_applications.parquet"))
+    assert dm.count() == raw.count()
+
+
+def test_regression_tree_node_laws(spark, sf_dir):
+    nodes = {r.node: r for r in P.regression_tree(spark, sf_dir).collect()}
+    train_n = P.complete_rows(P.split_table(spark, sf_dir).filter("split = 'train'")).count()
+    assert nodes[1].n == train_n
+    assert sum(r.n for r in nodes.values() if r.is_leaf) == train_n
+    for k, r in nodes.items():
+        if not r.is_leaf:
+            left, right = nodes[2 * k], nodes[2 * k + 1]
+            assert left.n + right.n == r.n
+            assert left.mean * left.n + right.mean * right.n == pytest.approx(r.mean * r.n)
+            assert left.deviance + right.deviance <= r.deviance + 1e-6
+
+
+def test_forest_and_cv_auc_ranges(spark, sf_dir):
+    r = P.random_forest(spark, sf_dir, trees=30).first()
+    test = P.complete_rows(P.split_table(spark, sf_dir).filter("split = 'test'"))
+    pos = test.filter("default = 'yes'").count() / test.count()
+    assert r.n == test.count() and r.test_accuracy >= max(pos, 1 - pos) - 0.05
+    rows = {x.fold: x.auc for x in P.cv_auc(spark, sf_dir, k=3, trees=10).collect()}
+    assert set(rows) == {"1", "2", "3", "test"}
+    assert all(0.5 <= a <= 1.0 for a in rows.values())

@@ -81,6 +81,7 @@ EXTRA_CASES = [
     ("shadow_matrix", P.shadow_matrix, P.SHADOW_MATRIX_SQL),
     ("missing_totals", P.missing_totals, P.MISSING_TOTALS_SQL),
     ("missing_map", P.missing_map, P.MISSING_MAP_SQL),
+    ("model_augment", P.model_augment, P.MODEL_AUGMENT_SQL),
 ]
 
 
