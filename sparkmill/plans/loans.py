@@ -423,3 +423,33 @@ def regression_tree(spark: SparkSession, data_dir: str, max_depth: int = 4, seed
     rmse = MET.regression_metrics(model.transform(test), "label", "prediction").select(
         F.col("rmse").alias("test_rmse"))
     return table.crossJoin(rmse)
+
+
+def prune_tree(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
+    """Cost-complexity pruning of the default tree, with every subtree scored on the test split.
+
+    The full tree is grown as in :func:`default_tree`; per-node training and
+    test counts come from one aggregation each.  One row per subtree of the
+    weakest-link sequence: complexity ``cp`` (error increase per removed
+    leaf, relative to the root's error), splits kept, relative training
+    error, test error rate, and whether it is the chosen subtree (lowest
+    test error, then fewest splits).
+    """
+    model, design, features, train = _tree_model(spark, data_dir, max_depth)
+    nodes = TR.tree_nodes(TR.parse_tree(model.toDebugString), features)
+    test = design.filter(F.col("split") == "test")
+    tr = TR.node_counts(train, nodes, _label())
+    te = TR.node_counts(test, nodes, _label())
+    internal = {nd["node"] for nd in nodes if not nd["is_leaf"]}
+    majority = {k: 2 * p > n for k, (n, p) in tr.items()}
+    root_err = min(tr[1][1], tr[1][0] - tr[1][1]) or 1
+    n_test = te[1][0]
+    rows = []
+    for alpha, kept in TR.pruning_sequence(tr, internal):
+        train_err = TR.subtree_error(tr, majority, kept)
+        test_err = TR.subtree_error(te, majority, kept)
+        rows.append([float(alpha / root_err), len(kept), float(train_err / root_err),
+                     float(test_err / n_test) if n_test else None])
+    best = min(range(len(rows)), key=lambda i: (rows[i][3] if rows[i][3] is not None else 2.0, rows[i][1]))
+    out = [tuple(r) + (i == best,) for i, r in enumerate(rows)]
+    return spark.createDataFrame(out, "cp double, n_splits int, rel_error double, test_error double, chosen boolean")

@@ -191,3 +191,22 @@ def test_forest_and_cv_auc_ranges(spark, sf_dir):
     rows = {x.fold: x.auc for x in P.cv_auc(spark, sf_dir, k=3, trees=10).collect()}
     assert set(rows) == {"1", "2", "3", "test"}
     assert all(0.5 <= a <= 1.0 for a in rows.values())
+
+
+def test_pruning_sequence_known_answer():
+    """Hand-worked tree: node 2's split gains nothing, so it goes first at alpha 0; the root split goes at 20."""
+    counts = {1: (100, 40), 2: (60, 10), 3: (40, 30), 4: (30, 0), 5: (30, 10)}
+    seq = TR.pruning_sequence(counts, {1, 2})
+    assert [(a, sorted(k)) for a, k in seq] == [(0.0, [1, 2]), (0.0, [1]), (20.0, [])]
+    majority = {k: 2 * p > n for k, (n, p) in counts.items()}
+    assert TR.subtree_error(counts, majority, {1, 2}) == 20
+    assert TR.subtree_error(counts, majority, set()) == 40
+
+
+def test_prune_tree_laws(spark, sf_dir):
+    rows = P.prune_tree(spark, sf_dir).orderBy("cp", F.col("n_splits").desc()).collect()
+    assert rows[-1].n_splits == 0 and rows[-1].rel_error == pytest.approx(1.0)
+    assert [r.n_splits for r in rows] == sorted((r.n_splits for r in rows), reverse=True)
+    assert all(a.rel_error <= b.rel_error + 1e-12 for a, b in zip(rows, rows[1:]))
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].test_error == min(r.test_error for r in rows)
