@@ -32,6 +32,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+FANOUT = 1024
+
+
+def _prior_over_chunks(per_chunk: DataFrame, by: Sequence[str], value: str, how: str, name: str) -> DataFrame:
+    """Per (group, chunk): ``how`` ('sum' or 'max') of ``value`` over the group's earlier chunks (NULL if none).
+
+    Two levels keep every window small even when one group has a huge number
+    of chunks: chunks are folded into super-chunks of ``FANOUT``; a window
+    over each group's super-chunk totals gives the super-chunk offsets, and a
+    window inside each super-chunk (at most ``FANOUT`` rows) adds the rest.
+    """
+    fn = F.max if how == "max" else F.sum
+    staged = per_chunk.withColumn("__super", F.floor(F.col("__chunk") / F.lit(FANOUT)))
+    supers = staged.groupBy(*by, "__super").agg(fn(value).alias("__st"))
+    before_super = Window.partitionBy(*by).orderBy("__super").rowsBetween(Window.unboundedPreceding, -1)
+    super_prior = supers.select(*by, "__super", fn("__st").over(before_super).alias("__sp"))
+    before_chunk = Window.partitionBy(*by, "__super").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    within = staged.select(*by, "__super", "__chunk", fn(value).over(before_chunk).alias("__wp"))
+    joined = _null_safe_join(within, super_prior, [*by, "__super"])
+    a, b = F.col("__sp"), F.col("__wp")
+    if how == "max":
+        prior = F.greatest(a, b)
+    else:
+        prior = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return joined.select(*by, "__chunk", prior.alias(name))
+
+
 def ordered_index(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], chunk: Column,
                   name: str = "position") -> DataFrame:
     """Add a 1-based row number within each ``by`` group following ``order``.
@@ -44,8 +71,8 @@ def ordered_index(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     order_cols = [col(o) for o in order]
     staged = df.withColumn("__chunk", chunk)
     counts = staged.groupBy(*by, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "__chunk", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    offsets = _prior_over_chunks(counts, by, "__n", "sum", "__offset") \
+        .withColumn("__offset", F.coalesce(F.col("__offset"), F.lit(0)))
     joined = _null_safe_join(staged, offsets, [*by, "__chunk"])
     within = Window.partitionBy(*by, "__chunk").orderBy(*order_cols)
     return (joined.withColumn(name, (F.row_number().over(within) + F.col("__offset")).cast("long"))
@@ -113,8 +140,7 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     fn = F.max if how == "max" else F.sum
     staged = df.withColumn("__chunk", chunk).withColumn("__v", value)
     per_chunk = staged.groupBy(*by, "__chunk").agg(fn("__v").alias("__cv"))
-    before = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_chunk.select(*by, "__chunk", fn("__cv").over(before).alias("__prior"))
+    prior = _prior_over_chunks(per_chunk, by, "__cv", how, "__prior")
     joined = _null_safe_join(staged, prior, [*by, "__chunk"])
     end = 0 if include_current else -1
     within = Window.partitionBy(*by, "__chunk").orderBy(*[col(o) for o in order]) \
