@@ -41,7 +41,7 @@ def test_restatements_merge_in_any_order(spark):
     assert {(r.week, r.units) for r in second.collect()} == want
 
 
-def _regression_reference(spark, d):
+def _regression_by_numpy(spark, d):
     """Brute force: numpy least squares per series on the collected training rows."""
     series = P.series_rows(spark, d)
     ind = P._indicators(spark, d)
@@ -62,7 +62,7 @@ def _regression_reference(spark, d):
 
 
 def test_demand_regression_against_numpy(spark, sf_dir):
-    want = _regression_reference(spark, sf_dir)
+    want = _regression_by_numpy(spark, sf_dir)
     got = P.demand_regression(spark, sf_dir).dropDuplicates(["series_id"]).collect()
     assert len(got) == len(want)
     for r in got:
