@@ -453,3 +453,68 @@ def prune_tree(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFr
     best = min(range(len(rows)), key=lambda i: (rows[i][3] if rows[i][3] is not None else 2.0, rows[i][1]))
     out = [tuple(r) + (i == best,) for i, r in enumerate(rows)]
     return spark.createDataFrame(out, "cp double, n_splits int, rel_error double, test_error double, chosen boolean")
+
+
+def _oob_errors(spark: SparkSession, train: DataFrame, features: list[str], splits: DataFrame, leaves: DataFrame,
+                bags: DataFrame, thresholds, forest_of_tree: Column) -> dict[int, float]:
+    """Out-of-bag error of each forest (trees grouped by ``forest_of_tree``), from majority votes per row."""
+    depth = splits.agg(F.max("node")).first()[0]
+    rounds = int(math.floor(math.log2(depth))) + 1 if depth else 0
+    rows = train.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
+                        TR.binned(train, features, thresholds).alias("bins"))
+    oob = bags.filter(F.col("w") == 0).select("tree", "id").join(rows, "id")
+    votes = TR.predict_forest(oob, splits, leaves, rounds).withColumn("forest", forest_of_tree)
+    per_row = votes.groupBy("forest", "id", "y").agg(F.sum("vote").alias("yes"), F.count(F.lit(1)).alias("all"))
+    wrong = ((2 * F.col("yes") > F.col("all")).cast("int") != F.col("y")).cast("double")
+    return {r.forest: r.err for r in per_row.groupBy("forest").agg(F.avg(wrong).alias("err")).collect()}
+
+
+def tune_mtry(spark: SparkSession, data_dir: str, ntree_try: int = 50, step_factor: float = 2.0,
+              improve: float = 0.05, seed: int = 42) -> DataFrame:
+    """Search the number of predictors tried per split by out-of-bag error.
+
+    Starting from the square root of the predictor count, the search steps
+    down (divide by ``step_factor``, rounding up) and up (multiply, rounding
+    down) while each step lowers the out-of-bag error by at least the share
+    ``improve``.  Every value the search could visit is bounded by the
+    predictor count, so all candidate forests of ``ntree_try`` trees are
+    grown together in one level-by-level pass (tree ids carry their forest's
+    setting); the search path is then read off their errors.  One row per
+    value tried, with its error and whether it is chosen (lowest error, then
+    smaller value).
+    """
+    ensure_checkpoint_dir(spark)
+    coded, features = _forest_inputs(spark, data_dir)
+    train = coded.filter(F.col("split") == "train").checkpoint()
+    p = len(features)
+    start = max(1, int(math.floor(math.sqrt(p))))
+    candidates, m = {start}, start
+    while m > 1:
+        m = max(1, math.ceil(m / step_factor))
+        candidates.add(m)
+    m = start
+    while m < p:
+        m = min(p, int(math.floor(m * step_factor)))
+        candidates.add(m)
+    values = sorted(candidates)
+    forest = (F.col("tree") / F.lit(ntree_try)).cast("int")
+    mtry = F.element_at(F.array(*[F.lit(v) for v in values]), forest + 1)
+    splits, leaves, bags, thresholds = TR.grow_forest(train, KEY, _label(), features, ntree_try * len(values), mtry,
+                                                      seed)
+    errors = _oob_errors(spark, train, features, splits, leaves, bags, thresholds, forest)
+    err = {values[i]: errors.get(i) for i in range(len(values))}
+    tried = [start]
+    for direction in (-1, 1):
+        old, old_err = start, err[start]
+        while True:
+            cur = max(1, math.ceil(old / step_factor)) if direction < 0 else min(p, int(math.floor(old * step_factor)))
+            if cur == old:
+                break
+            tried.append(cur)
+            gain = None if not old_err or err[cur] is None else 1 - err[cur] / old_err
+            if gain is None or gain < improve:
+                break
+            old, old_err = cur, err[cur]
+    best = min(tried, key=lambda v: (err[v] if err[v] is not None else 2.0, v))
+    rows = [(int(v), err[v], v == best) for v in sorted(set(tried))]
+    return spark.createDataFrame(rows, "mtry int, oob_error double, chosen boolean")

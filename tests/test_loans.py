@@ -210,3 +210,22 @@ def test_prune_tree_laws(spark, sf_dir):
     assert all(a.rel_error <= b.rel_error + 1e-12 for a, b in zip(rows, rows[1:]))
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].test_error == min(r.test_error for r in rows)
+
+
+def test_forest_mtry_expression_equals_constant(spark):
+    """A per-tree mtry expression that is constant grows exactly the forest of the plain number."""
+    rows = [(i, float(i % 7), float((i * 3) % 5), float(i % 4), "yes" if (i % 7) > 3 else "no") for i in range(1, 61)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, default string")
+    label = F.col("default") == "yes"
+    plain = TR.grow_forest(df, "id", label, ["a", "b", "c"], 4, 2, seed=5)[0]
+    expr = TR.grow_forest(df, "id", label, ["a", "b", "c"], 4, F.lit(2), seed=5)[0]
+    assert sorted(plain.collect()) == sorted(expr.collect())
+
+
+def test_tune_mtry_path(spark, sf_dir):
+    rows = P.tune_mtry(spark, sf_dir, ntree_try=10).collect()
+    values = [r.mtry for r in rows]
+    assert 2 in values and all(1 <= v <= 7 for v in values)
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].oob_error == min(r.oob_error for r in rows)
+    assert all(0.0 <= r.oob_error <= 0.5 for r in rows)
