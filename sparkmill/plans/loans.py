@@ -518,3 +518,42 @@ def tune_mtry(spark: SparkSession, data_dir: str, ntree_try: int = 50, step_fact
     best = min(tried, key=lambda v: (err[v] if err[v] is not None else 2.0, v))
     rows = [(int(v), err[v], v == best) for v in sorted(set(tried))]
     return spark.createDataFrame(rows, "mtry int, oob_error double, chosen boolean")
+
+
+def grid_search_oob(spark: SparkSession, data_dir: str, mtry_grid: tuple[int, ...] = (1, 2, 3),
+                    node_sizes: tuple[int, ...] = (1, 5), sample_rates: tuple[float, ...] = (0.632, 1.0),
+                    ntree: int = 50, seed: int = 42) -> DataFrame:
+    """Choose forest settings by out-of-bag error over a grid of mtry, node size and sample size.
+
+    Sample size is a rate of the training rows: each tree draws Poisson(rate)
+    copies of every row.  Node size is the least number of (weighted) rows in
+    a leaf.  All grid forests of ``ntree`` trees grow together in one
+    level-by-level pass; one row per grid point with its out-of-bag error,
+    and the lowest (first in grid order on ties) is chosen.
+    """
+    import itertools
+
+    ensure_checkpoint_dir(spark)
+    coded, features = _forest_inputs(spark, data_dir)
+    train = coded.filter(F.col("split") == "train").checkpoint()
+    grid = list(itertools.product(mtry_grid, node_sizes, sample_rates))
+    forest = (F.col("tree") / F.lit(ntree)).cast("int")
+
+    def per_forest(values):
+        return F.element_at(F.array(*[F.lit(v) for v in values]), forest + 1)
+
+    def bag_weight(u):
+        expr = None
+        for j, (_m, _n, rate) in enumerate(grid):
+            w = TR.poisson_weight(u, rate)
+            expr = F.when(forest == j, w) if expr is None else expr.when(forest == j, w)
+        return expr
+
+    splits, leaves, bags, thresholds = TR.grow_forest(
+        train, KEY, _label(), features, ntree * len(grid), per_forest([g[0] for g in grid]), seed,
+        min_node=per_forest([float(g[1]) for g in grid]), bag_weight=bag_weight)
+    errors = _oob_errors(spark, train, features, splits, leaves, bags, thresholds, forest)
+    best = min(range(len(grid)), key=lambda j: (errors.get(j, 2.0), j))
+    rows = [(int(m), int(n), float(r), errors.get(j), j == best) for j, (m, n, r) in enumerate(grid)]
+    return spark.createDataFrame(rows, "mtry int, node_size int, sample_rate double, oob_error double, "
+                                       "chosen boolean")

@@ -229,3 +229,28 @@ def test_tune_mtry_path(spark, sf_dir):
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].oob_error == min(r.oob_error for r in rows)
     assert all(0.0 <= r.oob_error <= 0.5 for r in rows)
+
+
+def test_poisson_cdf_matches_rate_one_table():
+    assert TR.poisson_cdf(1.0)[:10] == pytest.approx(TR.POISSON_1_CDF, rel=1e-12)
+    cdf = TR.poisson_cdf(0.632)
+    assert cdf[0] == pytest.approx(math.exp(-0.632)) and cdf[-1] > 1 - 1e-9
+
+
+def test_grower_respects_per_tree_node_size(spark):
+    """Trees 0-2 may make leaves of any size; trees 3-5 must keep every leaf at weight 6 or more."""
+    rows = [(i, float(i % 11), float((i * 7) % 13), "yes" if (i * 5) % 9 > 4 else "no") for i in range(1, 121)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, default string")
+    label = F.col("default") == "yes"
+    min_node = F.when(F.col("tree") < 3, F.lit(1.0)).otherwise(F.lit(6.0))
+    _s, leaves, bags, _t = TR.grow_forest(df, "id", label, ["a", "b"], 6, 2, seed=9, min_node=min_node)
+    big = [r.n for r in leaves.filter("tree >= 3 AND node > 1").collect()]
+    assert big and min(big) >= 6
+    assert leaves.filter("tree < 3").agg(F.min("n")).first()[0] < 6
+
+
+def test_grid_search_oob_laws(spark, sf_dir):
+    rows = P.grid_search_oob(spark, sf_dir, mtry_grid=(1, 3), node_sizes=(1,), sample_rates=(1.0,), ntree=8).collect()
+    assert [(r.mtry, r.node_size) for r in rows] == [(1, 1), (3, 1)]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].oob_error == min(r.oob_error for r in rows)
