@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmill.functions.distributions import chisq_sf, chisq_upper_tail
+from sparkmill.functions.distributions import chisq_upper_tail
 
 DIRECTIONS = ("greater", "less", "two-sided")
 

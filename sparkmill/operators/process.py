@@ -18,12 +18,9 @@ case per variant.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmill.operators.describe import five_number_summary
 from sparkmill.operators.ordering import ordered_index, previous_values, running_total
 
 CASE, ACTIVITY, INSTANCE, RESOURCE = "case_id", "activity", "activity_instance", "resource"
