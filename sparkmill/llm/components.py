@@ -37,14 +37,19 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()))
 
 
-def by_group(batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table], list[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-    """Call ``work`` with all rows of each value of the first column; the rows come sorted by it."""
+def by_group(batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table], list[pa.RecordBatch]],
+             enough: int = 0) -> Iterator[pa.RecordBatch]:
+    """Call ``work`` with whole groups of rows that share the first column; the rows come sorted by it.
+
+    Each call gets one group, or as many as it takes to reach ``enough`` bytes.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch.column(0).to_numpy()
         cuts = [0, *(i for i in (keys[1:] != keys[:-1]).nonzero()[0] + 1), len(keys)]
         for a, b in zip(cuts, cuts[1:]):
-            if held and b > a and held[0].column(0)[0].as_py() != keys[a]:
+            if held and b > a and held[-1].column(0)[0].as_py() != keys[a] and (
+                    not enough or sum(x.get_total_buffer_size() for x in held) >= enough):
                 yield from work(pa.Table.from_batches(held))
                 held = []
             if b > a:
