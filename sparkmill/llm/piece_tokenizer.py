@@ -28,6 +28,7 @@ from sparkmill.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+NEW_BYTES = 1 << 18
 _VALUES = np.random.default_rng(9).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -100,7 +101,7 @@ class Encoder:
         self.low, self.high = (np.array([[int.from_bytes(vocabulary.pieces[i].ljust(8 * self.levels, fill)[8 * k:8 * k + 8], "big")
                                           for i in plain] for k in range(self.levels)], np.uint64) for fill in (b"\0", b"\xff"))
         self.hashes = np.zeros(0, np.uint64)
-        self.starts, self.counts, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.counts, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def edges(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, size and piece of every occurrence of a piece within the words; ``ends``: where each byte's word ends."""
@@ -177,7 +178,7 @@ class Encoder:
         tokens = np.repeat(token, n)
         letters = np.repeat(spelled, n)
         tokens[letters] = self.vocabulary.byte_ids[data[ranges(at[spelled], n[spelled])]]
-        return tokens, np.bincount(word, n, len(begin)).astype(np.int64)
+        return tokens.astype(np.int32), np.bincount(word, n, len(begin)).astype(np.int64)
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts end to end, and how many each has."""
@@ -201,7 +202,10 @@ class Encoder:
         if new.any():
             some = first[new]
             sizes = stop[some] - begin[some]
-            tokens, counts = self.encode_words(data[ranges(begin[some], sizes)], np.cumsum(sizes) - sizes)
+            chunks = np.cumsum(sizes) // NEW_BYTES
+            done = [self.encode_words(data[ranges(begin[some[c]], sizes[c])], np.cumsum(sizes[c]) - sizes[c])
+                    for c in (chunks == k for k in np.unique(chunks))]
+            tokens, counts = (np.concatenate(x) for x in zip(*done))
             hashes = np.concatenate([self.hashes, distinct[new]])
             starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(counts) - counts])
             order = np.argsort(hashes)
@@ -230,11 +234,12 @@ def encode(docs: DataFrame, text: str = "text", model_file: str | None = None, o
             encoder = encoder or Encoder(shared.value)
             column = batch.column(batch.num_columns - 1)
             data, at = column_bytes(column)
-            parts = [encoder.encode(part, starts) for _, part, starts in slices(data, at)]
-            tokens, counts = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 2
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
-                                           pa.array(tokens, pa.int32()), mask=pc.is_null(column))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*(f.name for f in keep), output])
+            for row, part, starts in slices(data, at):
+                own = batch.slice(row, len(starts) - 1)
+                tokens, counts = encoder.encode(part, starts)
+                ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
+                                               pa.array(tokens, pa.int32()), mask=column.slice(row, len(own)).is_null())
+                yield pa.RecordBatch.from_arrays([*own.columns[:-1], ids], [*(f.name for f in keep), output])
 
     kinds = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in keep), f"`{output}` array<int>"])
     return rows.select(*(F.col(f"`{f.name}`") for f in keep), F.col(text)).mapInArrow(run, kinds)
