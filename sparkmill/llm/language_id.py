@@ -162,8 +162,10 @@ def learn(texts: list[str], labels: list[str], epochs: int = EPOCHS) -> Language
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from one passage of each of at most ``rows`` labelled texts, drawn by a hash of the text."""
-    drawn = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.xxhash64(text).alias("draw"), F.col(language).alias("language"), F.col(text).alias("text"))
+    labelled = docs.where(F.col(language).isNotNull())
+    share = min(1.0, 2 * rows / max(labelled.count(), 1))
+    drawn = labelled.select(F.xxhash64(text).alias("draw"), F.col(language).alias("language"), F.col(text).alias("text"))
+    drawn = drawn.where((F.col("draw") / float(2 ** 63) <= 2 * share - 1) & F.col("text").rlike(r"\p{L}"))
     place = 1 + F.pmod("draw", F.greatest(F.length("text") - PASSAGE, F.lit(1)))
     sample = (drawn.select("draw", "language", F.substring("text", place.cast("int"), F.lit(PASSAGE)).alias("text"))
               .orderBy("draw", "language").limit(rows).collect())
