@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmill.llm.array_store import find
 from sparkmill.llm.text_bytes import GOLDEN, column_bytes, mix, powers, slices
 from sparkmill.sources.tables import read_table
 
@@ -44,7 +45,8 @@ class Vocabulary:
     pieces: list[bytes]
     ranks: dict[bytes, float]
     byte_ids: np.ndarray
-    apart: dict[int, bool] = field(default_factory=dict)
+    met: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    apart: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -78,14 +80,13 @@ class Vocabulary:
         """Whether merging keeps each two neighbouring pieces as they are; remembered for every pair met."""
         size = len(self.pieces)
         keys, back = np.unique(left * size + right, return_inverse=True)
-        out = np.empty(len(keys), bool)
-        for i, key in enumerate(keys.tolist()):
-            known = self.apart.get(key)
-            if known is None:
-                a, b = self.pieces[key // size], self.pieces[key % size]
-                known = self.apart[key] = self.merge(a + b) == [a, b]
-            out[i] = known
-        return out[back]
+        new = keys[~find(self.met, keys)[1]]
+        if len(new):
+            pairs = [(self.pieces[k // size], self.pieces[k % size]) for k in new.tolist()]
+            place = np.searchsorted(self.met, new)
+            self.apart = np.insert(self.apart, place, [self.merge(a + b) == [a, b] for a, b in pairs])
+            self.met = np.insert(self.met, place, new)
+        return self.apart[np.searchsorted(self.met, keys)][back]
 
 
 class Encoder:
@@ -198,7 +199,7 @@ class Encoder:
         np.cumsum(_VALUES[data] * power[:len(data)], out=total[1:])
         hashes = mix((total[stop] - total[begin]) * inverse[begin] + (stop - begin).astype(np.uint64) * GOLDEN)
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        new = ~find(self.hashes, distinct)[1]
         if new.any():
             some = first[new]
             sizes = stop[some] - begin[some]
@@ -222,16 +223,31 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+class Decoder:
+    """Puts the bytes of pieces back together."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.sizes = np.array([len(p) for p in pieces])
+        self.letters, self.begin = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, tokens: np.ndarray) -> np.ndarray:
+        """The text's bytes, without the space that encoding puts before it."""
+        return self.letters[ranges(self.begin[tokens], self.sizes[tokens])][1:]
+
+
 def encode(docs: DataFrame, text: str = "text", model_file: str | None = None, output: str = "ids") -> DataFrame:
-    """Replace the text column by its token ids (``array<int>``)."""
-    rows = docs.drop(output)
+    """Replace the text column by its token ids (``array<int>``).
+
+    Adds ``n_tokens``, and ``round_trip``: whether decoding the ids gives the text back.
+    """
+    rows = docs.drop(output, "n_tokens", "round_trip")
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file or default_model()))
     keep = [f for f in rows.schema if f.name != text]
 
     def run(batches):
-        encoder = None
+        encoder = decoder = None
         for batch in batches:
-            encoder = encoder or Encoder(shared.value)
+            encoder, decoder = encoder or Encoder(shared.value), decoder or Decoder(shared.value.pieces)
             column = batch.column(batch.num_columns - 1)
             data, at = column_bytes(column)
             for row, part, starts in slices(data, at):
@@ -239,9 +255,13 @@ def encode(docs: DataFrame, text: str = "text", model_file: str | None = None, o
                 tokens, counts = encoder.encode(part, starts)
                 ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
                                                pa.array(tokens, pa.int32()), mask=column.slice(row, len(own)).is_null())
-                yield pa.RecordBatch.from_arrays([*own.columns[:-1], ids], [*(f.name for f in keep), output])
+                edges = np.concatenate(([0], np.cumsum(counts)))
+                same = [np.array_equal(decoder.decode(tokens[edges[i]:edges[i + 1]]), part[starts[i]:starts[i + 1]])
+                        for i in range(len(own))]
+                yield pa.RecordBatch.from_arrays([*own.columns[:-1], ids, pa.array(counts), pa.array(same)],
+                                                 [*(f.name for f in keep), output, "n_tokens", "round_trip"])
 
-    kinds = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in keep), f"`{output}` array<int>"])
+    kinds = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in keep), f"`{output}` array<int>, n_tokens long, round_trip boolean"])
     return rows.select(*(F.col(f"`{f.name}`") for f in keep), F.col(text)).mapInArrow(run, kinds)
 
 
@@ -251,28 +271,20 @@ def decode(rows: DataFrame, ids: str = "ids", model_file: str | None = None, out
     shared = rows.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file or default_model()).pieces)
 
     def run(batches):
-        sizes = np.array([len(p) for p in shared.value])
-        letters, begin = np.frombuffer(b"".join(shared.value), np.uint8), np.cumsum(sizes) - sizes
+        decoder = Decoder(shared.value)
         for batch in batches:
             column = batch.column(batch.num_columns - 1)
             tokens, counts = column.flatten().to_numpy(), pc.fill_null(pc.list_value_length(column), 0).to_numpy()
             edges, texts = np.concatenate(([0], np.cumsum(counts))), []
             for i, missing in enumerate(pc.is_null(column).to_pylist()):
-                own = tokens[edges[i]:edges[i + 1]]
-                texts.append(None if missing else letters[ranges(begin[own], sizes[own])].tobytes()[1:].decode("utf-8", "replace"))
+                own = decoder.decode(tokens[edges[i]:edges[i + 1]])
+                texts.append(None if missing else own.tobytes().decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*batch.schema.names[:-1], output])
 
     kinds = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), f"`{output}` string"])
     return rows.select("*", F.col(ids).alias("__ids")).mapInArrow(run, kinds)
 
 
-def tokenize(docs: DataFrame, text: str = "text", model_file: str | None = None) -> DataFrame:
-    """Encode every text and decode it again: ``ids``, ``n_tokens`` and whether the text came back unchanged."""
-    coded = decode(encode(docs.withColumn("__digest", F.sha2(text, 256)), text, model_file), "ids", model_file, "__decoded")
-    return (coded.withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
-            .withColumn("round_trip", F.sha2("__decoded", 256).eqNullSafe(F.col("__digest"))).drop("__digest", "__decoded"))
-
-
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, each checked by decoding it."""
-    return tokenize(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
