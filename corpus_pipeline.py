@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkmill.llm import language_id, minhash_dedup, piece_tokenizer, private_data, source_mixing
 from sparkmill.sources.tables import materialize, read_table
 
-LEAST_CONFIDENCE = 0.4
+LEAST_CONFIDENCE = 0.3
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
