@@ -92,7 +92,7 @@ def posteriors(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray,
     for t in range(BLOCK):
         mine = real[:, t]
         step = (transfer[mine].reshape(-1, width) @ move).reshape(-1, width, width) * chance[mine, t][:, None, :]
-        transfer[mine] = step / step.reshape(len(step), -1).max(axis=1)[:, None, None] if t % 8 == 7 else step
+        transfer[mine] = step / step.max(axis=(1, 2), keepdims=True) if t % 8 == 7 else step
     ahead, back = np.full((len(text), width), 1 / width), np.ones((len(text), width))
     for k in range(1, blocks.max(initial=0)):
         now = first_block[:-1][blocks > k] + k
