@@ -76,7 +76,8 @@ def repair_claim_feed(raw: DataFrame, source_col: str = "source_file", n_fields:
     and later fields shift down by one; otherwise the discharge description is
     split over fields 42 and 43, which are joined instead.  Missing parts are
     written 'NA' in a join.  The service year comes from the extract's file
-    name (``fyNN`` -> 20NN).  Each input row gives one output row.
+    name (``fyNN`` -> 20NN).  Decimal text in a whole-number field loses its
+    fraction; text that is no number gives null.  Each input row gives one output row.
     """
     x = {i: null_token(F.col(f"x{i}"), token) for i in range(1, n_fields + 1)}
     physician = x[11].isNotNull()
@@ -92,7 +93,8 @@ def repair_claim_feed(raw: DataFrame, source_col: str = "source_file", n_fields:
             expr = F.when(physician, x[43]).otherwise(unite(x[42], x[43]))
         name = CLAIM_FIELDS[pos - 1]
         if name in CLAIM_NUMERIC_TYPES:
-            expr = expr.try_cast(CLAIM_NUMERIC_TYPES[name])
+            kind = CLAIM_NUMERIC_TYPES[name]
+            expr = F.coalesce(expr.try_cast(kind), expr.try_cast("decimal(38,6)").try_cast(kind))
         fields.append(expr.alias(name))
     year = (F.lit(2000) + F.regexp_extract(F.col(source_col), r"fy(\d{2})", 1).try_cast("int")).alias("year")
     return raw.select(*fields, year)

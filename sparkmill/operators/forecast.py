@@ -87,7 +87,8 @@ def arima_forecasts(history: DataFrame, key: str, time: str, value: str, horizon
     forecast through so that ``h = 1`` is the step after the history's last
     time.  Output columns:
     key, ``week``, ``h``, ``forecast``, ``lo80``, ``hi80``, ``lo95``,
-    ``hi95``, ``model``.  One series is one task's worth of work.
+    ``hi95``, ``model``.  A series with fewer than eight values is forecast by
+    its mean.  One series is one task's worth of work.
     """
     key_type = history.schema[key].dataType
     schema = T.StructType([
@@ -106,9 +107,9 @@ def arima_forecasts(history: DataFrame, key: str, time: str, value: str, horizon
         # Steps from the last observed value to the end of the history, which the forecast must also cover.
         trailing = int(len(keep) - 1 - np.flatnonzero(keep.to_numpy())[-1]) if keep.any() else 0
         y = y[keep].to_numpy()
-        if len(y) < 8:
+        if not len(y):
             return pd.DataFrame(columns=[f.name for f in schema.fields])
-        model = A.auto_arima(y, max_order=max_order)
+        model = A.auto_arima(y, max_order=max_order) if len(y) >= A.LEAST_VALUES else A.mean_model(y)
         steps = horizon + trailing
         mean, se = A.forecast(y, model, steps)
         mean, se = mean[trailing:], se[trailing:]

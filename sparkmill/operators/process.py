@@ -233,13 +233,12 @@ def slice_cases(events: DataFrame, first: int, last: int) -> DataFrame:
     ranked = top.withColumn("case_rank", F.row_number().over(Window.orderBy(F.col("__t").asc_nulls_last(),
                                                                             F.col(CASE))).cast("int")) \
         .filter(F.col("case_rank") >= first).select(CASE, "case_rank")
-    distinct_events = events.dropDuplicates(["event_row_id"])
-    return distinct_events.join(F.broadcast(ranked), CASE)
+    return events.join(F.broadcast(ranked), CASE).dropDuplicates(["event_row_id"])
 
 
 def late_events(events: DataFrame, lag_hours: float = 24.0) -> DataFrame:
     """Per logging date: events recorded more than ``lag_hours`` after they happened, and the longest lag."""
     lag = duration("logged_at", "ts", "hours")
-    late = events.dropDuplicates(["event_row_id"]).withColumn("__lag", lag).filter(F.col("__lag") > lag_hours)
+    late = events.withColumn("__lag", lag).filter(F.col("__lag") > lag_hours).dropDuplicates(["event_row_id"])
     return late.groupBy(F.to_date("logged_at").alias("logged_date")).agg(
         F.count(F.lit(1)).alias("n_late"), F.max("__lag").alias("max_lag_hours"))

@@ -71,3 +71,22 @@ def test_allocated_amount_rounds_half_even(spark):
         df = df.withColumn(f"code_{i}", F.lit(None).cast("string"))
     got = [None if r.a is None else float(r.a) for r in df.select(C.allocated_amount().alias("a")).collect()]
     assert got == [33.33, 0.12, None, 0.18]
+
+
+def test_feed_fields_of_both_layouts_are_repaired(spark):
+    # Claim rows made up for the test; the first has a physician and a practice name in two fields.
+    from sparkmill.operators.claims import CLAIM_FIELDS, repair_claim_feed
+
+    rows = []
+    for physician in ("77", "NULL"):
+        row = ["NULL"] * 43
+        days = CLAIM_FIELDS.index("approved_days") + (physician != "NULL")
+        row[10], row[11], row[days] = physician, "North", "334.56"
+        row[12] = "Clinic" if physician != "NULL" else row[12]
+        row[41], row[42] = ("NULL", "pain") if physician != "NULL" else ("chest", "pain")
+        rows.append(("fy15_claim_header.csv", *row))
+    columns = ", ".join(["source_file string", *(f"x{i} string" for i in range(1, 44))])
+    got = repair_claim_feed(spark.createDataFrame(rows, columns)).collect()
+    assert [r[CLAIM_FIELDS[11]] for r in got] == ["North_Clinic", "North"]
+    assert [r.approved_days for r in got] == [334, 334] and {r.year for r in got} == {2015}
+    assert [r[CLAIM_FIELDS[41]] for r in got] == ["pain", "chest_pain"]

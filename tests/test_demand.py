@@ -128,3 +128,15 @@ def test_auto_arima_matches_forecast_models(spark, sf_dir):
     used = {r.series_id: r.model for r in P.arima_forecast(spark, sf_dir).select("series_id", "model")
             .distinct().collect()}
     assert chosen == used and all(m.startswith("ARIMA") for m in chosen.values())
+
+
+def test_a_five_week_series_is_forecast_by_its_mean(spark):
+    import datetime
+
+    from sparkmill.operators.forecast import arima_forecasts
+
+    start = datetime.date(2018, 1, 7)
+    rows = [(1, start + datetime.timedelta(weeks=k), float(v)) for k, v in enumerate([10, 12, 14, 12, 12])]
+    got = arima_forecasts(spark.createDataFrame(rows, "series_id long, week date, units double"), "series_id", "week", "units",
+                          horizon=3).collect()
+    assert [r.forecast for r in got] == [12.0] * 3 and all(r.lo95 < 12 < r.hi95 for r in got)
