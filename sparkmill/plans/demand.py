@@ -157,14 +157,18 @@ def residual_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equal-weight mean of the regression, ARIMA and residual-ARIMA forecasts per series and week."""
+    """Equal-weight mean of the regression, ARIMA and residual-ARIMA forecasts per series and week.
+
+    ``forecast`` is null where one of the three is missing; ``n_models`` tells how many there are.
+    """
     reg = regression_forecast(spark, data_dir).select("series_id", "week", "forecast", "actual")
     ari = arima_forecast(spark, data_dir).select("series_id", "week", "forecast", "actual")
     res = residual_arima_forecast(spark, data_dir).select("series_id", "week", "forecast", "actual")
     tagged = reg.withColumn("model", F.lit("regression")).unionByName(ari.withColumn("model", F.lit("arima"))) \
         .unionByName(res.withColumn("model", F.lit("residual_arima")))
     return tagged.groupBy("series_id", "week").agg(
-        F.avg("forecast").alias("forecast"), F.count("forecast").alias("n_models"), F.max("actual").alias("actual"))
+        F.when(F.count("forecast") == 3, F.avg("forecast")).alias("forecast"), F.count("forecast").alias("n_models"),
+        F.max("actual").alias("actual"))
 
 
 def _bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
