@@ -175,7 +175,8 @@ def condition_onset(lines: DataFrame, crosswalk: DataFrame, max_broadcast_rows:
     crosswalk is broadcast into the line scan.  Aggregation by (member,
     condition) combines map-side before the shuffle.
     """
-    labelled = classify_codes(crosswalk_keys(crosswalk).select("diag_code", "icd_version")) \
+    # The label is an aggregate, so Spark cannot copy the filter on it through the join to every code line.
+    labelled = crosswalk.groupBy("diag_code", "icd_version").agg(F.max(condition_of("diag_code")).alias("condition")) \
         .filter(F.col("condition").isNotNull())
     joined = lines.join(checked_broadcast(labelled, max_broadcast_rows), ["diag_code", "icd_version"])
     return joined.groupBy("mrn_alias", "condition").agg(F.min("year").cast("int").alias("onset_year"))

@@ -1,8 +1,9 @@
 """Descriptive summaries: column profiles, histograms, box statistics, densities and shares.
 
-Quartiles are exact and interpolate linearly between order statistics (R's
-default, Spark's ``percentile``).  Every summary is one aggregation with
-partial (map-side) combining; nothing is collected to the driver.
+Quartiles are exact and interpolate linearly between order statistics; they
+come from :mod:`sparkmill.operators.quantiles`.  The other figures are
+aggregations with partial (map-side) combining; nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmill.functions.exprs import FLOAT_TYPES, is_missing
-
-QUARTILES = [0.25, 0.5, 0.75]
+from sparkmill.operators.ordering import null_safe_join
+from sparkmill.operators.quantiles import quantiles
+from sparkmill.sources.tables import materialize
 
 
 def profile_table(df: DataFrame, nan_is_missing: bool = True, distinct: bool = True,
@@ -45,24 +47,14 @@ def profile_table(df: DataFrame, nan_is_missing: bool = True, distinct: bool = T
     aggs = [F.first("data_type").alias("data_type"), F.count_if("missing").cast("bigint").alias("n_null")]
     if distinct:
         aggs.append(F.count_distinct("text").cast("bigint").alias("n_distinct"))
-    aggs += [F.min("number").alias("min"), F.percentile("number", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
-             F.avg("number").alias("mean"), F.max("number").alias("max")]
-    out = long.groupBy("column_name").agg(*aggs)
+    aggs += [F.min("number").alias("min"), F.avg("number").alias("mean"), F.max("number").alias("max")]
+    out = long.groupBy("column_name").agg(*aggs).join(quantiles(long, ["column_name"], "number"), "column_name", "left")
     cols = ["column_name", "data_type", "n_null"] + (["n_distinct"] if distinct else []) + [
         F.col("min"), F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
         "mean", "max"]
     return out.select(*cols)
 
 
-def five_number_summary(value: Column | str, prefix: str = "") -> list[Column]:
-    """Aggregates min, q1, median, mean, q3, max and sample sd of a value."""
-    v = F.col(value) if isinstance(value, str) else value
-    q = F.percentile(v, F.array(*[F.lit(x) for x in QUARTILES]))
-    return [F.min(v).cast("double").alias(f"{prefix}min"), q[0].alias(f"{prefix}q1"), q[1].alias(f"{prefix}median"),
-            F.avg(v).alias(f"{prefix}mean"), q[2].alias(f"{prefix}q3"), F.max(v).cast("double").alias(f"{prefix}max"),
-            F.stddev_samp(v).alias(f"{prefix}st_dev")]
-
-
 def histogram(df: DataFrame, value: str, binwidth: float, by: Sequence[str] = (), log10: bool = False) -> DataFrame:
     """Counts per bin ``[k w, (k+1) w)`` of ``value`` (optionally of its log10), per group; empty bins omitted."""
     v = F.log10(F.col(value)) if log10 else F.col(value)
@@ -78,12 +70,13 @@ def box_stats(df: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
     second pass over the rows joined to their group's quartiles.
     """
     staged = df.select(*by, value.alias("__x")).filter(F.col("__x").isNotNull())
-    q = staged.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                F.percentile("__x", F.array(*[F.lit(x) for x in QUARTILES])).alias("__q"))
+    q = null_safe_join(staged.groupBy(*by).agg(F.count(F.lit(1)).alias("n")), quantiles(staged, by, "__x", name="__q"),
+                       by)
     q = q.select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    joined = staged.join(q, list(by))
+    # Stored, the quartiles have a known size and are broadcast when small, so the rows stay in place.
+    joined = null_safe_join(staged, materialize(q, "box_quartiles"), by)
     inside = (F.col("__x") >= lo) & (F.col("__x") <= hi)
     return joined.groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("__x"))).alias("whisker_low"),
@@ -98,32 +91,6 @@ def group_shares(df: DataFrame, group: Sequence[str], category: str, name: str =
     return counts.join(totals, list(group)).withColumn(name, F.col("n") / F.col("__total")).drop("__total")
 
 
-def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Long contingency table ``(by, row, column, n)`` over complete rows, zero cells included.
-
-    Levels are those seen within each ``by`` group.  The level lists are
-    small (one row per level); the grid is their product per group.
-    """
-    complete = df.filter(F.col(row).isNotNull() & F.col(column).isNotNull())
-    counts = complete.groupBy(*by, row, column).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.select(*by, row).distinct()
-    cols = counts.select(*by, column).distinct()
-    grid = rows.join(cols, list(by)) if by else rows.crossJoin(cols)
-    return grid.join(counts, [*by, row, column], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
-
-
-def median_across(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Median of several columns per group (missing values skipped)."""
-    return df.groupBy(*by).agg(*[F.median(c).alias(c) for c in columns])
-
-
-def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number of distinct non-missing levels of each column, as ``(variable, n_levels)``."""
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level"))
-                                        for c in columns])))
-    return long.groupBy("variable").agg(F.count_distinct("level").cast("bigint").alias("n_levels"))
-
-
 def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512, cut: float = 3.0,
                    bin_width_fraction: float = 0.0) -> DataFrame:
     """Gaussian kernel density per group on ``points`` evenly spaced points.
@@ -141,7 +108,8 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 5
         F.col("__x").isNotNull() & ~F.isnan("__x"))
     stats = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__sd"), F.min("__x").alias("__min"),
-        F.max("__x").alias("__max"), F.percentile("__x", F.array(F.lit(0.25), F.lit(0.75))).alias("__q"))
+        F.max("__x").alias("__max"))
+    stats = stats.join(quantiles(vals, by, "__x", (0.25, 0.75), "__q"), list(by))
     iqr = (F.col("__q")[1] - F.col("__q")[0]) / 1.34
     spread = F.when(iqr > 0, F.least(F.col("__sd"), iqr)).otherwise(F.col("__sd"))
     stats = stats.withColumn("__bw", 0.9 * spread * F.pow(F.col("__n").cast("double"), -0.2)) \

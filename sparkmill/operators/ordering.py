@@ -6,8 +6,8 @@ becomes the whole job.  The operators here split each group into *chunks* --
 ranges of a coarse, order-preserving key such as ``floor(claim_seq / 1024)``
 or the month of a timestamp -- number rows inside each chunk, and add the row
 counts of the earlier chunks, which come from a small per-chunk count table.
-Neighbouring rows are then fetched by an equi-join on ``(group, position)``,
-which hashes evenly no matter how large a group is.
+Neighbouring rows are then read inside blocks of consecutive positions, which
+hash evenly no matter how large a group is.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.exprs import col
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     cond = None
     renamed = right
     for k in keys:
@@ -33,6 +33,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 FANOUT = 1024
+BLOCK = 65536
 
 
 def _prior_over_chunks(per_chunk: DataFrame, by: Sequence[str], value: str, how: str, name: str) -> DataFrame:
@@ -50,7 +51,7 @@ def _prior_over_chunks(per_chunk: DataFrame, by: Sequence[str], value: str, how:
     super_prior = supers.select(*by, "__super", fn("__st").over(before_super).alias("__sp"))
     before_chunk = Window.partitionBy(*by, "__super").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     within = staged.select(*by, "__super", "__chunk", fn(value).over(before_chunk).alias("__wp"))
-    joined = _null_safe_join(within, super_prior, [*by, "__super"])
+    joined = null_safe_join(within, super_prior, [*by, "__super"])
     a, b = F.col("__sp"), F.col("__wp")
     if how == "max":
         prior = F.greatest(a, b)
@@ -73,7 +74,7 @@ def ordered_index(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     counts = staged.groupBy(*by, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
     offsets = _prior_over_chunks(counts, by, "__n", "sum", "__offset") \
         .withColumn("__offset", F.coalesce(F.col("__offset"), F.lit(0)))
-    joined = _null_safe_join(staged, offsets, [*by, "__chunk"])
+    joined = null_safe_join(staged, offsets, [*by, "__chunk"])
     within = Window.partitionBy(*by, "__chunk").orderBy(*order_cols)
     return (joined.withColumn(name, (F.row_number().over(within) + F.col("__offset")).cast("long"))
             .drop("__chunk", "__offset"))
@@ -81,40 +82,35 @@ def ordered_index(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
 
 def following_values(indexed: DataFrame, by: Sequence[str], position: str, columns: Sequence[str],
                      n: int) -> DataFrame:
-    """Attach ``<column>_next<k>`` for k = 1..n: the values ``k`` rows later in the group.
+    """Attach ``<column>_next<k>`` and ``has_next<k>`` for k = 1..n: the values ``k`` rows later in the group.
 
-    Every row sends its values to the ``n`` rows before it; the result is
-    grouped by (group, position) and joined back, so no group is gathered
-    into one task.  Missing followers give NULL.
+    Positions must run from 1 without gaps.  Each group is cut into blocks of
+    ``BLOCK`` positions, the first ``n`` rows of a block also go to the block
+    before it, and a window inside each block does the rest: one shuffle, and
+    no window holds more than ``BLOCK + n`` rows.  Missing followers give NULL.
     """
-    by = list(by)
-    offsets = F.explode(F.sequence(F.lit(1), F.lit(n))).alias("__k")
-    sent = indexed.select(*by, (F.col(position)).alias("__from"), *columns, offsets)
-    sent = sent.withColumn("__to", F.col("__from") - F.col("__k"))
-    aggs = []
-    for k in range(1, n + 1):
-        for c in columns:
-            aggs.append(F.max(F.when(F.col("__k") == k, F.struct(F.lit(1).alias("present"), F.col(c).alias("v"))))
-                        .alias(f"__{c}_{k}"))
-    gathered = sent.filter(F.col("__to") >= 1).groupBy(*by, "__to").agg(*aggs)
-    gathered = gathered.withColumnRenamed("__to", position)
-    out = _null_safe_join(indexed, gathered, [*by, position], "left")
+    w = Window.partitionBy(*by, "__block").orderBy(position)
+    found = {}
     for k in range(1, n + 1):
-        for c in columns:
-            out = out.withColumn(f"{c}_next{k}", F.col(f"__{c}_{k}.v")).withColumn(
-                f"__has_{c}_{k}", F.col(f"__{c}_{k}.present").isNotNull())
-    keep_flags = {f"has_next{k}": F.col(f"__has_{columns[0]}_{k}") for k in range(1, n + 1)}
-    out = out.withColumns(keep_flags)
-    return out.drop(*[f"__{c}_{k}" for k in range(1, n + 1) for c in columns],
-                    *[f"__has_{c}_{k}" for k in range(1, n + 1) for c in columns])
+        found |= {f"{c}_next{k}": F.lead(c, k).over(w) for c in columns}
+        found[f"has_next{k}"] = F.lead(F.lit(1), k).over(w).isNotNull()
+    return _within_blocks(indexed, position, (F.col(position) - 1) % BLOCK < n, -1, found)
 
 
 def previous_values(indexed: DataFrame, by: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
     """Attach ``<column>_prev``: the values one row earlier in the group (NULL for the first row)."""
-    by = list(by)
-    prev = indexed.select(*by, (F.col(position) + 1).alias(position),
-                          *[F.col(c).alias(f"{c}_prev") for c in columns])
-    return _null_safe_join(indexed, prev, [*by, position], "left")
+    w = Window.partitionBy(*by, "__block").orderBy(position)
+    found = {f"{c}_prev": F.lag(c).over(w) for c in columns}
+    return _within_blocks(indexed, position, F.col(position) % BLOCK == 0, 1, found)
+
+
+def _within_blocks(indexed: DataFrame, position: str, at_edge: Column, neighbour: int,
+                   found: dict[str, Column]) -> DataFrame:
+    """Evaluate window columns per block, lending each block's edge rows to the ``neighbour`` block."""
+    home = F.floor((F.col(position) - 1) / BLOCK)
+    blocks = F.when(at_edge, F.array(home, home + neighbour)).otherwise(F.array(home))
+    placed = indexed.withColumn("__block", F.explode(blocks)).withColumns(found)
+    return placed.where(F.col("__block") == home).drop("__block")
 
 
 def running_sum_by_range(df: DataFrame, value: str, order: str, bucket: Column, name: str) -> DataFrame:
@@ -141,7 +137,7 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     staged = df.withColumn("__chunk", chunk).withColumn("__v", value)
     per_chunk = staged.groupBy(*by, "__chunk").agg(fn("__v").alias("__cv"))
     prior = _prior_over_chunks(per_chunk, by, "__cv", how, "__prior")
-    joined = _null_safe_join(staged, prior, [*by, "__chunk"])
+    joined = null_safe_join(staged, prior, [*by, "__chunk"])
     end = 0 if include_current else -1
     within = Window.partitionBy(*by, "__chunk").orderBy(*[col(o) for o in order]) \
         .rowsBetween(Window.unboundedPreceding, end)

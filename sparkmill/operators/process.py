@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators.ordering import ordered_index, previous_values, running_total
+from sparkmill.operators.quantiles import five_numbers
 
 CASE, ACTIVITY, INSTANCE, RESOURCE = "case_id", "activity", "activity_instance", "resource"
 MICROS_PER = {"secs": 1e6, "mins": 6e7, "hours": 3.6e9, "days": 8.64e10}
@@ -124,13 +125,12 @@ def process_map(pos: DataFrame) -> DataFrame:
     return directly_follows(pos).groupBy("from_activity", "to_activity").agg(F.count(F.lit(1)).alias("n"))
 
 
-def performance_map(pos: DataFrame, units: str = "mins", agg: str = "mean") -> DataFrame:
+def performance_map(pos: DataFrame, units: str = "mins") -> DataFrame:
     """Waiting time on each directly-follows edge: next start minus this end (negative on overlap)."""
     pairs = directly_follows(pos, with_ends=False).filter(F.col("from_end").isNotNull())
     wait = duration("start_ts", "from_end", units)
-    stat = F.avg(wait) if agg == "mean" else F.median(wait)
     return pairs.groupBy("from_activity", "to_activity").agg(
-        F.count(F.lit(1)).alias("n_pairs"), stat.alias(f"{agg}_wait_{'minutes' if units == 'mins' else units}"))
+        F.count(F.lit(1)).alias("n_pairs"), F.avg(wait).alias(f"mean_wait_{'minutes' if units == 'mins' else units}"))
 
 
 def activity_repetitions(pos: DataFrame) -> DataFrame:
@@ -218,8 +218,19 @@ def activity_frequency(instances: DataFrame) -> DataFrame:
                                           (F.col("n_instances") / F.col("__n")).alias("relative"))
 
 
-def stats_columns(prefix: str = "") -> list[str]:
-    return ["min", "q1", "median", "mean", "q3", "max", "st_dev"]
+def activity_staffing(instances: DataFrame) -> DataFrame:
+    """Per activity: how many resources perform it and how its instances spread over them."""
+    counts = instances.where(F.col(RESOURCE).isNotNull()).groupBy(ACTIVITY, RESOURCE).agg(F.count(F.lit(1)).alias("c"))
+    totals = counts.groupBy(ACTIVITY).agg(F.sum("c").alias("total"))
+    return five_numbers(counts, "c", [ACTIVITY]).join(totals, ACTIVITY).select(
+        ACTIVITY, F.col("n").alias("n_resources"), "total", "min", "q1", "median", "mean", "q3", "max", "st_dev")
+
+
+def resource_workload(instances: DataFrame) -> DataFrame:
+    """Instances per resource and their share of all instances that name a resource."""
+    counts = instances.where(F.col(RESOURCE).isNotNull()).groupBy(RESOURCE).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("__all"))
+    return counts.crossJoin(total).select(RESOURCE, "n", (F.col("n") / F.col("__all")).alias("relative"))
 
 
 def slice_cases(events: DataFrame, first: int, last: int) -> DataFrame:

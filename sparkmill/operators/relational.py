@@ -1,242 +1,36 @@
-"""Relational building blocks: projections, predicates, joins, sorts and set operations.
-
-These are thin on purpose -- each is one or two DataFrame calls -- but they fix
-the conventions the analyses rely on: membership tests never yield NULL,
-joins can match missing keys, sorts put missing values last with a unique
-tie-break, and a broadcast happens only after the small side's size is known.
-"""
+"""Broadcasts of checked size, recoded values and pages of sorted tables."""
 
 from __future__ import annotations
 
-import fnmatch
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sparkmill.functions.exprs import col, in_values
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-# ---------------------------------------------------------------- broadcast with a size check
+def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` of text form.
 
-def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count is one cheap job over the small side.  Beyond the bound the
-    frame is returned unmarked and Spark plans a shuffle join instead.
+    The check is one job over at most ``max_rows + 1`` rows.  Beyond the bounds
+    the frame is returned unmarked and Spark plans a shuffle join instead.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    width = F.length(F.to_json(F.struct("*")))
+    size = small.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    if size.n <= max_rows and (size.b or 0) <= max_bytes:
         return F.broadcast(small)
     return small
 
 
-# ---------------------------------------------------------------- projections
-
-def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-                   first: Sequence[str] = ()) -> DataFrame:
-    """Keep (in order), drop, or move columns to the front (``everything()`` keeps the rest)."""
-    names = list(keep) if keep is not None else [c for c in df.columns]
-    names = [c for c in names if c not in set(drop)]
-    ordered = list(first) + [c for c in names if c not in set(first)]
-    return df.select(*ordered)
-
-
-def select_matching(df: DataFrame, prefix: str | None = None, pattern: str | None = None,
-                    between: tuple[str, str] | None = None, positions: Sequence[int] | None = None,
-                    numeric: bool | None = None) -> DataFrame:
-    """Pick columns by prefix, glob pattern, a name range ``a:b``, 1-based positions or type."""
-    names = df.columns
-    chosen = list(names)
-    if prefix is not None:
-        chosen = [c for c in chosen if c.startswith(prefix)]
-    if pattern is not None:
-        chosen = [c for c in chosen if fnmatch.fnmatchcase(c, pattern)]
-    if between is not None:
-        lo, hi = names.index(between[0]), names.index(between[1])
-        span = set(names[lo:hi + 1])
-        chosen = [c for c in chosen if c in span]
-    if positions is not None:
-        wanted = {names[p - 1] for p in positions}
-        chosen = [c for c in chosen if c in wanted]
-    if numeric is not None:
-        types = {f.name: f.dataType for f in df.schema.fields}
-        is_num = lambda c: isinstance(types[c], T.NumericType)
-        chosen = [c for c in chosen if is_num(c) == numeric]
-    return df.select(*chosen)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str] | None = None,
-                   names: Sequence[str] | None = None) -> DataFrame:
-    """Rename by mapping, or replace all names by position."""
-    if names is not None:
-        return df.toDF(*names)
-    return df.withColumnsRenamed(dict(mapping or {}))
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column | str | int | float]) -> DataFrame:
-    """Add or replace columns from expressions; plain values become constant columns."""
-    return df.withColumns({k: (v if isinstance(v, Column) else F.lit(v)) for k, v in exprs.items()})
-
-
-def cast_columns(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
-    """Cast many columns at once; values that do not convert become NULL."""
-    targets = set(columns)
-    return df.select(*[(F.col(c).try_cast(dtype).alias(c) if c in targets else F.col(c)) for c in df.columns])
-
-
-# ---------------------------------------------------------------- predicates
-
-def filter_rows(df: DataFrame, *predicates: Column) -> DataFrame:
-    """Keep rows where every predicate is true (a NULL predicate drops the row)."""
-    out = df
-    for p in predicates:
-        out = out.filter(p)
-    return out
-
-
-def filter_in(df: DataFrame, column: str, values: Iterable, negate: bool = False) -> DataFrame:
-    """Keep rows whose ``column`` is (or with ``negate``, is not) among ``values``; NULL is never in."""
-    test = in_values(column, values)
-    return df.filter(~test if negate else test)
-
-
-def filter_null_aware(df: DataFrame, column: str, value=None, keep_missing: bool = True) -> DataFrame:
-    """``value is None``: rows where ``column`` is missing.  Otherwise rows differing from ``value``,
-    missing ones included when ``keep_missing``."""
-    if value is None:
-        return df.filter(F.col(column).isNull())
-    if keep_missing:
-        return df.filter(~F.col(column).eqNullSafe(F.lit(value)))
-    return df.filter(F.col(column) != F.lit(value))
-
-
-def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep rows with no missing value (NaN counts as missing in float columns)."""
-    from sparkmill.functions.exprs import missing_flag_exprs
-    flags = missing_flag_exprs(df, columns)
-    cond = F.lit(True)
-    for f in flags.values():
-        cond = cond & ~f
-    return df.filter(cond)
-
-
-def exclude_tuples(df: DataFrame, excluded: DataFrame, keys: Sequence[str],
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Drop rows whose key combination appears in ``excluded`` (missing keys match each other)."""
-    cond = None
-    ex = excluded.select(*[F.col(k).alias(f"__x_{k}") for k in keys])
-    for k in keys:
-        c = df[k].eqNullSafe(ex[f"__x_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(checked_broadcast(ex, max_broadcast_rows), cond, "left_anti")
-
-
-# ---------------------------------------------------------------- joins
-
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = True,
-              how: str = "left") -> DataFrame:
-    """Join on ``keys``; with ``null_safe`` a missing key matches a missing key, as in R."""
-    if not null_safe:
-        return left.join(right, list(keys), how)
-    r = right
-    for k in keys:
-        r = r.withColumnRenamed(k, f"__r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, how)
-    for k in keys:
-        if how in ("right", "full", "full_outer", "outer"):
-            out = out.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}")))
-    return out.drop(*[f"__r_{k}" for k in keys])
-
-
-def lookup_join(df: DataFrame, dim: DataFrame, keys: Sequence[str],
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left join to a small dimension (broadcast after a size check)."""
-    return df.join(checked_broadcast(dim, max_broadcast_rows), list(keys), "left")
-
-
-def semi_join(df: DataFrame, other: DataFrame, keys: Sequence[str], anti: bool = False) -> DataFrame:
-    """Rows of ``df`` whose keys do (or with ``anti``, do not) occur in ``other``."""
-    return df.join(other.select(*keys), list(keys), "left_anti" if anti else "left_semi")
-
-
-def cross_grid(df: DataFrame, grid: DataFrame, max_grid_rows: int = 10_000) -> DataFrame:
-    """Cartesian product with a small parameter grid (its size is checked first)."""
-    n = grid.limit(max_grid_rows + 1).count()
-    if n > max_grid_rows:
-        raise ValueError(f"grid has more than {max_grid_rows} rows; a cross join would multiply the data")
-    return df.crossJoin(F.broadcast(grid))
-
-
-def align_series(a: DataFrame, b: DataFrame, keys: Sequence[str], value: str, op: str = "+",
-                 name: str = "value") -> DataFrame:
-    """Combine two keyed series on their shared keys (inner join) with ``+ - * /``."""
-    ops = {"+": lambda x, y: x + y, "-": lambda x, y: x - y, "*": lambda x, y: x * y,
-           "/": lambda x, y: F.try_divide(x, y)}
-    j = a.select(*keys, F.col(value).alias("__a")).join(b.select(*keys, F.col(value).alias("__b")), list(keys))
-    return j.select(*keys, ops[op](F.col("__a"), F.col("__b")).alias(name))
-
-
-def outer_join_fill(a: DataFrame, b: DataFrame, keys: Sequence[str], fill: Mapping[str, object]) -> DataFrame:
-    """Full outer join on ``keys`` with the gaps of chosen columns filled."""
-    out = a.join(b, list(keys), "full")
-    return out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-
-
-# ---------------------------------------------------------------- sorts and limits
-
-def sort_rows(df: DataFrame, order: Sequence[Column | str], listed: Mapping[str, Sequence] | None = None
-              ) -> DataFrame:
-    """Sort; column names sort ascending with missing values last, Columns keep their own direction.
-
-    ``listed`` orders a column by an explicit value list (unlisted values last).
-    """
-    cols: list[Column] = []
-    for o in order:
-        if isinstance(o, str) and listed and o in listed:
-            arr = F.array(*[F.lit(v) for v in listed[o]])
-            cols.append(F.array_position(arr, F.col(o)).asc_nulls_last())
-        elif isinstance(o, str):
-            cols.append(F.col(o).asc_nulls_last())
-        else:
-            cols.append(o)
-    return df.orderBy(*cols)
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int = 6, by: Sequence[str] = (),
-          rank_name: str | None = None) -> DataFrame:
-    """First ``k`` rows by ``order`` (a total order), overall or within ``by`` groups, without ties."""
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    if not by and rank_name is None:
-        return df.orderBy(*order).limit(k)
-    name = rank_name or "__rank"
-    out = df.withColumn(name, F.row_number().over(w).cast("int")).filter(F.col(name) <= k)
-    return out if rank_name else out.drop(name)
-
-
-def top_k_with_ties(df: DataFrame, weight: Column, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose rank by ``weight`` (descending; negate it for the bottom) is within ``k``; ties kept."""
-    w = Window.partitionBy(*by).orderBy(weight.desc_nulls_last()) if by else \
-        Window.orderBy(weight.desc_nulls_last())
-    return df.withColumn("__rk", F.rank().over(w)).filter(F.col("__rk") <= k).drop("__rk")
-
-
-def arg_best(df: DataFrame, value: str, tie: str, by: Sequence[str] = (), largest: bool = False) -> DataFrame:
-    """The row holding the smallest (or largest) non-null numeric ``value`` per group.
-
-    Ties go to the smallest ``tie``.  ``min_by`` combines partially on each
-    task, so a large group is never gathered in one place.
-    """
-    key_value = -F.col(value) if largest else F.col(value)
-    best = F.min_by(F.struct(*[F.col(c) for c in df.columns]), F.struct(key_value, F.col(tie)))
-    agg = df.filter(F.col(value).isNotNull()).groupBy(*by).agg(best.alias("__best"))
-    return agg.select("__best.*")
+def recode(column: str, labels: Mapping[str, str]) -> Column:
+    """Replace the listed values of a text column; every other value, null included, stays as it is."""
+    out = F.col(column)
+    for old, new in labels.items():
+        out = F.when(F.col(column) == F.lit(old), F.lit(new)).otherwise(out)
+    return out.alias(column)
 
 
 def page_rows(df: DataFrame, order: Sequence[Column], page: int, page_size: int = 10) -> DataFrame:
@@ -251,26 +45,3 @@ def page_rows(df: DataFrame, order: Sequence[Column], page: int, page_size: int
     paged = head.withColumn("position", F.row_number().over(w).cast("bigint")) \
         .filter(F.col("position") > (page - 1) * page_size)
     return paged.crossJoin(F.broadcast(total))
-
-
-# ---------------------------------------------------------------- set operations
-
-def union_by_name(*frames: DataFrame) -> DataFrame:
-    """Stack frames by column name; columns absent from a frame are NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def union_tagged(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
-    """Stamp each frame with its tag value (e.g. its year) and stack them."""
-    tagged = [f.withColumn(tag, F.lit(k)) for k, f in frames.items()]
-    return union_by_name(*tagged)
-
-
-def complement_rows(df: DataFrame, subset: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Rows of ``df`` not in ``subset``: an anti join on ``keys``, or a multiset difference."""
-    if keys:
-        return df.join(subset.select(*keys), list(keys), "left_anti")
-    return df.exceptAll(subset)

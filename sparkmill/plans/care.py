@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import process as PM
-from sparkmill.operators.describe import five_number_summary
+from sparkmill.operators.quantiles import five_numbers
 from sparkmill.session import new_table_path
 from sparkmill.sources.tables import read_table
 from sparkmill.streaming.care_events import read_instances, run_instance_stream
@@ -72,6 +72,16 @@ def resource_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return PM.resource_frequency(_instances(spark, data_dir))
 
 
+def activity_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staff perform each activity, and how unevenly."""
+    return PM.activity_staffing(_instances(spark, data_dir))
+
+
+def resource_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many activity executions each staff member carries, absolutely and as a share of all."""
+    return PM.resource_workload(_instances(spark, data_dir))
+
+
 def resource_involvement(spark: SparkSession, data_dir: str) -> DataFrame:
     return PM.share_of_cases(_instances(spark, data_dir), PM.RESOURCE, drop_null=True)
 
@@ -82,7 +92,7 @@ def activity_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_length(spark: SparkSession, data_dir: str) -> DataFrame:
     per_case = _instances(spark, data_dir).groupBy(PM.CASE).agg(F.count(F.lit(1)).alias("n"))
-    return per_case.agg(*five_number_summary("n")).select("min", "q1", "median", "mean", "q3", "max", "st_dev")
+    return five_numbers(per_case, "n").drop("n")
 
 
 def activity_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +102,13 @@ def activity_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     inst = _instances(spark, data_dir).filter(F.col("end_ts").isNotNull())
     d = PM.duration("end_ts", "start_ts", "mins")
-    return inst.withColumn("__d", d).groupBy(PM.ACTIVITY).agg(
-        F.count("__d").alias("n"), *five_number_summary("__d")).select(
-        PM.ACTIVITY, "n", "min", "q1", "median", "mean", "q3", "max", "st_dev")
+    return five_numbers(inst, d, [PM.ACTIVITY])
 
 
 def throughput_time(spark: SparkSession, data_dir: str) -> DataFrame:
     per_case = _instances(spark, data_dir).groupBy(PM.CASE).agg(
         PM.duration(F.greatest(F.max("end_ts"), F.max("start_ts")), F.min("start_ts"), "hours").alias("t"))
-    return per_case.agg(*five_number_summary("t")).select("min", "q1", "median", "mean", "q3", "max", "st_dev")
+    return five_numbers(per_case, "t").drop("n")
 
 
 def idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +179,17 @@ pairs AS (
   SELECT activity, 'End', NULL, NULL, false FROM (
     SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY position DESC) AS back FROM pos) WHERE back = 1)"""
 
+ACTIVITY_STAFFING_SQL = "WITH " + INSTANCES_CTE + """,
+c AS (SELECT activity, resource, count(*) AS c FROM inst WHERE resource IS NOT NULL GROUP BY ALL)
+SELECT activity, count(*) AS n_resources, sum(c)::BIGINT AS total, min(c)::DOUBLE AS min, quantile_cont(c, 0.25) AS q1,
+  quantile_cont(c, 0.5) AS median, avg(c) AS mean, quantile_cont(c, 0.75) AS q3, max(c)::DOUBLE AS max,
+  stddev_samp(c) AS st_dev
+FROM c GROUP BY activity"""
+
+RESOURCE_WORKLOAD_SQL = "WITH " + INSTANCES_CTE + """
+SELECT resource, count(*) AS n, count(*) / (SELECT count(resource) FROM inst) AS relative
+FROM inst WHERE resource IS NOT NULL GROUP BY resource"""
+
 PROCESS_MAP_SQL = "WITH " + INSTANCES_CTE + "," + _PAIRS + """
 SELECT from_activity, to_activity, count(*) AS n FROM pairs GROUP BY ALL"""
 

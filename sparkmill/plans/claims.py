@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.codes import condition_sql
+from sparkmill.functions.hashing import hash_uniform
 from sparkmill.operators import claims as C
+from sparkmill.operators.metrics import roc_auc
+from sparkmill.session import new_table_path
+from sparkmill.sources.csv_files import read_csv, same_rows, with_token_as_null, write_csv
 from sparkmill.sources.tables import materialize, read_table
 
 
@@ -105,6 +109,62 @@ def claims_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(model_dataset_rows(spark, data_dir, clean), "claims_model_dataset", partition_by=["year"])
 
 
+def claims_csv_round_trip(spark: SparkSession, data_dir: str, null_token: str = "NULL") -> DataFrame:
+    """Write both claim tables as CSV, read them back, check them against their sources and return the history.
+
+    The history has a header line; the raw feed has none and one folder of files per extract.
+    """
+    history = _claims(spark, data_dir)
+    path = write_csv(history, new_table_path(spark, "claim_history_csv"), null_token)
+    back = read_csv(spark, path, history.schema, null_token)
+    feed = read_table(spark, data_dir, "claim_feed")
+    fields = [c for c in feed.columns if c != "source_file"]
+    feed = feed.select(*fields, "source_file")
+    path = write_csv(feed, new_table_path(spark, "claim_feed_csv"), null_token, header=False,
+                     partition_by=["source_file"])
+    feed_back = read_csv(spark, path, feed.schema, null_token, header=False)
+    for name, source, result in (("claim_history", history, back), ("claim_feed", feed, feed_back)):
+        if not same_rows(with_token_as_null(source, null_token), result):
+            raise ValueError(f"{name} changed on its way through CSV")
+    return back
+
+
+def ed_visit_risk(spark: SparkSession, data_dir: str, held_out: float = 0.25, features: int = 1 << 14, seed: int = 42
+                  ) -> DataFrame:
+    """Every member's risk of an emergency visit among the next three claims, as of the latest claim.
+
+    A logistic model learns from all labelled claims.  Text and codes are
+    hashed to ``features`` columns and a null adds nothing, so no row is lost.
+    ``test_auc`` comes from a second model that saw no claim of a random
+    ``held_out`` share of the members.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import FeatureHasher
+    from pyspark.ml.functions import vector_to_array
+
+    clean = materialize(clean_claim_rows(spark, data_dir), "clean_claims")
+    rows = model_dataset_rows(spark, data_dir, clean)
+    codes = [f"ccs_{i}" for i in range(1, 8)]
+    predictors = [c for c in MODEL_COLUMNS if c not in ("claim_num", "mrn_alias", "year_next_service3", "ed_next_3")]
+    # Amounts span many orders of magnitude; their signed logarithm keeps a huge one from ruling the model.
+    scaled = {c: F.signum(c) * F.log1p(F.abs(c)) for c in ("approved_amt", "approved_days")}
+    hashed = FeatureHasher(inputCols=predictors, categoricalCols=codes, outputCol="features", numFeatures=features) \
+        .transform(rows.withColumns(scaled))
+    data = materialize(hashed.select("mrn_alias", "claim_num", "claim_seq", "year", "features",
+                                     F.col("ed_next_3").cast("double").alias("label")), "risk_rows")
+    labelled = data.where("label IS NOT NULL")
+    aside = hash_uniform(seed, "mrn_alias") < held_out
+    learner = LogisticRegression(maxIter=60, regParam=0.001)
+
+    def scored(model, df):
+        return model.transform(df).withColumn("risk", vector_to_array("probability")[1])
+
+    auc = roc_auc(scored(learner.fit(labelled.where(~aside)), labelled.where(aside)), F.col("label") == 1, "risk")
+    latest = scored(learner.fit(labelled), data).groupBy("mrn_alias").agg(
+        F.max_by(F.struct("claim_num", "year", "risk"), F.struct("claim_seq", "claim_num")).alias("l"))
+    return latest.select("mrn_alias", "l.*").crossJoin(auc.withColumnRenamed("auc", "test_auc"))
+
+
 def diagnosis_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-code diagnosis table, not written."""
     lines = C.diagnosis_lines(clean_claim_rows(spark, data_dir))

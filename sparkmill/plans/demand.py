@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators import forecast as FC
@@ -171,6 +171,32 @@ def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("actual").alias("actual"))
 
 
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of every forecasting method per series on the same validation weeks, with the best one marked.
+
+    Only weeks with sales and a forecast from all three single methods are scored.
+    """
+    key = ["series_id", "week"]
+    reg = regression_forecast(spark, data_dir).select(*key, F.col("forecast").alias("regression"), "actual")
+    ari = arima_forecast(spark, data_dir).select(*key, F.col("forecast").alias("arima"))
+    res = residual_arima_forecast(spark, data_dir).select(*key, F.col("forecast").alias("residual_arima"))
+    single = ["regression", "arima", "residual_arima"]
+    weeks = reg.join(ari, key).join(res, key).where("actual > 0").dropna(subset=single)
+    weeks = weeks.withColumn("ensemble", (F.col(single[0]) + F.col(single[1]) + F.col(single[2])) / 3)
+    methods = [*single, "ensemble"]
+    error = F.abs(F.col("actual") - F.col("forecast"))
+    scores = weeks.select("series_id", "actual", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("method"), F.col(m).alias("forecast")) for m in methods]))) \
+        .groupBy("series_id", "method").agg(F.count(F.lit(1)).alias("n"), F.avg(error).alias("mae"),
+                                            (100 * F.avg(error / F.col("actual"))).alias("mape"))
+    series = read_table(spark, data_dir, "weekly_demand").select("series_id").distinct()
+    every = series.select("series_id", F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"))
+    first = F.row_number().over(Window.partitionBy("series_id").orderBy(F.col("mape").asc_nulls_last(), "method")) == 1
+    return every.join(scores, ["series_id", "method"], "left").select(
+        "series_id", "method", F.coalesce("n", F.lit(0)).alias("n"), "mae", "mape",
+        (first & F.col("mape").isNotNull()).alias("best"))
+
+
 def _bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _regression_forecast(spark, data_dir)
     return reg.groupBy("region", "week").agg(F.sum("forecast").alias("forecast"),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators.describe import box_stats, group_shares, histogram, kernel_density
-from sparkmill.operators.relational import page_rows
+from sparkmill.operators.ordering import null_safe_join
+from sparkmill.operators.quantiles import five_numbers
+from sparkmill.operators.relational import checked_broadcast, page_rows
 from sparkmill.sources.tables import read_table
 
 MEASURES = ["production_budget", "domestic_gross", "worldwide_gross"]
@@ -30,8 +32,7 @@ def film_profit_by_decade(spark: SparkSession, data_dir: str, since: int = 1970)
     kept = kept.withColumn("decade", (F.floor(F.year("__d") / 10) * 10).cast("int"))
     long = kept.select("decade", "genre", F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURES])))
-    return long.groupBy("decade", "genre", "measure").agg(F.median("value").alias("median"),
-                                                         F.count("value").alias("n"))
+    return five_numbers(long, "value", ["decade", "genre", "measure"]).select("decade", "genre", "measure", "median", "n")
 
 
 def film_browser_page(spark: SparkSession, data_dir: str, title_types: Sequence[str] = ("Feature Film",),
@@ -81,7 +82,7 @@ def lump_levels(df: DataFrame, column: str, n: int, other: str = "Other") -> Dat
                                       .filter(F.lit(True))).agg(F.max("__t").alias("__t"))
     flag = counts.crossJoin(threshold).filter(F.col("__n") >= F.col("__t")).select(column) \
         .withColumn("__keep", F.lit(True))
-    out = df.join(F.broadcast(flag), column, "left")
+    out = df.join(checked_broadcast(flag), column, "left")
     lumped = F.when(F.col(column).isNull(), F.lit(None).cast("string")) \
         .when(F.col("__keep"), F.col(column)).otherwise(F.lit(other))
     return out.withColumn(column, lumped).drop("__keep")
@@ -90,9 +91,9 @@ def lump_levels(df: DataFrame, column: str, n: int, other: str = "Other") -> Dat
 def distributor_lump_and_order(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """Commonest distributors (others folded into 'Other'), ordered by median profit."""
     films = lump_levels(_films(spark, data_dir), "distributor", n)
-    g = films.groupBy("distributor").agg(F.count(F.lit(1)).alias("n"),
-                                         F.median(F.col("worldwide_gross") - F.col("production_budget"))
-                                         .alias("median_profit"))
+    medians = five_numbers(films, F.col("worldwide_gross") - F.col("production_budget"), ["distributor"])
+    g = null_safe_join(films.groupBy("distributor").agg(F.count(F.lit(1)).alias("n")),
+                       medians.select("distributor", F.col("median").alias("median_profit")), ["distributor"])
     w = Window.orderBy(F.col("median_profit").asc_nulls_last(), F.col("distributor").asc_nulls_last())
     return g.withColumn("order_rank", F.row_number().over(w).cast("int"))
 

@@ -128,7 +128,7 @@ def default_classification_metrics(spark: SparkSession, data_dir: str) -> DataFr
                                          "specificity", "kappa", "auc")
 
 
-def _tree_model(spark: SparkSession, data_dir: str, max_depth: int = 5, seed: int = 42):
+def _tree_model(spark: SparkSession, data_dir: str, max_depth: int = 5, seed: int = 42, impurity: str = "gini"):
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import VectorAssembler
 
@@ -137,7 +137,7 @@ def _tree_model(spark: SparkSession, data_dir: str, max_depth: int = 5, seed: in
     design, features = _design(split, levels)
     train = design.filter(F.col("split") == "train").withColumn("label", _label().cast("double"))
     data = VectorAssembler(inputCols=features, outputCol="features").transform(train)
-    model = DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", minInstancesPerNode=7, maxBins=64,
+    model = DecisionTreeClassifier(maxDepth=max_depth, impurity=impurity, minInstancesPerNode=7, maxBins=64,
                                    seed=seed).fit(data)
     return model, design, features, train
 
@@ -152,35 +152,88 @@ def default_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, min_spl
 def _forest_inputs(spark: SparkSession, data_dir: str):
     split = complete_rows(split_table(spark, data_dir))
     levels = {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL}
-    coded = with_codes(split, levels)
-    return coded, NUMERIC + CATEGORICAL
+    return _design(split, levels)
 
 
-def default_random_forest(spark: SparkSession, data_dir: str, trees: int = 500, mtry: int | None = None,
-                          seed: int = 42) -> DataFrame:
-    """Bagged forest with out-of-bag error for every forest size and the test accuracy."""
+def _default_forest(spark: SparkSession, data_dir: str, trees: int, mtry: int | None, seed: int):
+    """Grow the forest: its out-of-bag error curve, the prepared rows and what predicting needs."""
     ensure_checkpoint_dir(spark)
     coded, features = _forest_inputs(spark, data_dir)
     mtry = mtry or int(math.floor(math.sqrt(len(features))))
     coded = coded.checkpoint()
     train = coded.filter(F.col("split") == "train")
-    test = coded.filter(F.col("split") == "test")
     splits, leaves, bags, thresholds = TR.grow_forest(train, KEY, _label(), features, trees, mtry, seed)
     depth = splits.agg(F.max("node")).first()[0]
     rounds = int(math.floor(math.log2(depth))) + 1 if depth else 0
-    rows = train.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
-                        TR.binned(train, features, thresholds).alias("bins"))
-    oob = bags.filter(F.col("w") == 0).select("tree", "id").join(rows, "id")
+
+    def binned(df):
+        return df.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
+                         TR.binned(df, features, thresholds).alias("bins"))
+
+    oob = bags.filter(F.col("w") == 0).select("tree", "id").join(binned(train), "id")
     votes = TR.predict_forest(oob, splits, leaves, rounds)
-    curve = TR.oob_error_curve(votes.select("tree", "id", "y", "vote"), trees)
-    test_rows = test.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
-                            TR.binned(test, features, thresholds).alias("bins"))
+    curve = TR.oob_error_curve(votes.select("tree", "id", "y", "vote"), trees).checkpoint()
+    return curve, binned(coded.filter(F.col("split") == "test")), splits, leaves, rounds
+
+
+def default_random_forest(spark: SparkSession, data_dir: str, trees: int = 500, mtry: int | None = None,
+                          seed: int = 42) -> DataFrame:
+    """Bagged forest with out-of-bag error for every forest size and the test accuracy."""
+    curve, test_rows, splits, leaves, rounds = _default_forest(spark, data_dir, trees, mtry, seed)
     tree_ids = spark.range(trees).select(F.col("id").cast("int").alias("tree"))
     test_votes = TR.predict_forest(test_rows.crossJoin(F.broadcast(tree_ids)), splits, leaves, rounds)
     per_row = test_votes.groupBy("id", "y").agg(F.sum("vote").alias("yes"), F.count(F.lit(1)).alias("all"))
     acc = per_row.agg(F.avg(((2 * F.col("yes") > F.col("all")).cast("int") == F.col("y")).cast("double"))
                       .alias("test_accuracy"))
-    return curve.checkpoint().crossJoin(acc.checkpoint())
+    return curve.select("n_trees", "oob_error").crossJoin(acc.checkpoint())
+
+
+def forest_class_error(spark: SparkSession, data_dir: str, trees: int = 500, mtry: int | None = None, seed: int = 42
+                       ) -> DataFrame:
+    """Out-of-bag error of the same forest for each class as trees are added."""
+    return _default_forest(spark, data_dir, trees, mtry, seed)[0]
+
+
+def tree_split_rules(spark: SparkSession, data_dir: str, min_split: int = 20) -> DataFrame:
+    """Test error of two default trees that differ only in the impurity their splits lower."""
+    out = []
+    for criterion, impurity in (("gini", "gini"), ("information", "entropy")):
+        model, design, features, train = _tree_model(spark, data_dir, impurity=impurity)
+        nodes = TR.tree_nodes(TR.parse_tree(model.toDebugString), features)
+        table = TR.node_table(train, nodes, _label(), min_split=min_split).collect()
+        wrong = (TR.leaf_expression(table, nodes) > 0.5) != _label()
+        out.append(design.filter(F.col("split") == "test").agg(F.count(F.lit(1)).alias("n"),
+                                                               F.count_if(wrong).alias("n_wrong"))
+                   .select(F.lit(criterion).alias("criterion"), "n", "n_wrong",
+                           F.try_divide(F.col("n_wrong"), F.col("n")).alias("error")))
+    return out[0].unionByName(out[1])
+
+
+def gradient_boosted_default(spark: SparkSession, data_dir: str, rounds: int = 60, trees: int = 500,
+                             forest_depth: int = 12, seed: int = 42) -> DataFrame:
+    """Test AUC of boosted trees for loan default beside a random forest and a single tree."""
+    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    tree, design, features, _ = _tree_model(spark, data_dir)
+    data = _assembled(design, features)
+    train, test = data.filter(F.col("split") == "train").cache(), data.filter(F.col("split") == "test")
+    mtry = int(math.floor(math.sqrt(len(features))))
+    models = {
+        "boosted_trees": GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.1, minInstancesPerNode=7, maxBins=64,
+                                       seed=seed).fit(train),
+        "random_forest": RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(mtry), maxDepth=forest_depth,
+                                                seed=seed).fit(train),
+        "tree": tree,
+    }
+    train.unpersist()
+    out = None
+    for name, model in models.items():
+        scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
+        row = scored.agg(F.count(F.lit(1)).alias("n")).crossJoin(MET.roc_auc(scored, _label(), "score")) \
+            .select(F.lit(name).alias("model"), "n", "auc")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, ...] = (1, 2, 3, 4),
@@ -361,10 +414,8 @@ def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy
     return acc.crossJoin(auc)
 
 
-def random_forest(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int | None = None,
-                  seed: int = 42) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int = 3, seed: int = 42) -> DataFrame:
     """MLlib random forest for default trying ``mtry`` predictors per split, scored once on the test split."""
-    mtry = mtry or int(math.floor(math.sqrt(len(NUMERIC + CATEGORICAL))))
     out = _forest_test_scores(spark, data_dir, trees, str(mtry), seed)
     return out.select(F.lit(trees).alias("n_trees"), F.lit(mtry).alias("mtry"), "n", "test_accuracy", "test_auc")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import inference as INF
+from sparkmill.operators.relational import recode
 from sparkmill.sources.tables import read_table
 
 BY = ["year"]
@@ -71,6 +72,36 @@ def chisq_goodness_of_fit(spark: SparkSession, data_dir: str, column: str = "hap
         "year", "n", "statistic", "df", "p_value")
 
 
+RECODED_LABELS = {
+    "consci": {"A GREAT DEAL": "High", "ONLY SOME": "Low", "HARDLY ANY": "Low"},
+    "partyid": {"STRONG DEMOCRAT": "D", "NOT STR DEMOCRAT": "D", "IND,NEAR DEM": "I", "INDEPENDENT": "I",
+                "IND,NEAR REP": "I", "NOT STR REPUBLICAN": "R", "STRONG REPUBLICAN": "R", "OTHER PARTY": "O"},
+    "happy": {"VERY HAPPY": "HAPPY", "PRETTY HAPPY": "HAPPY", "NOT TOO HAPPY": "NOT HAPPY"},
+}
+
+
+def recoded_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey answer row with party, confidence in science and happiness folded to a few levels."""
+    survey = _survey(spark, data_dir).select("respondent_id", "year", "sex", "region", "partyid", "happy", "postlife",
+                                             "cappun", "natspac", "natarms", "consci")
+    return survey.select(*[recode(c, RECODED_LABELS.get(c, {})) for c in survey.columns])
+
+
+def party_spending_views(spark: SparkSession, data_dir: str, questions: Sequence[str] = ("natspac", "natarms")
+                         ) -> DataFrame:
+    """Answers on spending per party with the party's shares, and a test of independence per year and question."""
+    rows = recoded_survey(spark, data_dir).where("partyid <> 'O'").select("year", "partyid", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("question"), F.col(q).alias("answer")) for q in questions])))
+    by = ["year", "question"]
+    cells = INF.contingency(rows, "partyid", "answer", by)
+    tests = INF.chisq_from_cells(cells, by, correct=True)
+    party = cells.groupBy(*by, "r").agg(F.sum("o").alias("__party"))
+    return cells.join(party, [*by, "r"]).join(tests, by).select(
+        *by, F.col("r").alias("party"), F.col("c").alias("answer"), F.col("o").alias("n"),
+        (F.col("o") / F.col("__party")).alias("share"), F.when(F.col("df") > 0, F.col("statistic")).alias("statistic"),
+        "df", "p_value")
+
+
 def benford_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return INF.benford_test(_votes(spark, data_dir), "votes", ["candidate"])
 

@@ -15,6 +15,8 @@ CASES = [
     ("activity_frequency", P.activity_frequency, P.ACTIVITY_FREQUENCY_SQL),
     ("trace_variants", P.trace_variants, P.TRACE_VARIANTS_SQL),
     ("trace_coverage", P.trace_coverage, P.TRACE_COVERAGE_SQL),
+    ("activity_staffing", P.activity_staffing, P.ACTIVITY_STAFFING_SQL),
+    ("resource_workload", P.resource_workload, P.RESOURCE_WORKLOAD_SQL),
     ("process_map", P.process_map, P.PROCESS_MAP_SQL),
     ("performance_map", P.performance_map, P.PERFORMANCE_MAP_SQL),
     ("resource_frequency", P.resource_frequency, P.RESOURCE_FREQUENCY_SQL),

@@ -37,3 +37,16 @@ def test_running_total_matches_window(spark, small_fanout, how):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k])
+
+
+def test_neighbours_across_block_edges_match_windows(spark, monkeypatch):
+    monkeypatch.setattr(O, "BLOCK", 4)
+    df = _rows(spark).withColumn("pos", F.col("seq").cast("long"))
+    w = Window.partitionBy("g").orderBy("pos")
+    got = O.previous_values(O.following_values(df, ["g"], "pos", ["v"], 3), ["g"], "pos", ["v"])
+    want = df.select("*", *[c for k in (1, 2, 3) for c in (F.lead("v", k).over(w).alias(f"v_next{k}"),
+                                                          F.lead(F.lit(1), k).over(w).isNotNull().alias(f"has_next{k}"))],
+                     F.lag("v").over(w).alias("v_prev"))
+    assert sorted(got.columns) == sorted(want.columns)
+    assert got.count() == df.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0

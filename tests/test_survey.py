@@ -111,3 +111,25 @@ def test_benford_shares_sum_to_one(spark, sf_dir):
     out = P.benford_digits(spark, sf_dir)
     sums = out.groupBy("candidate").agg(F.sum("share").alias("s"), F.count(F.lit(1)).alias("k")).collect()
     assert all(r.k == 9 and r.s == pytest.approx(1.0) for r in sums)
+
+
+def test_recoded_survey_folds_listed_labels_only(spark, odd_dir):
+    before = {r.respondent_id: r for r in P._survey(spark, odd_dir).collect()}
+    after = P.recoded_survey(spark, odd_dir).collect()
+    assert len(after) == len(before)
+    for r in after:
+        old = before[r.respondent_id]
+        for c, labels in P.RECODED_LABELS.items():
+            assert r[c] == labels.get(old[c], old[c])
+        assert (r.year, r.sex, r.natspac) == (old.year, old.sex, old.natspac)
+
+
+def test_party_spending_views_sum_up(spark, sf_dir):
+    rows = P.party_spending_views(spark, sf_dir).collect()
+    shares, tests = {}, {}
+    for r in rows:
+        shares[r.year, r.question, r.party] = shares.get((r.year, r.question, r.party), 0) + r.share
+        tests.setdefault((r.year, r.question), set()).add((r.statistic, r.df, r.p_value))
+    assert {k[1] for k in tests} == {"natspac", "natarms"} and {k[2] for k in shares} <= {"D", "I", "R"}
+    assert all(s == pytest.approx(1) for s in shares.values())
+    assert all(len(t) == 1 for t in tests.values())
