@@ -275,10 +275,17 @@ def diagnosis_lines(clean: DataFrame) -> DataFrame:
     """Code lines carrying the claim attributes the diagnosis table needs."""
     base = clean.withColumn("alloc_amt", allocated_amount())
     keep = ["claim_num", "service_type", "member_age", "member_sex", "alloc_amt", "preventability",
-            "ed_not_needed_prop"]
+            "ed_not_needed_prop", "unclassified_ed"]
     return code_lines(base, keep=keep)
 
 
+def primary_lines(clean: DataFrame) -> DataFrame:
+    """One line per claim for its first diagnosis slot; a claim with an empty slot has a NULL code."""
+    code, version = normalised_slot(F.col("code_1"))
+    return clean.withColumns({"alloc_amt": allocated_amount(), "slot": F.lit(1), "diag_code": code,
+                              "icd_version": version})
+
+
 def role_stats(lines: DataFrame) -> DataFrame:
     """Per (diag_code, icd_version, role): counts by service type, mean age, female share, amounts, ED scores.
 
@@ -299,6 +306,7 @@ def role_stats(lines: DataFrame) -> DataFrame:
         F.sum(F.when(is_ed, F.col("alloc_amt"))).alias("ed_amount"),
         F.avg(F.when(is_ed, F.col("preventability"))).alias("prv"),
         F.avg(F.when(is_ed, F.col("ed_not_needed_prop"))).alias("nn"),
+        F.avg(F.when(is_ed, F.col("unclassified_ed"))).alias("unclassified"),
     )
 
 

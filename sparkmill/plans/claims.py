@@ -176,10 +176,6 @@ def diagnosis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(diagnosis_mart_rows(spark, data_dir), "diagnosis_mart")
 
 
-def _role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.role_stats(C.diagnosis_lines(clean_claim_rows(spark, data_dir)))
-
-
 def _role_out():
     return ["diag_code", F.col("icd_version").cast("int").alias("icd_version"), "n_claims", "n_ed", "n_otpt",
             "n_inpt", "mean_age", F.col("mean_female").alias("pct_female"),
@@ -187,14 +183,19 @@ def _role_out():
 
 
 def primary_code_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per code in the first diagnosis slot: claim counts by service type, demographics, amounts and ED scores."""
-    stats = _role_stats(spark, data_dir).filter(F.col("role") == "P")
-    return stats.select(*_role_out(), F.col("prv").alias("preventability"), F.col("nn").alias("ed_not_needed_prop"))
+    """Per code in the first diagnosis slot: claim counts by service type, demographics, amounts and ED scores.
+
+    Claims without a code there form a group of their own, with a NULL code.
+    """
+    stats = C.role_stats(C.primary_lines(clean_claim_rows(spark, data_dir)))
+    return stats.select(*_role_out(), F.col("prv").alias("preventability"), F.col("nn").alias("ed_not_needed_prop"),
+                        F.col("unclassified").alias("unclassified_ed"))
 
 
 def secondary_code_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same per code over the other slots, counting code occurrences (a claim may count twice)."""
-    return _role_stats(spark, data_dir).filter(F.col("role") == "S").select(*_role_out())
+    lines = C.diagnosis_lines(clean_claim_rows(spark, data_dir))
+    return C.role_stats(lines).filter(F.col("role") == "S").select(*_role_out())
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
@@ -320,15 +321,16 @@ alloc AS (
                      for i in range(1, 8)) + """ AS n_slots
   FROM clean)),
 slots AS (""" + " UNION ALL ".join(
-    f"SELECT claim_num, service_type, member_age, member_sex, alloc_cents, preventability, ed_not_needed_prop, "
+    f"SELECT claim_num, service_type, member_age, member_sex, alloc_cents, preventability, ed_not_needed_prop, unclassified_ed, "
     f"{i} AS slot, nullif(upper(trim(code_{i})), '') AS code FROM alloc" for i in range(1, 8)) + """),
 lines AS (
   SELECT *, regexp_replace(code, '[[:punct:]]', '', 'g') AS diag_code,
-         CASE WHEN regexp_matches(code, '^[0-9]') OR regexp_matches(code, 'E[0-9]{3}')
+         CASE WHEN code IS NULL THEN NULL
+              WHEN regexp_matches(code, '^[0-9]') OR regexp_matches(code, 'E[0-9]{3}')
                    OR (regexp_matches(code, 'V[0-9]{2}\\.') AND NOT contains(code, 'X')) THEN 9 ELSE 10 END
            AS icd_version,
          CASE WHEN slot = 1 THEN 'P' ELSE 'S' END AS role
-  FROM slots WHERE code IS NOT NULL),
+  FROM slots WHERE code IS NOT NULL OR slot = 1),
 per_role AS (
   SELECT diag_code, icd_version, role, count(*) AS n_claims,
     count(*) FILTER (WHERE service_type = 'ED') AS n_ed,
@@ -339,7 +341,8 @@ per_role AS (
     sum(alloc_cents) AS amount,
     sum(alloc_cents) FILTER (WHERE service_type = 'ED') AS ed_amount,
     avg(preventability) FILTER (WHERE service_type = 'ED') AS prv,
-    avg(ed_not_needed_prop) FILTER (WHERE service_type = 'ED') AS nn
+    avg(ed_not_needed_prop) FILTER (WHERE service_type = 'ED') AS nn,
+    avg(unclassified_ed) FILTER (WHERE service_type = 'ED') AS unclassified
   FROM lines GROUP BY ALL)"""
 
 DIAGNOSIS_MART_SQL = "WITH " + ROLE_STATS_CTE + """,
@@ -359,7 +362,7 @@ folded AS (
     sum(amount) AS amount_sum, avg(amount) AS amount_mean, sum(ed_amount) AS ed_amount,
     max(prv) FILTER (WHERE role = 'P') AS preventability,
     max(nn) FILTER (WHERE role = 'P') AS ed_not_needed_prop
-  FROM per_role GROUP BY ALL)
+  FROM per_role WHERE diag_code IS NOT NULL GROUP BY ALL)
 SELECT f.diag_code, f.icd_version::INTEGER AS icd_version, x.diag_code_desc, x.ccs_category::INTEGER AS ccs_category,
   x.ccs_category_desc, """ + condition_sql("f.diag_code") + """ AS condition,
   number_of_claims::BIGINT AS number_of_claims, number_of_ed::BIGINT AS number_of_ed,
@@ -382,7 +385,8 @@ _ROLE_COLUMNS = """diag_code, icd_version::INTEGER AS icd_version, n_claims::BIG
   mean_female::DOUBLE AS pct_female, amount / 100.0 AS amount, ed_amount / 100.0 AS ed_amount"""
 
 PRIMARY_CODE_STATS_SQL = "WITH " + ROLE_STATS_CTE + " SELECT " + _ROLE_COLUMNS + """,
-  prv::DOUBLE AS preventability, nn::DOUBLE AS ed_not_needed_prop FROM per_role WHERE role = 'P'"""
+  prv::DOUBLE AS preventability, nn::DOUBLE AS ed_not_needed_prop, unclassified::DOUBLE AS unclassified_ed
+FROM per_role WHERE role = 'P'"""
 
 SECONDARY_CODE_STATS_SQL = "WITH " + ROLE_STATS_CTE + " SELECT " + _ROLE_COLUMNS + \
     " FROM per_role WHERE role = 'S'"

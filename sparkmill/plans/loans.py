@@ -128,18 +128,23 @@ def default_classification_metrics(spark: SparkSession, data_dir: str) -> DataFr
                                          "specificity", "kappa", "auc")
 
 
-def _tree_model(spark: SparkSession, data_dir: str, max_depth: int = 5, seed: int = 42, impurity: str = "gini"):
+def _tree_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Complete applications with their split and every predictor as a number."""
+    split = complete_rows(split_table(spark, data_dir))
+    return _design(split, {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL})
+
+
+def _fit_tree(train: DataFrame, features: list[str], max_depth: int = 5, impurity: str = "gini", seed: int = 42):
     from pyspark.ml.classification import DecisionTreeClassifier
-    from pyspark.ml.feature import VectorAssembler
 
-    split = complete_rows(split_table(spark, data_dir))
-    levels = {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL}
-    design, features = _design(split, levels)
-    train = design.filter(F.col("split") == "train").withColumn("label", _label().cast("double"))
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(train)
-    model = DecisionTreeClassifier(maxDepth=max_depth, impurity=impurity, minInstancesPerNode=7, maxBins=64,
-                                   seed=seed).fit(data)
-    return model, design, features, train
+    return DecisionTreeClassifier(maxDepth=max_depth, impurity=impurity, minInstancesPerNode=7, maxBins=64,
+                                  seed=seed).fit(_assembled(train, features))
+
+
+def _tree_model(spark: SparkSession, data_dir: str, max_depth: int = 5, impurity: str = "gini"):
+    design, features = _tree_design(spark, data_dir)
+    train = design.filter(F.col("split") == "train")
+    return _fit_tree(train, features, max_depth, impurity), design, features, train
 
 
 def default_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, min_split: int = 20) -> DataFrame:
@@ -149,16 +154,10 @@ def default_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, min_spl
     return TR.node_table(train, nodes, _label(), min_split=min_split)
 
 
-def _forest_inputs(spark: SparkSession, data_dir: str):
-    split = complete_rows(split_table(spark, data_dir))
-    levels = {c: _levels(split.filter(F.col("split") == "train"), c) for c in CATEGORICAL}
-    return _design(split, levels)
-
-
 def _default_forest(spark: SparkSession, data_dir: str, trees: int, mtry: int | None, seed: int):
     """Grow the forest: its out-of-bag error curve, the prepared rows and what predicting needs."""
     ensure_checkpoint_dir(spark)
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     mtry = mtry or int(math.floor(math.sqrt(len(features))))
     coded = coded.checkpoint()
     train = coded.filter(F.col("split") == "train")
@@ -250,7 +249,7 @@ def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, .
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     ensure_checkpoint_dir(spark)
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     folds = S.kfold(coded.filter(F.col("split") == "train"), KEY, k, seed + 1) \
         .withColumn("fold", (F.col("fold") - 1).cast("int"))
     assemble = VectorAssembler(inputCols=features, outputCol="features")
@@ -303,7 +302,7 @@ def bagged_trees(spark: SparkSession, data_dir: str, trees: int = 100, seed: int
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import vector_to_array
 
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     train = _assembled(coded.filter(F.col("split") == "train"), features)
     test = _assembled(coded.filter(F.col("split") == "test"), features)
     model = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
@@ -402,7 +401,7 @@ def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import vector_to_array
 
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     train = _assembled(coded.filter(F.col("split") == "train"), features)
     test = _assembled(coded.filter(F.col("split") == "test"), features)
     model = RandomForestClassifier(numTrees=trees, featureSubsetStrategy=strategy, bootstrap=True,
@@ -430,7 +429,7 @@ def cv_auc(spark: SparkSession, data_dir: str, k: int = 5, trees: int = 50, seed
     from pyspark.ml.functions import vector_to_array
 
     ensure_checkpoint_dir(spark)
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     folds = S.kfold(coded.filter(F.col("split") == "train"), KEY, k, seed + 1)
     data = _assembled(folds, features).cache()
     rf = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
@@ -476,34 +475,59 @@ def regression_tree(spark: SparkSession, data_dir: str, max_depth: int = 4, seed
     return table.crossJoin(rmse)
 
 
-def prune_tree(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
-    """Cost-complexity pruning of the default tree, with every subtree scored on the test split.
+def _counted_tree(train: DataFrame, features: list[str], max_depth: int, min_split: int):
+    """Grow a default tree; its nodes, their (rows, positives) in training and the ids of its split nodes."""
+    nodes = TR.tree_nodes(TR.parse_tree(_fit_tree(train, features, max_depth).toDebugString), features)
+    counts = TR.node_counts(train, nodes, _label())
+    split = {nd["node"] for nd in nodes if not nd["is_leaf"] and counts[nd["node"]][0] >= min_split}
+    reached = {i for i in split if all(i >> up in split for up in range(1, i.bit_length()))}
+    return nodes, counts, reached
+
 
-    The full tree is grown as in :func:`default_tree`; per-node training and
-    test counts come from one aggregation each.  One row per subtree of the
-    weakest-link sequence: complexity ``cp`` (error increase per removed
-    leaf, relative to the root's error), splits kept, relative training
-    error, test error rate, and whether it is the chosen subtree (lowest
-    test error, then fewest splits).
+def prune_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, min_split: int = 20, k: int = 5, seed: int = 42
+               ) -> DataFrame:
+    """Cost-complexity pruning of the tree of :func:`default_tree`, chosen by cross-validation.
+
+    One row per subtree of the weakest-link sequence: complexity ``cp``
+    (error increase per removed leaf, relative to the root's error), splits
+    kept, relative training error, cross-validated error rate over ``k``
+    folds of the training rows, and whether it is the chosen subtree (lowest
+    cross-validated error, then fewest splits).  Only the chosen subtree is
+    scored on the test rows.
     """
-    model, design, features, train = _tree_model(spark, data_dir, max_depth)
-    nodes = TR.tree_nodes(TR.parse_tree(model.toDebugString), features)
-    test = design.filter(F.col("split") == "test")
-    tr = TR.node_counts(train, nodes, _label())
-    te = TR.node_counts(test, nodes, _label())
-    internal = {nd["node"] for nd in nodes if not nd["is_leaf"]}
-    majority = {k: 2 * p > n for k, (n, p) in tr.items()}
-    root_err = min(tr[1][1], tr[1][0] - tr[1][1]) or 1
-    n_test = te[1][0]
+    design, features = _tree_design(spark, data_dir)
+    train = S.kfold(design.filter(F.col("split") == "train"), KEY, k, seed + 1).cache()
+
+    def majority(counts):
+        return {i: 2 * p > n for i, (n, p) in counts.items()}
+
+    nodes, counts, split = _counted_tree(train, features, max_depth, min_split)
+    sequence = TR.pruning_sequence(counts, split)
+    n_train = counts[1][0]
+    # Each subtree stands for the complexities up to the next one's; folds are pruned at the middle of that range.
+    alphas = [alpha / n_train for alpha, _ in sequence]
+    middles = [math.sqrt(lo * hi) for lo, hi in zip(alphas, alphas[1:])] + [math.inf]
+    wrong = [0] * len(sequence)
+    for fold in range(1, k + 1):
+        fold_nodes, fold_counts, fold_split = _counted_tree(train.filter(F.col("fold") != fold), features, max_depth,
+                                                            min_split)
+        held = TR.node_counts(train.filter(F.col("fold") == fold), fold_nodes, _label())
+        fold_sequence = TR.pruning_sequence(fold_counts, fold_split)
+        for i, middle in enumerate(middles):
+            kept = [kept for alpha, kept in fold_sequence if alpha / fold_counts[1][0] <= middle][-1]
+            wrong[i] += TR.subtree_error(held, majority(fold_counts), kept)
+    train.unpersist()
+    best = min(range(len(sequence)), key=lambda i: (wrong[i], len(sequence[i][1])))
+    test = TR.node_counts(design.filter(F.col("split") == "test"), nodes, _label())
+    root_error = min(counts[1][1], n_train - counts[1][1]) or 1
     rows = []
-    for alpha, kept in TR.pruning_sequence(tr, internal):
-        train_err = TR.subtree_error(tr, majority, kept)
-        test_err = TR.subtree_error(te, majority, kept)
-        rows.append([float(alpha / root_err), len(kept), float(train_err / root_err),
-                     float(test_err / n_test) if n_test else None])
-    best = min(range(len(rows)), key=lambda i: (rows[i][3] if rows[i][3] is not None else 2.0, rows[i][1]))
-    out = [tuple(r) + (i == best,) for i, r in enumerate(rows)]
-    return spark.createDataFrame(out, "cp double, n_splits int, rel_error double, test_error double, chosen boolean")
+    for i, (alpha, kept) in enumerate(sequence):
+        test_error = TR.subtree_error(test, majority(counts), kept) / test[1][0] if i == best and test[1][0] else None
+        rows.append((float(alpha / root_error), len(kept),
+                     TR.subtree_error(counts, majority(counts), kept) / root_error, wrong[i] / n_train, test_error,
+                     i == best))
+    return spark.createDataFrame(rows, "cp double, n_splits int, rel_error double, cv_error double, "
+                                       "test_error double, chosen boolean")
 
 
 def _oob_errors(spark: SparkSession, train: DataFrame, features: list[str], splits: DataFrame, leaves: DataFrame,
@@ -535,7 +559,7 @@ def tune_mtry(spark: SparkSession, data_dir: str, ntree_try: int = 50, step_fact
     smaller value).
     """
     ensure_checkpoint_dir(spark)
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     train = coded.filter(F.col("split") == "train").checkpoint()
     p = len(features)
     start = max(1, int(math.floor(math.sqrt(p))))
@@ -585,7 +609,7 @@ def grid_search_oob(spark: SparkSession, data_dir: str, mtry_grid: tuple[int, ..
     import itertools
 
     ensure_checkpoint_dir(spark)
-    coded, features = _forest_inputs(spark, data_dir)
+    coded, features = _tree_design(spark, data_dir)
     train = coded.filter(F.col("split") == "train").checkpoint()
     grid = list(itertools.product(mtry_grid, node_sizes, sample_rates))
     forest = (F.col("tree") / F.lit(ntree)).cast("int")

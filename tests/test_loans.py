@@ -209,7 +209,23 @@ def test_prune_tree_laws(spark, sf_dir):
     assert [r.n_splits for r in rows] == sorted((r.n_splits for r in rows), reverse=True)
     assert all(a.rel_error <= b.rel_error + 1e-12 for a, b in zip(rows, rows[1:]))
     chosen = [r for r in rows if r.chosen]
-    assert len(chosen) == 1 and chosen[0].test_error == min(r.test_error for r in rows)
+    assert len(chosen) == 1 and chosen[0].cv_error == min(r.cv_error for r in rows)
+    assert [r.test_error is not None for r in rows] == [r.chosen for r in rows]
+
+
+def test_test_rows_do_not_choose_the_pruned_tree(spark, sf_dir, monkeypatch):
+    before = P.prune_tree(spark, sf_dir).collect()
+    whole = P.split_table
+
+    def flipped(*args, **kwargs):
+        other = F.when(F.col("default") == "yes", "no").otherwise("yes")
+        return whole(*args, **kwargs).withColumn(
+            "default", F.when(F.col("split") == "test", other).otherwise(F.col("default")))
+
+    monkeypatch.setattr(P, "split_table", flipped)
+    after = P.prune_tree(spark, sf_dir).collect()
+    assert [(r.n_splits, r.cv_error, r.chosen) for r in after] == [(r.n_splits, r.cv_error, r.chosen) for r in before]
+    assert [r.test_error for r in after if r.chosen] == pytest.approx([1 - r.test_error for r in before if r.chosen])
 
 
 def test_forest_mtry_expression_equals_constant(spark):
@@ -225,7 +241,7 @@ def test_forest_mtry_expression_equals_constant(spark):
 def test_tune_mtry_path(spark, sf_dir):
     rows = P.tune_mtry(spark, sf_dir, ntree_try=10).collect()
     values = [r.mtry for r in rows]
-    assert 2 in values and all(1 <= v <= 7 for v in values)
+    assert 3 in values and all(1 <= v <= 12 for v in values)
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].oob_error == min(r.oob_error for r in rows)
     assert all(0.0 <= r.oob_error <= 0.5 for r in rows)
