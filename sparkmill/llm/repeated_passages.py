@@ -6,6 +6,8 @@ passages are parsed alike wherever they stand, and each phrase carries the whole
 of its windows.  Spark counts the parse.  Phrases that occur twice are repeated
 throughout.  Different phrases around equal triggers enter the dictionary, whose
 suffixes are ranked by prefix doubling; windows of equal rank are equal strings.
+A trigger that stands in very many different phrases would make its part of the
+dictionary too large for one task; there Spark counts the windows by their hashes.
 Parse and dictionary together give what a suffix array of the corpus would: every
 place whose next ``LENGTH`` bytes occur elsewhere.
 
@@ -31,6 +33,7 @@ LENGTH = 400
 GRAM = 32
 SEGMENT = 1 << 23
 DICTIONARY_BYTES = 3_000_000
+CROWD = 4096
 _PLACE = np.uint64((1 << 24) - 1)
 _VALUES = np.random.default_rng(5).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -94,6 +97,33 @@ def rank_windows(data: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
+def windows_of(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of strings laid end to end: which string each whole window belongs to, and where it starts."""
+    owner = np.repeat(np.arange(len(sizes)), sizes - length + 1)
+    return owner, np.arange(len(owner)) + owner * (length - 1)
+
+
+def window_hashes(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the ``length`` bytes from each place on."""
+    power, inverse = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * power[:len(data)], out=total[1:])
+    return mix((total[places + length] - total[places]) * inverse[places]).view(np.int64)
+
+
+def covered(strings: dict[str, np.ndarray], owner: np.ndarray, places: np.ndarray, again: np.ndarray,
+            length: int) -> pa.RecordBatch:
+    """Byte ranges of the runs of windows that occur ``again``, in the texts that the strings (``id``, ``start``) are from."""
+    edge = np.diff(np.concatenate(([0], again, [0])).astype(np.int8))
+    same = np.flatnonzero(again[1:] & again[:-1] & (owner[1:] != owner[:-1])) + 1
+    first = np.sort(np.concatenate([np.flatnonzero(edge == 1), same]))
+    last = np.sort(np.concatenate([np.flatnonzero(edge == -1), same]))
+    mine = owner[first]
+    start = strings["start"][mine] + places[first] - places[np.searchsorted(owner, mine)]
+    return pa.record_batch([pa.array(strings["id"][mine]), pa.array(start), pa.array(start + last - first + length - 1)],
+                           ["id", "start", "stop"])
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Byte ranges (``id``, ``start``, ``stop``) whose every ``length``-byte string also starts somewhere else."""
     def phrases(batches):
@@ -110,47 +140,65 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     distinct = parse_table.groupBy("content").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "start", "windows", "trigger")).alias("at"))
     distinct = materialize(distinct.select("content", "copies", "at.*"), "phrases")
-    unsure = distinct.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
+    unsure = materialize(distinct.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1"), "triggers")
     entries = store.write_table(distinct.join(unsure, "trigger")
-                                .select("id", "start", "windows", "trigger", "copies"), "dictionary")
+                                .select("id", "start", "windows", "trigger", "copies", (F.col("n") > CROWD).alias("crowded")),
+                                "dictionary")
+
+    def strings(batch: pa.RecordBatch, crowded: bool) -> Iterator[tuple[dict[str, np.ndarray], list[bytes]]]:
+        """The dictionary's phrases that a batch of texts provides, some thousand at a time."""
+        data, at = column_bytes(batch.column(1))
+        where, rows = store.look_up(entries, batch.column(0).to_numpy())
+        mine = np.flatnonzero(rows[-1] == crowded)
+        for a in range(0, len(mine), 4096):
+            some = mine[a:a + 4096]
+            ids, start, windows, trigger, copies, _ = rows[:, some]
+            begin = at[where[some]] + start
+            yield ({"trigger": trigger, "id": ids, "start": start, "copies": copies},
+                   [data[b:b + n].tobytes() for b, n in zip(begin, windows + length - 1)])
 
     def dictionary(batches):
         for batch in batches:
-            data, at = column_bytes(batch.column(1))
-            where, rows = store.look_up(entries, batch.column(0).to_numpy())
-            for a in range(0, len(where), 4096):
-                texts, (ids, start, windows, trigger, copies) = where[a:a + 4096], rows[:, a:a + 4096]
-                begin = at[texts] + start
-                strings = [data[b:b + n].tobytes() for b, n in zip(begin, windows + length - 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(trigger), pa.array(ids), pa.array(start), pa.array(copies),
-                                                  pa.array(strings, pa.binary())],
-                                                 ["trigger", "id", "start", "copies", "string"])
+            for rows, found in strings(batch, False):
+                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in rows.values()), pa.array(found, pa.binary())],
+                                                 [*rows, "string"])
 
     def compare(batches):
         def work(table):
             sizes = np.array([len(x.as_buffer()) for x in table["string"]])
             data = np.frombuffer(b"".join(x.as_buffer() for x in table["string"]), np.uint8)
-            begin = np.cumsum(sizes) - sizes
             rank = rank_windows(data, length).astype(np.int64)
-            owner = np.repeat(np.arange(len(sizes)), sizes - length + 1)
-            windows = np.arange(len(owner)) + np.repeat(np.arange(len(sizes)) * (length - 1), sizes - length + 1)
-            copies = table["copies"].to_numpy()
-            again = np.bincount(rank[windows], minlength=len(data))[rank[windows]] > 1
-            again &= copies[owner] == 1
-            edge = np.diff(np.concatenate(([0], again, [0])).astype(np.int8))
-            same = np.flatnonzero(again[1:] & again[:-1] & (owner[1:] != owner[:-1])) + 1
-            first = np.sort(np.concatenate([np.flatnonzero(edge == 1), same]))
-            last = np.sort(np.concatenate([np.flatnonzero(edge == -1), same]))
-            mine = owner[first]
-            start = table["start"].to_numpy()[mine] + windows[first] - begin[mine]
-            return [pa.record_batch([pa.array(table["id"].to_numpy()[mine]), pa.array(start),
-                                     pa.array(start + last - first + length - 1)], ["id", "start", "stop"])]
+            owner, places = windows_of(sizes, length)
+            again = np.bincount(rank[places], minlength=len(data))[rank[places]] > 1
+            again &= table["copies"].to_numpy()[owner] == 1
+            return [covered({c: table[c].to_numpy() for c in ("id", "start")}, owner, places, again, length)]
 
         yield from by_group(batches, work, DICTIONARY_BYTES)
 
+    def crowded_windows(batches):
+        for batch in batches:
+            for rows, found in strings(batch, True):
+                owner, places = windows_of(np.array([len(x) for x in found]), length)
+                yield rows, owner, places, window_hashes(np.frombuffer(b"".join(found), np.uint8), places, length)
+
+    def count_windows(batches):
+        for _, _, _, hashes in crowded_windows(batches):
+            yield pa.record_batch([pa.array(x) for x in store.totals(hashes)], ["window", "n"])
+
     partly = (docs.mapInArrow(dictionary, "trigger long, id long, start long, copies long, string binary")
               .repartition("trigger").sortWithinPartitions("trigger")
               .mapInArrow(compare, "id long, start long, stop long"))
+    if not unsure.where(F.col("n") > CROWD).isEmpty():
+        windows = docs.mapInArrow(count_windows, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
+        twice = store.write_table(windows.where("n > 1").select("window"), "windows")
+
+        def look_again(batches):
+            for rows, owner, places, hashes in crowded_windows(batches):
+                again = np.zeros(len(hashes), bool)
+                again[store.look_up(twice, hashes)[0]] = True
+                yield covered(rows, owner, places, again & (rows["copies"][owner] == 1), length)
+
+        partly = partly.unionByName(docs.mapInArrow(look_again, "id long, start long, stop long"))
     fully = parse_table.join(distinct.where("copies > 1").select("content"), "content", "left_semi")
     return partly.unionByName(fully.select("id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop")))
 

@@ -64,8 +64,11 @@ def test_a_group_cut_into_parts_keeps_its_links(spark, monkeypatch):
     assert {r.component_id for r in minhash_dedup.near_duplicates(table(spark, texts)).collect()} == {0}
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 2])
+def test_repeats_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     length, texts = 40, make_texts(40) + ["ab" * 60, "z" * 90, "z" * 39]
+    texts += [f"{i} {i * i} begins, then the same long sentence stands in many of the texts, and {i * 7} ends" for i in range(20)]
     seen = Counter()
     for text in texts:
         data = (text or "").encode()
