@@ -199,8 +199,17 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 yield covered(rows, owner, places, again & (rows["copies"][owner] == 1), length)
 
         partly = partly.unionByName(docs.mapInArrow(look_again, "id long, start long, stop long"))
-    fully = parse_table.join(distinct.where("copies > 1").select("content"), "content", "left_semi")
-    return partly.unionByName(fully.select("id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop")))
+    repeated = store.write_table(distinct.where("copies > 1").select("content"), "contents")
+
+    def whole_phrases(batches):
+        for batch in batches:
+            ids, start, windows, content = (c.to_numpy() for c in batch.columns)
+            mine = np.sort(store.look_up(repeated, content)[0])
+            yield pa.record_batch([pa.array(ids[mine]), pa.array(start[mine]), pa.array((start + windows)[mine] + length - 1)],
+                                  ["id", "start", "stop"])
+
+    fully = parse_table.select("id", "start", "windows", "content").mapInArrow(whole_phrases, "id long, start long, stop long")
+    return materialize(partly.unionByName(fully), "ranges")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH,
