@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,20 @@ def quantiles(df: DataFrame, by: Sequence[str], value: Column | str, probs: Sequ
               name: str = "q") -> DataFrame:
     """Per group, an array of exact quantiles, interpolated linearly between order statistics.
 
-    Rows are first counted per distinct value.  Approximate quantiles of the
+    Nulls are left out, NaN counts as the largest value, and a group without values gives no row.
+    """
+    return values_at(df, by, value, [lambda n, p=p: F.lit(float(p)) * (n - 1) for p in probs], name)
+
+
+def values_at(df: DataFrame, by: Sequence[str], value: Column | str, positions: Sequence[Callable[[Column], Column]],
+              name: str) -> DataFrame:
+    """Per group, an array of the sorted values at ``positions``, each worked out from the group's number of values.
+
+    Positions count from 0; between two of them the values are interpolated, and
+    outside the group the result is null.  Rows are first counted per distinct value.  Approximate quantiles of the
     distinct values cut each group into ``RANGES`` ranges; they only balance
     the work.  Running counts inside the ranges then give the two order
-    statistics around every quantile.  Nulls are left out, NaN counts as the
-    largest value, and a group without values gives no row.
+    statistics around every position.
     """
     by = list(by)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -46,7 +55,7 @@ def quantiles(df: DataFrame, by: Sequence[str], value: Column | str, probs: Sequ
     def at(rank: Column) -> Column:
         return F.max(F.when((rank < F.col("__end")) & (rank >= F.col("__end") - F.col("__c")), F.col("__v")))
 
-    places = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
+    places = [position(F.col("__n")) for position in positions]
     found = ranked.groupBy(*by).agg(F.max("__n").alias("__n"),
                                     *[at(F.floor(x)).alias(f"__lo{i}") for i, x in enumerate(places)],
                                     *[at(F.ceil(x)).alias(f"__hi{i}") for i, x in enumerate(places)])

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from sparkmill.operators import quantiles as Q
+from sparkmill.operators.trees import feature_thresholds
 
 
 @pytest.mark.parametrize("ranges", [3, 128])
@@ -25,3 +26,11 @@ def test_five_numbers_of_a_whole_table(spark):
     assert (r.n, r.min, r.q1, r.median, r.mean, r.q3, r.max) == (5, 1.0, 2.0, 3.0, 22.0, 4.0, 100.0)
     empty = Q.five_numbers(df.where("v > 1000"), "v").first()
     assert empty.n == 0 and empty.median is None
+
+
+def test_split_points_follow_one_rule_for_few_and_many_values(spark):
+    rows = [(float(k % 4), float(k * k), None) for k in range(200)] * 2
+    few, many, none = feature_thresholds(spark.createDataFrame(rows, "few double, many double, none double"),
+                                         ["few", "many", "none"], max_bins=8)
+    assert few == [0.5, 1.5, 2.5] and none == []
+    assert many == [((k - 1) ** 2 + k ** 2) / 2 for k in range(25, 200, 25)]
