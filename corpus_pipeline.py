@@ -15,6 +15,7 @@ from sparkmill.llm import language_id, minhash_dedup, piece_tokenizer, private_d
 from sparkmill.sources.tables import materialize, read_table
 
 LEAST_CONFIDENCE = 0.3
+NEAR_DUPLICATE = 80
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,8 +26,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents, keep the one with the smallest id."""
-    dropped = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    """Of each group of documents at least ``NEAR_DUPLICATE`` percent alike, keep the one with the smallest id."""
+    dropped = minhash_dedup.near_duplicates(docs, threshold=NEAR_DUPLICATE).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
