@@ -1,15 +1,19 @@
 """Finding personal data with plain patterns and with contexts learned from what those find.
 
 E-mail addresses, IP addresses, payment cards and phone numbers come from fixed
-patterns.  They seed a bootstrap: every token with a digit is an instance, and
-the word before it with the token's shape is a pattern.  Over a few rounds a
-pattern is trusted as far as its instances are, and an instance as far as its
-best pattern.  Tokens under patterns that stay trusted are identifiers too, even
-where no fixed pattern fits them.
+patterns.  They seed a bootstrap: every token with a digit or an at sign is an
+instance, and the words around it are its patterns, whatever the token looks
+like.  Over a few rounds a pattern is trusted as far as its instances are, and an
+instance as far as its best pattern.  Tokens under patterns that stay trusted are
+identifiers too, even where no fixed pattern fits them.
+
+Short numbers and plain words are often something else ("phone 2 times", "phone
+call").  They pass no belief on, and are identifiers only under patterns that
+stay trusted with them counted in.
 
 Everything is built from DataFrame functions.  Spans are code points, end
-exclusive.  A null text has none.  Ids that are null or repeated get the spans of
-the fixed patterns only for their own text, and learned ones by id.
+exclusive.  A null text has none.  Rows are told apart by a stored key, so ids may
+be null or repeated.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ KINDS = ("email", "ip", "card", "phone", "id")
 ROUNDS = 3
 TRUST = 0.8
 SUPPORT = 5
-CONTEXT = 64
+LONG, SHORT, PLAIN = 0, 1, 2
+LONG_DIGITS = 5
 
 # Possessive repeats and a look at the character before keep each scan linear on long runs; \G lets a match
 # begin where the last one ended.
@@ -33,7 +38,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+NUMBERED = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 IP_PART = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 
 
@@ -86,59 +91,130 @@ def base_spans(text: Column) -> Column:
     return F.concat(*(of_kind(*rule) for rule in rules))
 
 
-def instances(text: Column, base: Column) -> Column:
-    """Tokens with a digit that have a word before them: span, token, pattern, and whether a fixed pattern hits them."""
-    def describe(m: Column) -> Column:
-        word = F.lower(F.regexp_extract(F.right(m["before"], F.lit(CONTEXT)), r"(?<!\S)(\S++)\s++$", 1))
-        shape = F.regexp_replace(F.regexp_replace(m["found"], "[0-9]", "9"), r"\p{L}+", "a")
-        hit = F.exists(base, lambda b: (b["start"] < m["stop"]) & (b["stop"] > m["start"]))
+def contexts(second: Column, first: Column, after: Column) -> Column:
+    """The patterns of a token between ``second first`` and ``after``: one or two words before it, and one on each side."""
+    return F.array_compact(F.array(
+        F.when(first != "", F.concat(first, F.lit(" _"))),
+        F.when(second != "", F.concat(second, F.lit(" "), first, F.lit(" _"))),
+        F.when(after != "", F.concat(first, F.lit(" _ "), after))))
+
+
+def instances(text: Column, numbered: Column, base: Column) -> Column:
+    """Describe ``numbered``, the occurrences of tokens with a digit or an at sign.
+
+    Each has its span, token, class, patterns, whether a fixed pattern hits it (``seed``), and whether it has more than
+    the fixed patterns take (``open``).
+    """
+    def part(k: Column, name: str) -> Column:
+        return F.when(k >= 0, F.coalesce(F.get(numbered, k)[name], F.lit(""))).otherwise("")
+
+    def describe(m: Column, k: Column) -> Column:
+        before = F.lower(F.concat(part(k - 2, "found"), part(k - 1, "before"), part(k - 1, "found"), m["before"]))
+        words = F.split(F.regexp_extract(before, r"(?<!\S)(?:\S++\s++){1,2}$", 0), r"\s+")
+        rest = F.when(k + 1 < F.size(numbered), F.concat(part(k + 1, "before"), part(k + 1, "found"))).otherwise(
+            F.substring(text, m["stop"] + 1, F.length(text)))
+        after = F.lower(F.regexp_extract(rest, r"^\S*+\s++(\S++)", 1))
+        hits = F.filter(base, lambda b: (b["start"] < m["stop"]) & (b["stop"] > m["start"]))
+        long = m["found"].contains("@") | (F.length(digits(m["found"])) >= LONG_DIGITS)
         return F.struct(m["start"].alias("start"), m["stop"].alias("stop"), m["found"].alias("token"),
-                        F.when(word != "", F.concat_ws(" ", word, shape)).alias("pattern"), hit.alias("seed"))
+                        F.when(long, LONG).otherwise(SHORT).alias("class"),
+                        contexts(F.coalesce(F.get(words, F.size(words) - 3), F.lit("")),
+                                 F.coalesce(F.get(words, F.size(words) - 2), F.lit("")), after).alias("patterns"),
+                        (F.size(hits) > 0).alias("seed"), (F.size(hits) == 0).alias("open"))
 
-    numbered = F.transform(occurrences(text, NUMBERED), describe)
-    return F.when(text.rlike("[0-9]"), F.filter(numbered, lambda x: x["pattern"].isNotNull()))
+    return F.transform(numbered, describe)
 
 
 def trusted_patterns(tokens: DataFrame, rounds: int, trust: float, support: int) -> DataFrame:
-    """Patterns whose distinct instances are believed to be personal data, from a table of ``pattern``, ``token``, ``seed``."""
-    links = materialize(tokens.groupBy("pattern", "token").agg(F.max(F.col("seed").cast("double")).alias("seed")), "contexts")
-    scored = links.withColumn("score", F.col("seed"))
+    """Patterns whose distinct long instances are believed to be personal data.
+
+    Takes ``pattern``, ``token``, ``class`` and ``seed``.  Returns ``pattern``, ``weight`` (how many instances are
+    believed), and ``short`` (how many distinct ones have a digit or an at sign).
+    """
+    links = tokens.groupBy("pattern", "token").agg(F.min("class").alias("class"), F.max(F.col("seed").cast("double")).alias("seed"))
+    links = materialize(links, "contexts")
+    long = links.where(F.col("class") == LONG).drop("class")
+    scored = long.withColumn("score", F.col("seed"))
     for _ in range(rounds):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("belief"), F.sum("score").alias("weight"))
         patterns = patterns.where(F.col("weight") >= support)
-        found = links.join(patterns, "pattern").groupBy("token").agg(F.max("belief").alias("belief"))
-        scored = links.join(found, "token", "left").withColumn(
+        found = long.join(patterns, "pattern").groupBy("token").agg(F.max("belief").alias("belief"))
+        scored = long.join(found, "token", "left").withColumn(
             "score", F.greatest("seed", F.when(F.col("belief") >= trust, F.col("belief")).otherwise(0.0)))
         scored = scored.select("pattern", "token", "seed", "score")
-    return patterns.where(F.col("belief") >= trust).select("pattern")
+    trusted = materialize(patterns.where(F.col("belief") >= trust).select("pattern", "weight"), "trusted")
+    return materialize(links.join(trusted, "pattern").groupBy("pattern", "weight").agg(F.count("*").alias("short")), "trusted")
+
+
+def plain_words(rows: DataFrame) -> DataFrame:
+    """Every word without digit or at sign, once per pattern: ``key``, ``at`` (its place in the text), ``word``, ``pattern``."""
+    padded = F.concat(F.array(F.lit(""), F.lit("")), F.split(F.lower("text"), r"\s+"), F.array(F.lit("")))
+    rows = rows.select("key", padded.alias("words"))
+    n = F.size("words") - 3
+    around = [F.slice("words", k + 1, n).alias(name) for k, name in enumerate(("second", "first", "word", "after"))]
+    words = rows.select("key", F.posexplode(F.arrays_zip(*around)).alias("at", "w")).select("key", "at", "w.*")
+    words = words.where((F.col("word") != "") & ~F.col("word").rlike("[0-9@]"))
+    return words.select("key", "at", "word", F.explode(contexts(F.col("second"), F.col("first"), F.col("after"))).alias("pattern"))
+
 
+def places(text: Column, at: Column) -> Column:
+    """Spans of the words with the numbers ``at``, in ascending order."""
+    none = F.expr("struct(0 AS start, 0 AS k, 0 AS next, CAST(array() AS array<struct<kind: string, start: int, stop: int>>) AS all)")
 
-def learned_spans(described: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
-    """Spans that only learned patterns find, per ``id``, from rows with an ``instances`` array."""
-    tokens = described.select("id", F.explode("instances").alias("i")).select("id", "i.*")
+    def add(acc: Column, piece: Column) -> Column:
+        hit = F.coalesce(F.get(at, acc["next"]) == acc["k"], F.lit(False))
+        stop = acc["start"] + F.length(F.regexp_replace(piece, r"\s++$", ""))
+        one = F.array(F.struct(F.lit("id").alias("kind"), acc["start"].alias("start"), stop.alias("stop")))
+        return F.struct((acc["start"] + F.length(piece)).alias("start"), (acc["k"] + 1).alias("k"),
+                        (acc["next"] + hit.cast("int")).alias("next"),
+                        F.when(hit, F.concat(acc["all"], one)).otherwise(acc["all"]).alias("all"))
+
+    return F.aggregate(F.split(text, r"(?<=\s)(?=\S)"), none, add, lambda acc: acc["all"])
+
+
+def learned_spans(rows: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
+    """Spans that only learned patterns find, per ``key``, from rows with ``text`` and an ``instances`` array."""
+    tokens = rows.select("key", F.explode("instances").alias("i")).select("key", "i.*")
+    tokens = tokens.withColumn("pattern", F.explode("patterns")).drop("patterns")
     patterns = trusted_patterns(tokens, rounds, trust, support)
     span = F.struct(F.lit("id").alias("kind"), "start", "stop")
-    return (tokens.where("not seed").join(patterns, "pattern", "left_semi").groupBy("id")
-            .agg(F.sort_array(F.collect_set(span)).alias("learned")))
+    with_short = F.col("weight") >= trust * F.col("short")
+    numbered = tokens.where("open").join(patterns, "pattern").where((F.col("class") == LONG) | with_short)
+    numbered = numbered.groupBy("key").agg(F.collect_set(span).alias("spans"))
+
+    possible = patterns.where(with_short)
+    plain = plain_words(rows).join(possible.select("pattern"), "pattern").groupBy("pattern", "word").count()
+    plain = plain.groupBy("pattern").agg(F.count("*").alias("plain"))
+    whole = possible.join(plain, "pattern").where(F.col("weight") >= trust * (F.col("short") + F.col("plain")))
+    whole = materialize(whole.select("pattern"), "trusted")
+    hits = plain_words(rows).join(whole, "pattern").groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    words = rows.select("key", "text").join(hits, "key").select("key", places(F.col("text"), F.col("at")).alias("spans"))
+    return numbered.union(words).groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("learned"))
+
+
+def with_private(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with all personal data of their text: ``base`` and ``learned`` (arrays of ``kind``, ``start``, ``stop``)."""
+    content = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), content.alias("text"), F.monotonically_increasing_id().alias("key"))
+    rows = rows.withColumn("base", base_spans(F.col("text")))
+    rows = rows.withColumn("numbered", F.when(F.col("text").rlike("[0-9@]"), occurrences(F.col("text"), NUMBERED)))
+    rows = rows.withColumn("instances", instances(F.col("text"), F.col("numbered"), F.col("base")))
+    rows = materialize(rows.select("key", "row", "base", "instances"), "private")
+    rows = rows.withColumn("text", F.coalesce(F.col("row")[text], F.lit("")))
+    none = F.expr("CAST(array() AS array<struct<kind: string, start: int, stop: int>>)")
+    return (rows.select("key", "row", "base").join(learned_spans(rows), "key", "left")
+            .select("row.*", "base", F.coalesce("learned", none).alias("learned")))
 
 
 def find_private(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """All personal data per document: its id, ``base`` and ``learned`` (arrays of ``kind``, ``start`` and ``stop``)."""
-    content = F.coalesce(F.col(text), F.lit(""))
-    described = docs.select(F.col(id_column).alias("id"), content.alias("text")).withColumn("base", base_spans(F.col("text")))
-    described = described.select("id", "base", instances(F.col("text"), F.col("base")).alias("instances"))
-    described = materialize(described, "private")
-    none = F.expr("CAST(array() AS array<struct<kind: string, start: int, stop: int>>)")
-    return (described.drop("instances").join(learned_spans(described), "id", "left")
-            .select(F.col("id").alias(id_column), "base", F.coalesce("learned", none).alias("learned")))
+    return with_private(docs.select(id_column, text), text).select(id_column, "base", "learned")
 
 
-def redact(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every piece of personal data in the text column by its kind in angle brackets."""
-    found = find_private(docs, id_column, text).where("size(base) + size(learned) > 0")
-    found = found.select(F.col(id_column).alias("__id"), F.array_sort(F.transform(
-        F.concat("base", "learned"), lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-        .alias("__spans")).groupBy("__id").agg(F.first("__spans").alias("__spans"))
+    spans = F.array_sort(F.transform(F.concat("base", "learned"), lambda s: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def cut(acc: Column, s: Column) -> Column:
@@ -147,10 +223,10 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Da
         return F.when(s["start"] >= acc["at"], F.struct(s["stop"].alias("at"), new.alias("done"))).otherwise(
             F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), acc["done"].alias("done")))
 
-    clean = F.aggregate("__spans", start, cut, lambda acc: F.concat(acc["done"], F.substring(
+    clean = F.aggregate(spans, start, cut, lambda acc: F.concat(acc["done"], F.substring(
         F.col(text), acc["at"] + 1, F.length(text))))
-    joined = docs.join(found, F.col(id_column) == F.col("__id"), "left")
-    return joined.withColumn(text, F.when(F.col("__spans").isNotNull(), clean).otherwise(F.col(text))).select(*docs.columns)
+    found = with_private(docs, text)
+    return found.withColumn(text, F.when(F.size("base") + F.size("learned") > 0, clean).otherwise(F.col(text))).select(*docs.columns)
 
 
 def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

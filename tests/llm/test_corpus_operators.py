@@ -178,6 +178,16 @@ def test_private_data_and_a_learned_context(spark):
     assert clean[7] == "client account <id> was opened" and clean[9] is None and clean[12] == "one two"
 
 
+def test_contexts_lead_to_identifiers_of_other_forms(spark):
+    # Phone numbers, addresses and names made up for the test.
+    texts = [f"my phone +1-555-{100 + k}-4567 rings" for k in range(12)] + [f"login: user{k}@mail.example now" for k in range(12)]
+    texts += ["call phone 555-123-4567 today", "a phone call", "phone 2 or phone 3 or phone 4 or phone 5 times", "phone books", "  then login: jdoe\nand so on"]
+    texts += [f"phone {w}" for w in ("line", "bill", "case", "shop", "box")]
+    clean = [r.text for r in private_data.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[24:29] == ["call phone <id> today", *texts[25:28], "  then login: <id>\nand so on"]
+    assert clean[29:] == texts[29:]
+
+
 def test_mixture_has_the_target_shares(spark):
     sources = ["big"] * 6000 + ["small"] * 300 + [None] * 300
     docs = table(spark, ["t"] * len(sources), source=sources)
