@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers come from fixed
 patterns.  They seed a bootstrap: every token with a digit or an at sign is an
 instance, and the words around it are its patterns, whatever the token looks
-like.  Over a few rounds a pattern is trusted as far as its instances are, and an
+like.  Digit groups in a row are one instance.  Over a few rounds a pattern is trusted as far as its instances are, and an
 instance as far as its best pattern.  Tokens under patterns that stay trusted are
 identifiers too, even where no fixed pattern fits them.
 
@@ -38,7 +38,10 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-NUMBERED = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Digit groups joined by single blanks or dashes are one token; so is an account number that starts with a country code.
+GROUP = r"[+(]*+[0-9]++(?:[)./-]++[0-9]++)*+\)?+(?![^\s\p{P}]|\p{P}++[^\s\p{P}])"
+ACCOUNT = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3})?+(?![^\s\p{P}])"
+NUMBERED = rf"(?<!\S)(?:{ACCOUNT}|{GROUP}(?:(?: | ?- ?){GROUP})*+|[^\s0-9@]*+[0-9@]\S*+)"
 IP_PART = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 
 
@@ -92,37 +95,45 @@ def base_spans(text: Column) -> Column:
 
 
 def contexts(second: Column, first: Column, after: Column) -> Column:
-    """The patterns of a token between ``second first`` and ``after``: one or two words before it, and one on each side."""
-    return F.array_compact(F.array(
-        F.when(first != "", F.concat(first, F.lit(" _"))),
-        F.when(second != "", F.concat(second, F.lit(" "), first, F.lit(" _"))),
-        F.when(after != "", F.concat(first, F.lit(" _ "), after))))
+    """The patterns of a token between ``second first`` and ``after``: one or two words before it, and one on each side.
+
+    All begin with ``first`` and a tab, which no word holds.  Those that lack a word are null.
+    """
+    return F.array(F.when(first != "", F.concat(first, F.lit("\t"))),
+                   F.when(second != "", F.concat(first, F.lit("\t"), second)),
+                   F.when(after != "", F.concat(first, F.lit("\t\t"), after)))
 
 
 def instances(text: Column, numbered: Column, base: Column) -> Column:
     """Describe ``numbered``, the occurrences of tokens with a digit or an at sign.
 
-    Each has its span, token, class, patterns, whether a fixed pattern hits it (``seed``), and whether it has more than
-    the fixed patterns take (``open``).
+    Each has its span, token, class, patterns, whether a fixed pattern hits it (``seed``), and whether it has digits that
+    the fixed patterns leave, or is not hit at all (``open``).
     """
     def part(k: Column, name: str) -> Column:
         return F.when(k >= 0, F.coalesce(F.get(numbered, k)[name], F.lit(""))).otherwise("")
 
-    def describe(m: Column, k: Column) -> Column:
-        before = F.lower(F.concat(part(k - 2, "found"), part(k - 1, "before"), part(k - 1, "found"), m["before"]))
-        words = F.split(F.regexp_extract(before, r"(?<!\S)(?:\S++\s++){1,2}$", 0), r"\s+")
+    def surround(m: Column, k: Column) -> Column:
+        before = F.reverse(F.concat(part(k - 2, "found"), part(k - 1, "before"), part(k - 1, "found"), m["before"]))
         rest = F.when(k + 1 < F.size(numbered), F.concat(part(k + 1, "before"), part(k + 1, "found"))).otherwise(
             F.substring(text, m["stop"] + 1, F.length(text)))
-        after = F.lower(F.regexp_extract(rest, r"^\S*+\s++(\S++)", 1))
+        return F.struct(m["start"].alias("start"), m["stop"].alias("stop"), m["found"].alias("found"),
+                        F.split(F.lower(F.reverse(F.regexp_extract(before, r"^\s++\S++(?:\s++\S++)?+", 0))), r"\s+").alias("words"),
+                        F.lower(F.regexp_extract(rest, r"^\S*+\s++(\S++)", 1)).alias("after"))
+
+    def describe(m: Column) -> Column:
         hits = F.filter(base, lambda b: (b["start"] < m["stop"]) & (b["stop"] > m["start"]))
+        taken = F.aggregate(hits, F.lit(0), lambda n, b: n + F.length(digits(F.substring(
+            text, F.greatest(b["start"], m["start"]) + 1, F.least(b["stop"], m["stop"]) - F.greatest(b["start"], m["start"])))))
+        left = F.length(digits(m["found"])) > taken
         long = m["found"].contains("@") | (F.length(digits(m["found"])) >= LONG_DIGITS)
         return F.struct(m["start"].alias("start"), m["stop"].alias("stop"), m["found"].alias("token"),
                         F.when(long, LONG).otherwise(SHORT).alias("class"),
-                        contexts(F.coalesce(F.get(words, F.size(words) - 3), F.lit("")),
-                                 F.coalesce(F.get(words, F.size(words) - 2), F.lit("")), after).alias("patterns"),
-                        (F.size(hits) > 0).alias("seed"), (F.size(hits) == 0).alias("open"))
+                        contexts(F.coalesce(F.get(m["words"], F.size(m["words"]) - 3), F.lit("")),
+                                 F.coalesce(F.get(m["words"], F.size(m["words"]) - 2), F.lit("")), m["after"]).alias("patterns"),
+                        (F.size(hits) > 0).alias("seed"), ((F.size(hits) == 0) | left).alias("open"))
 
-    return F.transform(numbered, describe)
+    return F.transform(F.transform(numbered, surround), describe)
 
 
 def trusted_patterns(tokens: DataFrame, rounds: int, trust: float, support: int) -> DataFrame:
@@ -146,15 +157,17 @@ def trusted_patterns(tokens: DataFrame, rounds: int, trust: float, support: int)
     return materialize(links.join(trusted, "pattern").groupBy("pattern", "weight").agg(F.count("*").alias("short")), "trusted")
 
 
-def plain_words(rows: DataFrame) -> DataFrame:
-    """Every word without digit or at sign, once per pattern: ``key``, ``at`` (its place in the text), ``word``, ``pattern``."""
+def plain_words(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Words without digit or at sign under ``patterns``: ``key``, ``at`` (the word's place in the text), ``word``, ``pattern``."""
     padded = F.concat(F.array(F.lit(""), F.lit("")), F.split(F.lower("text"), r"\s+"), F.array(F.lit("")))
     rows = rows.select("key", padded.alias("words"))
     n = F.size("words") - 3
     around = [F.slice("words", k + 1, n).alias(name) for k, name in enumerate(("second", "first", "word", "after"))]
     words = rows.select("key", F.posexplode(F.arrays_zip(*around)).alias("at", "w")).select("key", "at", "w.*")
-    words = words.where((F.col("word") != "") & ~F.col("word").rlike("[0-9@]"))
-    return words.select("key", "at", "word", F.explode(contexts(F.col("second"), F.col("first"), F.col("after"))).alias("pattern"))
+    firsts = patterns.select(F.substring_index("pattern", "\t", 1).alias("first")).distinct()
+    words = words.join(firsts, "first", "left_semi").where((F.col("word") != "") & ~F.col("word").rlike("[0-9@]"))
+    words = words.select("key", "at", "word", F.explode(contexts(F.col("second"), F.col("first"), F.col("after"))).alias("pattern"))
+    return words.join(patterns.select("pattern"), "pattern", "left_semi")
 
 
 def places(text: Column, at: Column) -> Column:
@@ -175,7 +188,7 @@ def places(text: Column, at: Column) -> Column:
 def learned_spans(rows: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
     """Spans that only learned patterns find, per ``key``, from rows with ``text`` and an ``instances`` array."""
     tokens = rows.select("key", F.explode("instances").alias("i")).select("key", "i.*")
-    tokens = tokens.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    tokens = tokens.withColumn("pattern", F.explode("patterns")).drop("patterns").where("pattern IS NOT NULL")
     patterns = trusted_patterns(tokens, rounds, trust, support)
     span = F.struct(F.lit("id").alias("kind"), "start", "stop")
     with_short = F.col("weight") >= trust * F.col("short")
@@ -183,11 +196,11 @@ def learned_spans(rows: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, s
     numbered = numbered.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
     possible = patterns.where(with_short)
-    plain = plain_words(rows).join(possible.select("pattern"), "pattern").groupBy("pattern", "word").count()
+    plain = plain_words(rows, possible).groupBy("pattern", "word").count()
     plain = plain.groupBy("pattern").agg(F.count("*").alias("plain"))
     whole = possible.join(plain, "pattern").where(F.col("weight") >= trust * (F.col("short") + F.col("plain")))
     whole = materialize(whole.select("pattern"), "trusted")
-    hits = plain_words(rows).join(whole, "pattern").groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    hits = plain_words(rows, whole).groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("at"))
     words = rows.select("key", "text").join(hits, "key").select("key", places(F.col("text"), F.col("at")).alias("spans"))
     return numbered.union(words).groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("learned"))
 

@@ -188,6 +188,15 @@ def test_contexts_lead_to_identifiers_of_other_forms(spark):
     assert clean[29:] == texts[29:]
 
 
+def test_identifiers_in_groups_are_found_whole(spark):
+    # Phone, card and account numbers made up for the test.
+    texts = [f"{word} +1-555-{100 + k}-4567 rings" for k in range(30) for word in ("card", "id2:")]
+    texts += ["my card 4111 1111 1111 1112.", "Is it 7 id2: 5551234567?", "card" + " " * 90 + "4111-1111 - 1111-1112 then 5 a",
+              "card 10.1.1.1 99887766 5512", "card GB00 TEST 1234 5678 9012 34, ok"]
+    clean = [r.text for r in private_data.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[60:] == ["my card <id>.", "Is it 7 id2: <id>?", "card" + " " * 90 + "<id> then 5 a", "card <ip>", "card <id>, ok"]
+
+
 def test_mixture_has_the_target_shares(spark):
     sources = ["big"] * 6000 + ["small"] * 300 + [None] * 300
     docs = table(spark, ["t"] * len(sources), source=sources)
