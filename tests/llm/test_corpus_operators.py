@@ -197,6 +197,13 @@ def test_identifiers_in_groups_are_found_whole(spark):
     assert clean[60:] == ["my card <id>.", "Is it 7 id2: <id>?", "card" + " " * 90 + "<id> then 5 a", "card <ip>", "card <id>, ok"]
 
 
+def test_redaction_does_not_need_ids(spark):
+    # Addresses made up for the test.
+    rows = [(None, "write to a1@mail.example"), (7, "from 10.1.1.1"), (7, "nothing here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in private_data.redact(docs).collect()) == ["from <ip>", "nothing here", "write to <email>"]
+
+
 def test_mixture_has_the_target_shares(spark):
     sources = ["big"] * 6000 + ["small"] * 300 + [None] * 300
     docs = table(spark, ["t"] * len(sources), source=sources)
