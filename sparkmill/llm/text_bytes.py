@@ -20,8 +20,9 @@ _BASE = 0x5851F42D4C957F2D
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_VALUES = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_VALUES[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
+EXACT = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LOWER = EXACT.copy()
+LOWER[ord("A"):ord("Z") + 1] = LOWER[ord("a"):ord("z") + 1]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -76,9 +77,9 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, last, np.searchsorted(first, at)
 
 
-def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's lower-cased bytes."""
+def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray = LOWER) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, lower-cased unless ``values`` is ``EXACT``."""
     power, inverse = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * power[:len(data)], out=total[1:])
+    np.cumsum(values[data] * power[:len(data)], out=total[1:])
     return mix((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64) * GOLDEN)
