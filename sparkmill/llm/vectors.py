@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def finite(vector: str) -> Column:
+    """Whether a vector is not null and every component is a finite number."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def usable(vector: str) -> Column:
     """Whether a vector has a direction: not null, not all zero, and every component a finite number."""
-    v = F.col(vector)
-    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(v.isNotNull() & finite & F.exists(v, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def width(vectors: DataFrame, vector: str) -> int:
