@@ -67,22 +67,20 @@ def null_token(c: Column, token: str = "NULL") -> Column:
     return F.when(c != F.lit(token), c)
 
 
-def repair_claim_feed(raw: DataFrame, source_col: str = "source_file", n_fields: int = 43,
-                      token: str = "NULL") -> DataFrame:
-    """Repair raw headerless claim rows (``x1``..``x43`` text) into typed, named claim rows.
+def repair_claim_text(raw: DataFrame, source_col: str = "source_file", n_fields: int = 43, token: str = "NULL"
+                      ) -> DataFrame:
+    """Repair raw headerless claim rows (``x1``..``x43`` text) into the named claim fields, still as text.
 
     Two layouts occur: when field 11 (the member's physician) is present, the
     practice name is split over fields 12 and 13, so they are joined with '_'
     and later fields shift down by one; otherwise the discharge description is
     split over fields 42 and 43, which are joined instead.  Missing parts are
-    written 'NA' in a join.  The service year comes from the extract's file
-    name (``fyNN`` -> 20NN).  Decimal text in a whole-number field loses its
-    fraction; text that is no number gives null.  Each input row gives one output row.
+    written 'NA' in a join.  Each input row gives one output row, with its source.
     """
     x = {i: null_token(F.col(f"x{i}"), token) for i in range(1, n_fields + 1)}
     physician = x[11].isNotNull()
     fields = []
-    for pos in range(1, 43):
+    for pos, name in enumerate(CLAIM_FIELDS, 1):
         if pos <= 11:
             expr = x[pos]
         elif pos == 12:
@@ -91,13 +89,27 @@ def repair_claim_feed(raw: DataFrame, source_col: str = "source_file", n_fields:
             expr = F.when(physician, x[pos + 1]).otherwise(x[pos])
         else:
             expr = F.when(physician, x[43]).otherwise(unite(x[42], x[43]))
-        name = CLAIM_FIELDS[pos - 1]
-        if name in CLAIM_NUMERIC_TYPES:
-            kind = CLAIM_NUMERIC_TYPES[name]
-            expr = F.coalesce(expr.try_cast(kind), expr.try_cast("decimal(38,6)").try_cast(kind))
         fields.append(expr.alias(name))
+    return raw.select(*fields, source_col)
+
+
+def repair_claim_feed(raw: DataFrame, source_col: str = "source_file", n_fields: int = 43,
+                      token: str = "NULL") -> DataFrame:
+    """Repair raw claim rows and give the fields their types.
+
+    The service year comes from the extract's file name (``fyNN`` -> 20NN).
+    Decimal text in a whole-number field loses its fraction; text that is no
+    number gives null.
+    """
+    def typed(name: str) -> Column:
+        kind = CLAIM_NUMERIC_TYPES.get(name)
+        if kind is None:
+            return F.col(name)
+        value = F.col(name) if kind == "double" else F.col(name).try_cast("decimal(38,6)")
+        return value.try_cast(kind).alias(name)
+
     year = (F.lit(2000) + F.regexp_extract(F.col(source_col), r"fy(\d{2})", 1).try_cast("int")).alias("year")
-    return raw.select(*fields, year)
+    return repair_claim_text(raw, source_col, n_fields, token).select(*map(typed, CLAIM_FIELDS), year)
 
 
 # ---------------------------------------------------------------- cleaning

@@ -37,12 +37,6 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, tie: str
     return rows.groupBy(*keys).agg(best.alias("__row")).select(*keys, "__row.*")
 
 
-def merge_restatements(current: DataFrame, batch: DataFrame, keys: Sequence[str], version: str, tie: str
-                       ) -> DataFrame:
-    """Upsert a batch of new and restated rows into the current table."""
-    return latest_versions(current.unionByName(batch), keys, version, tie)
-
-
 def lay_on_calendar(values: DataFrame, series: DataFrame, calendar: DataFrame, key: str, week: str = "week"
                     ) -> DataFrame:
     """Every series on every calendar week; weeks without a value keep NULL measures.

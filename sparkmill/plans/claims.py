@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmill.functions.codes import condition_sql
 from sparkmill.functions.hashing import hash_uniform
 from sparkmill.operators import claims as C
 from sparkmill.operators.metrics import roc_auc
 from sparkmill.session import new_table_path
-from sparkmill.sources.csv_files import read_csv, same_rows, with_token_as_null, write_csv
+from sparkmill.sources.csv_files import (KINDS, column_types, read_csv, read_csv_columns, same_rows, with_token_as_null,
+                                         write_csv)
+from sparkmill.sources.stored import StoredTable
 from sparkmill.sources.tables import materialize, read_table
 
 
@@ -33,6 +36,28 @@ def ingest_claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(repaired, "claim_table", partition_by=["year"])
 
 
+def claim_extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every field of each yearly extract, beside the type that fits all extracts.
+
+    An extract whose type is wider or narrower than before has changed its format.
+    """
+    text = C.repair_claim_text(read_table(spark, data_dir, "claim_feed"))
+    types = column_types(text, ["source_file"])
+    kinds = F.array(*map(F.lit, KINDS))
+    widest = F.max(F.array_position(kinds, F.col("data_type"))).over(Window.partitionBy("field"))
+    return types.withColumn("feed_type", F.get(kinds, (widest - 1).cast("int")))
+
+
+# The columns of the stored claim table and their types.
+STORED_CLAIMS = ", ".join(f"{c} {C.CLAIM_NUMERIC_TYPES.get(c, 'int' if c == 'year' else 'string')}"
+                          for c in C.CLEAN_CLAIM_COLUMNS)
+
+
+def append_claim_file(table: StoredTable, name: str, path: str) -> bool:
+    """Append a claim file with a header line to the stored claim table, unless the file of that name is in it already."""
+    return table.append(name, read_csv_columns(table.spark, path, T.StructType.fromDDL(STORED_CLAIMS)))
+
+
 def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean claim table: unambiguous claims outside the ER place of service."""
     return materialize(clean_claim_rows(spark, data_dir), "clean_claims")

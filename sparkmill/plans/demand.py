@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import forecast as FC
 from sparkmill.operators import regression as REG
+from sparkmill.session import new_table_path
+from sparkmill.sources.stored import StoredTable
 from sparkmill.sources.tables import materialize, read_table
 
 # The weekly calendar of the sales series: Sundays from its first week, 176 weeks.
@@ -27,18 +29,35 @@ def _calendar(spark: SparkSession) -> DataFrame:
 
 def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid weekly series (latest recording per series and week), on the full calendar; not written."""
-    raw = read_table(spark, data_dir, "weekly_demand")
+    return _full_series(read_table(spark, data_dir, "weekly_demand"))
+
+
+def _full_series(raw: DataFrame) -> DataFrame:
     latest = FC.latest_versions(raw, ["series_id", "week"], "recorded_at", "units")
     attrs = FC.latest_versions(raw.select("series_id", "region", "product", "recorded_at", "week"),
                                ["series_id"], "recorded_at", "week").select("series_id", "region", "product")
     laid = FC.lay_on_calendar(latest.select("series_id", "week", "units", "price", "recorded_at"), attrs,
-                              _calendar(spark), "series_id")
+                              _calendar(raw.sparkSession), "series_id")
     return laid.select("series_id", "region", "product", "week", "units", "price", "recorded_at")
 
 
+def update_demand(table: StoredTable, batch: str, rows: DataFrame) -> bool:
+    """Merge newly recorded and restated weeks into the stored sales table; only the months they belong to are rewritten."""
+    return table.upsert(batch, rows, F.date_format("week", "yyyy-MM"),
+                        lambda both: FC.latest_versions(both, ["series_id", "week"], "recorded_at", "units"))
+
+
 def weekly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the valid weekly series table."""
-    return materialize(series_rows(spark, data_dir), "weekly_demand_series")
+    """Keep the sales table up to date and lay its series on the full calendar.
+
+    What was recorded in the latest month arrives as a batch of its own, after everything before it.
+    """
+    raw = read_table(spark, data_dir, "weekly_demand")
+    table = StoredTable.create(spark, new_table_path(spark, "weekly_demand"), raw.schema)
+    latest = raw.agg(F.date_trunc("month", F.max("recorded_at"))).first()[0]
+    update_demand(table, "history", raw.where(F.col("recorded_at") < F.lit(latest)))
+    update_demand(table, "latest month", raw.where(F.col("recorded_at") >= F.lit(latest)))
+    return materialize(_full_series(table.read()), "weekly_demand_series")
 
 
 def _totals(series: DataFrame) -> DataFrame:

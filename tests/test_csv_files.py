@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmill.plans import claims as P
@@ -35,3 +36,34 @@ def test_claim_tables_survive(spark, odd_dir):
     assert back.schema.simpleString() == source.schema.simpleString()
     assert C.with_token_as_null(source, "NULL").exceptAll(back).count() == 0
     assert back.count() == source.count()
+
+
+def test_columns_are_found_by_name_and_short_rows_filled(spark, tmp_path):
+    schema = T.StructType.fromDDL("t string, n int, x double")
+    rows = [("a,\"b\"\n", "1", "0.1", "skipped"), ("", None, None, None), (" 7 ", "-3", "1e300", None), ("NULL", "5", None, None)]
+    for k, order in enumerate((["t", "n", "x", "more"], ["more", "x", "n", "t"], ["n", "t", "more", "x"])):
+        df = spark.createDataFrame(rows, "t string, n string, x string, more string").select(*order)
+        path = C.write_csv(df, str(tmp_path / str(k)))
+        back = C.read_csv_columns(spark, path, schema)
+        want = [(None if t == "NULL" else t, n and int(n), x and float(x)) for t, n, x, _ in rows]
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr) and back.schema == schema
+        assert C.read_csv_columns(spark, path, ["x", "t", "n"]).dtypes == [("x", "double"), ("t", "string"), ("n", "bigint")]
+    (tmp_path / "short").mkdir()
+    (tmp_path / "short" / "a.csv").write_text('n,t,x\n1,"two",3.5\n4\n5,\"\"\nNULL,"six"\n')
+    got = C.read_csv_columns(spark, str(tmp_path / "short"), schema).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([("two", 1, 3.5), (None, 4, None), ("", 5, None), ("six", None, None)], key=repr)
+    with pytest.raises(Exception, match="t is no int"):
+        C.read_csv_columns(spark, str(tmp_path / "short"), T.StructType.fromDDL("t int")).collect()
+
+
+def test_the_narrowest_type_is_found(spark):
+    columns = {
+        "whole": (["1", " -20 ", None, str(2 ** 63 - 1)], (1, 0, "bigint")), "big": ([str(2 ** 63), "1", "2", "3"], (0, 0, "double")),
+        "real": (["1.5", "2e3", "-0.1E-4", "7"], (0, 0, "double")), "none": ([None] * 4, (4, 0, None)),
+        "text": (["0131", "+5", ".5", "1."], (0, 4, "string")), "mixed": (["1", "", None, "N/A"], (1, 2, "string")),
+        "nan": (["NaN", "1", "Infinity", "1 2"], (0, 3, "string"))}
+    df = spark.createDataFrame([*zip(*(v for v, _ in columns.values()))], ", ".join(f"{c} string" for c in columns))
+    got = {r.field: tuple(r)[1:] for r in C.column_types(df).collect()}
+    assert got == {c: want for c, (_, want) in columns.items()}
+    halves = C.column_types(df.unionByName(df).withColumn("half", F.col("whole").isNull()), ["half"])
+    assert {(r.half, r.data_type) for r in halves.where("field = 'mixed'").collect()} == {(False, "string"), (True, None)}

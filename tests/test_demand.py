@@ -28,13 +28,15 @@ def test_restatements_merge_in_any_order(spark):
     rows = [(1, dt.date(2014, 1, 19), 10, dt.datetime(2014, 2, 1)), (1, dt.date(2014, 1, 19), 12, dt.datetime(2014, 3, 1)),
             (1, dt.date(2014, 1, 26), 5, dt.datetime(2014, 2, 1)), (1, dt.date(2014, 1, 26), 7, dt.datetime(2014, 2, 1))]
     df = spark.createDataFrame(rows, "series_id long, week date, units long, recorded_at timestamp")
-    a, b = df.limit(0), df
-    first = FC.merge_restatements(FC.merge_restatements(a, df.filter("units < 11"), ["series_id", "week"],
-                                                        "recorded_at", "units"),
-                                  df.filter("units >= 11"), ["series_id", "week"], "recorded_at", "units")
-    second = FC.merge_restatements(FC.merge_restatements(a, df.filter("units >= 11"), ["series_id", "week"],
-                                                         "recorded_at", "units"),
-                                   df, ["series_id", "week"], "recorded_at", "units")
+
+    def merged(*batches):
+        current = df.limit(0)
+        for batch in batches:
+            current = FC.latest_versions(current.unionByName(batch), ["series_id", "week"], "recorded_at", "units")
+        return current
+
+    first = merged(df.filter("units < 11"), df.filter("units >= 11"))
+    second = merged(df.filter("units >= 11"), df)
     want = {(dt.date(2014, 1, 19), 12), (dt.date(2014, 1, 26), 7)}
     assert {(r.week, r.units) for r in first.collect()} == want
     assert {(r.week, r.units) for r in second.collect()} == want
