@@ -162,25 +162,17 @@ def _default_forest(spark: SparkSession, data_dir: str, trees: int, mtry: int |
     coded = coded.checkpoint()
     train = coded.filter(F.col("split") == "train")
     splits, leaves, bags, thresholds = TR.grow_forest(train, KEY, _label(), features, trees, mtry, seed)
-    depth = splits.agg(F.max("node")).first()[0]
-    rounds = int(math.floor(math.log2(depth))) + 1 if depth else 0
-
-    def binned(df):
-        return df.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
-                         TR.binned(df, features, thresholds).alias("bins"))
-
-    oob = bags.filter(F.col("w") == 0).select("tree", "id").join(binned(train), "id")
-    votes = TR.predict_forest(oob, splits, leaves, rounds)
-    curve = TR.oob_error_curve(votes.select("tree", "id", "y", "vote"), trees).checkpoint()
-    return curve, binned(coded.filter(F.col("split") == "test")), splits, leaves, rounds
+    curve = TR.oob_error_curve(TR.leaf_votes(bags.where("w = 0"), leaves), trees).checkpoint()
+    test = coded.filter(F.col("split") == "test")
+    return curve, test.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
+                              TR.binned(test, features, thresholds).alias("bins")), splits, leaves
 
 
 def default_random_forest(spark: SparkSession, data_dir: str, trees: int = 500, mtry: int | None = None,
                           seed: int = 42) -> DataFrame:
     """Bagged forest with out-of-bag error for every forest size and the test accuracy."""
-    curve, test_rows, splits, leaves, rounds = _default_forest(spark, data_dir, trees, mtry, seed)
-    tree_ids = spark.range(trees).select(F.col("id").cast("int").alias("tree"))
-    test_votes = TR.predict_forest(test_rows.crossJoin(F.broadcast(tree_ids)), splits, leaves, rounds)
+    curve, test_rows, splits, leaves = _default_forest(spark, data_dir, trees, mtry, seed)
+    test_votes = TR.predict_forest(test_rows, splits, leaves, trees)
     per_row = test_votes.groupBy("id", "y").agg(F.sum("vote").alias("yes"), F.count(F.lit(1)).alias("all"))
     acc = per_row.agg(F.avg(((2 * F.col("yes") > F.col("all")).cast("int") == F.col("y")).cast("double"))
                       .alias("test_accuracy"))
@@ -530,15 +522,9 @@ def prune_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, min_split
                                        "test_error double, chosen boolean")
 
 
-def _oob_errors(spark: SparkSession, train: DataFrame, features: list[str], splits: DataFrame, leaves: DataFrame,
-                bags: DataFrame, thresholds, forest_of_tree: Column) -> dict[int, float]:
+def _oob_errors(bags: DataFrame, leaves: DataFrame, forest_of_tree: Column) -> dict[int, float]:
     """Out-of-bag error of each forest (trees grouped by ``forest_of_tree``), from majority votes per row."""
-    depth = splits.agg(F.max("node")).first()[0]
-    rounds = int(math.floor(math.log2(depth))) + 1 if depth else 0
-    rows = train.select(F.col(KEY).alias("id"), _label().cast("int").alias("y"),
-                        TR.binned(train, features, thresholds).alias("bins"))
-    oob = bags.filter(F.col("w") == 0).select("tree", "id").join(rows, "id")
-    votes = TR.predict_forest(oob, splits, leaves, rounds).withColumn("forest", forest_of_tree)
+    votes = TR.leaf_votes(bags.where("w = 0"), leaves).withColumn("forest", forest_of_tree)
     per_row = votes.groupBy("forest", "id", "y").agg(F.sum("vote").alias("yes"), F.count(F.lit(1)).alias("all"))
     wrong = ((2 * F.col("yes") > F.col("all")).cast("int") != F.col("y")).cast("double")
     return {r.forest: r.err for r in per_row.groupBy("forest").agg(F.avg(wrong).alias("err")).collect()}
@@ -574,9 +560,8 @@ def tune_mtry(spark: SparkSession, data_dir: str, ntree_try: int = 50, step_fact
     values = sorted(candidates)
     forest = (F.col("tree") / F.lit(ntree_try)).cast("int")
     mtry = F.element_at(F.array(*[F.lit(v) for v in values]), forest + 1)
-    splits, leaves, bags, thresholds = TR.grow_forest(train, KEY, _label(), features, ntree_try * len(values), mtry,
-                                                      seed)
-    errors = _oob_errors(spark, train, features, splits, leaves, bags, thresholds, forest)
+    _, leaves, bags, _ = TR.grow_forest(train, KEY, _label(), features, ntree_try * len(values), mtry, seed)
+    errors = _oob_errors(bags, leaves, forest)
     err = {values[i]: errors.get(i) for i in range(len(values))}
     tried = [start]
     for direction in (-1, 1):
@@ -617,17 +602,16 @@ def grid_search_oob(spark: SparkSession, data_dir: str, mtry_grid: tuple[int, ..
     def per_forest(values):
         return F.element_at(F.array(*[F.lit(v) for v in values]), forest + 1)
 
-    def bag_weight(u):
-        expr = None
+    def bag_weight(u, tree):
+        expr = F
         for j, (_m, _n, rate) in enumerate(grid):
-            w = TR.poisson_weight(u, rate)
-            expr = F.when(forest == j, w) if expr is None else expr.when(forest == j, w)
+            expr = expr.when((tree / F.lit(ntree)).cast("int") == j, TR.poisson_weight(u, rate))
         return expr
 
-    splits, leaves, bags, thresholds = TR.grow_forest(
+    _, leaves, bags, _ = TR.grow_forest(
         train, KEY, _label(), features, ntree * len(grid), per_forest([g[0] for g in grid]), seed,
         min_node=per_forest([float(g[1]) for g in grid]), bag_weight=bag_weight)
-    errors = _oob_errors(spark, train, features, splits, leaves, bags, thresholds, forest)
+    errors = _oob_errors(bags, leaves, forest)
     best = min(range(len(grid)), key=lambda j: (errors.get(j, 2.0), j))
     rows = [(int(m), int(n), float(r), errors.get(j), j == best) for j, (m, n, r) in enumerate(grid)]
     return spark.createDataFrame(rows, "mtry int, node_size int, sample_rate double, oob_error double, "

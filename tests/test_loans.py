@@ -110,13 +110,12 @@ def test_forest_oob_matches_brute_force(spark):
         have = [i for i in data if votes[i]]
         wrong = sum(int((2 * sum(votes[i]) > len(votes[i])) != (data[i][3] == "yes")) for i in have)
         expected.append(wrong / len(have) if have else None)
-    depth = max(n for (_t, n) in sp) if sp else 1
-    rounds = int(math.floor(math.log2(depth))) + 1
-    pairs = bags.filter("w = 0").select("tree", "id").join(
-        df.select("id", label.cast("int").alias("y"), TR.binned(df, ["a", "b"], th).alias("bins")), "id")
-    curve = TR.oob_error_curve(TR.predict_forest(pairs, splits, leaves, rounds).select("tree", "id", "y", "vote"), 8)
+    curve = TR.oob_error_curve(TR.leaf_votes(bags.filter("w = 0"), leaves), 8)
     got = [r.oob_error for r in curve.orderBy("n_trees").collect()]
     assert got == pytest.approx(expected)
+    binned = df.select("id", label.cast("int").alias("y"), TR.binned(df, ["a", "b"], th).alias("bins"))
+    votes = {(r.tree, r.id): r.vote for r in TR.predict_forest(binned, splits, leaves, 8).collect()}
+    assert votes == {(t, i): walk(t, x) for t in range(8) for i, x in data.items()}
 
 
 def test_weighted_split_shares_and_repeatability(spark, sf_dir):
