@@ -12,12 +12,13 @@ hash evenly no matter how large a group is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.exprs import col
+from sparkmill.sources.tables import materialize
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -128,6 +129,31 @@ def running_sum_by_range(df: DataFrame, value: str, order: str, bucket: Column,
     return out.withColumn(name, F.sum(value).over(within) + F.col("__offset")).drop("__bucket", "__offset")
 
 
+def global_order(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str] | None = None, name: str = "position"
+                 ) -> DataFrame:
+    """Number the rows of a whole table from 1 in ``order``, with running totals: ``sums`` maps new names to columns.
+
+    The table is stored in order, in ranges that each fit a task.  Only the number of rows and the totals of every range
+    go through the driver, one row per range.  ``order`` must be a total order for the numbers to be repeatable.
+    """
+    sums = dict(sums or {})
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id())
+    placed = materialize(placed, "ordered").withColumn("__range", F.shiftright("__id", 33))
+    ranges = placed.groupBy("__range").agg(F.count(F.lit(1)), *map(F.sum, sums.values())).collect()
+    before, offsets = [0] * (1 + len(sums)), []
+    for r, *totals in sorted(ranges, key=lambda row: row[0]):
+        offsets.append((r, *before))
+        before = [x + (t or 0) for x, t in zip(before, totals)]
+    kinds = "__range long, __rows long" + "".join(f", `__{new}` {'double' if isinstance(x, float) else 'long'}"
+                                                   for new, x in zip(sums, before[1:]))
+    offsets = df.sparkSession.createDataFrame(offsets, kinds)
+    so_far = Window.partitionBy("__range").orderBy("__id").rowsBetween(Window.unboundedPreceding, 0)
+    out = placed.join(F.broadcast(offsets), "__range").withColumns(
+        {name: F.col("__rows") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1}
+        | {new: F.col(f"__{new}") + F.coalesce(F.sum(c).over(so_far), F.lit(0)) for new, c in sums.items()})
+    return out.select(*df.columns, name, *sums)
+
+
 def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], chunk: Column, value: Column,
                   how: str, name: str, include_current: bool = True) -> DataFrame:
     """Running ``max`` or ``sum`` of ``value`` within ``by`` groups along ``order``, chunked like

@@ -10,21 +10,26 @@ instance id.
 Per-case order is computed with the chunked operators of
 :mod:`sparkmill.operators.ordering` (chunks are calendar days of the start
 time), so neighbours are joined by (case, position) and no case has to fit
-in one task.  Distinct traces are identified by a signature -- the trace
-length plus two sums of position-aware 32-bit hashes -- which aggregates
-partially; the activity list itself is built only for one representative
-case per variant.
+in one task.  Distinct traces are told apart exactly, piece by piece
+(:func:`trace_names`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmill.operators.ordering import ordered_index, previous_values, running_total
+from sparkmill.operators.ordering import global_order, ordered_index, previous_values, running_total
 from sparkmill.operators.quantiles import five_numbers
+from sparkmill.operators.relational import checked_broadcast
+from sparkmill.sources.tables import materialize
 
 CASE, ACTIVITY, INSTANCE, RESOURCE = "case_id", "activity", "activity_instance", "resource"
+# Traces are compared in pieces of this many activities.
+PIECE = 64
 MICROS_PER = {"secs": 1e6, "mins": 6e7, "hours": 3.6e9, "days": 8.64e10}
 
 
@@ -69,38 +74,78 @@ def positioned(instances: DataFrame) -> DataFrame:
     return ordered_index(instances, [CASE], [F.col("start_ts").asc_nulls_last(), F.col(INSTANCE)], chunk, "position")
 
 
-def trace_signatures(pos: DataFrame) -> DataFrame:
-    """Per case: trace length and a position-aware signature identifying its activity sequence."""
-    h1 = F.hash(F.col("position"), F.col(ACTIVITY)).cast("long")
-    h2 = F.xxhash64(F.col(ACTIVITY), F.col("position"), F.lit("trace")).bitwiseAND(F.lit(0xFFFFFFFF))
-    return pos.groupBy(CASE).agg(F.count(F.lit(1)).alias("length"), F.sum(h1).alias("sig1"), F.sum(h2).alias("sig2"))
+def trace_names(pos: DataFrame) -> tuple[DataFrame, bool]:
+    """Per case a ``name``, an array that two cases share exactly if their traces are equal; and whether it is the trace.
+
+    Traces of up to ``PIECE`` activities are their own names.  If there are
+    longer ones, all traces are cut into pieces of that length, the distinct
+    pieces are numbered, and the numbers take the place of the activities
+    until every case has a single piece.
+    """
+    items = pos.select(CASE, "position", F.col(ACTIVITY).alias("value"))
+    longest = items.agg(F.max("position")).first()[0] or 0
+    whole = longest <= PIECE
+    while True:
+        ordered = F.array_sort(F.collect_list(F.struct("position", "value")))
+        pieces = items.groupBy(CASE, F.ceil(F.col("position") / PIECE).alias("piece")).agg(ordered.alias("name"))
+        pieces = pieces.select(CASE, F.col("piece").alias("position"), F.transform("name", lambda x: x["value"]).alias("name"))
+        if longest <= PIECE:
+            return pieces.select(CASE, "name"), whole
+        pieces = materialize(pieces, "trace_pieces")
+        numbers = pieces.select("name").distinct().withColumn("value", F.monotonically_increasing_id())
+        items = pieces.join(materialize(numbers, "trace_pieces"), "name").select(CASE, "position", "value")
+        longest = -(-longest // PIECE)
 
 
 def trace_variants(pos: DataFrame) -> DataFrame:
     """Distinct traces with the number and share of cases following each."""
-    sigs = trace_signatures(pos)
-    variants = sigs.groupBy("length", "sig1", "sig2").agg(F.count(F.lit(1)).alias("n_cases"),
-                                                         F.min(CASE).alias("__rep"))
-    total = sigs.agg(F.count(F.lit(1)).alias("__cases"))
-    reps = variants.select(F.col("__rep").alias(CASE))
-    rep_traces = pos.join(reps, CASE, "left_semi").groupBy(CASE).agg(
-        F.array_sort(F.collect_list(F.struct("position", ACTIVITY))).alias("__t"))
-    out = variants.join(rep_traces.withColumnRenamed(CASE, "__rep"), "__rep").crossJoin(total)
-    return out.select(F.transform("__t", lambda e: e[ACTIVITY]).alias("trace"), "n_cases",
-                      (F.col("n_cases") / F.col("__cases")).alias("relative"))
+    pos = materialize(pos.select(CASE, "position", ACTIVITY), "traces")
+    names, whole = trace_names(pos)
+    names = materialize(names, "trace_names")
+    variants = names.groupBy("name").agg(F.count(F.lit(1)).alias("n_cases"), F.min(CASE).alias(CASE))
+    if whole:
+        traces = variants.withColumnRenamed("name", "trace")
+    else:
+        examples = pos.join(variants.select(CASE), CASE, "left_semi").groupBy(CASE).agg(
+            F.array_sort(F.collect_list(F.struct("position", ACTIVITY))).alias("t"))
+        traces = variants.join(examples, CASE).withColumn("trace", F.transform("t", lambda x: x[ACTIVITY]))
+    return traces.select("trace", "n_cases", (F.col("n_cases") / F.lit(names.count())).alias("relative"))
+
+
+def commonest_first() -> list[Column]:
+    """The order of variants: most cases first, ties by the trace as text."""
+    return [F.col("n_cases").desc(), F.array_join("trace", ",").asc()]
 
 
 def trace_coverage(variants: DataFrame, coverage: float = 0.9) -> DataFrame:
-    """The fewest most common variants whose cumulative share reaches ``coverage``.
+    """The fewest most common variants whose cumulative share reaches ``coverage``."""
+    ranked = global_order(variants, commonest_first(), {"so_far": "n_cases"}, "rank")
+    total = F.lit(variants.agg(F.sum("n_cases")).first()[0])
+    return ranked.where((F.col("so_far") - F.col("n_cases")) / total < coverage - 1e-12).select(
+        F.col("rank").cast("int"), "trace", "n_cases", (F.col("so_far") / total).alias("cum_relative"))
+
+
+def departures(pos: DataFrame, path: Sequence[str]) -> DataFrame:
+    """Where cases first leave a given path: per ``step``, ``expected`` and ``actual`` activity the number and share of
+    cases and their mean duration in hours.
 
-    Variants are far fewer than cases, so one ordered window over them is cheap.
+    An activity is null where that trace has ended; all three are null for cases that follow the path to its end.
     """
-    w = Window.orderBy(F.col("n_cases").desc(), F.array_join("trace", ",").asc())
-    ranked = variants.withColumn("rank", F.row_number().over(w).cast("int")) \
-        .withColumn("cum_relative", F.sum("relative").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    prior = F.coalesce(F.lag("cum_relative").over(w), F.lit(0.0))
-    return ranked.withColumn("__prior", prior).filter(F.col("__prior") < F.lit(coverage) - F.lit(1e-12)) \
-        .select("rank", "trace", "n_cases", "cum_relative")
+    steps = pos.sparkSession.createDataFrame([*enumerate(path, 1)], "position long, expected string")
+    compared = pos.join(checked_broadcast(steps), "position", "left")
+    differs = ~F.col(ACTIVITY).eqNullSafe(F.col("expected"))
+    per_case = compared.groupBy(CASE).agg(
+        F.min(F.when(differs, F.struct("position", "expected", F.col(ACTIVITY).alias("actual")))).alias("first"),
+        F.max("position").alias("n"), duration(F.greatest(F.max("end_ts"), F.max("start_ts")), F.min("start_ts"), "hours").alias("hours"))
+    early = F.when(F.col("n") < len(path), F.struct(
+        (F.col("n") + 1).alias("position"), F.get(F.lit(list(path)), F.col("n").cast("int")).alias("expected"),
+        F.lit(None).cast("string").alias("actual")))
+    per_case = per_case.select(F.coalesce("first", early).alias("at"), "hours")
+    found = per_case.groupBy(F.col("at.position").cast("int").alias("step"), "at.expected", "at.actual").agg(
+        F.count(F.lit(1)).alias("n_cases"), F.avg("hours").alias("mean_hours"))
+    total = found.agg(F.sum("n_cases").alias("all"))
+    return found.crossJoin(F.broadcast(total)).select(
+        "step", "expected", "actual", "n_cases", (F.col("n_cases") / F.col("all")).alias("relative"), "mean_hours")
 
 
 def directly_follows(pos: DataFrame, with_ends: bool = True) -> DataFrame:
@@ -183,13 +228,14 @@ def dotted_timeline(instances: DataFrame) -> DataFrame:
 
 def log_summary(events: DataFrame, pos: DataFrame) -> DataFrame:
     """Counts of events, cases, activities, instances, traces and resources, and the time span."""
-    basic = events.agg(
-        F.count_distinct("event_row_id").alias("n_events"), F.count_distinct(CASE).alias("n_cases"),
-        F.count_distinct(ACTIVITY).alias("n_activities"), F.count_distinct(INSTANCE).alias("n_instances"),
-        F.count_distinct(RESOURCE).alias("n_resources"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    traces = trace_signatures(pos).agg(F.count_distinct("length", "sig1", "sig2").alias("n_traces"))
-    return basic.crossJoin(traces).select("n_events", "n_cases", "n_activities", "n_instances", "n_traces",
-                                          "n_resources", "first_ts", "last_ts")
+    # One distinct count at a time: several in one aggregation would multiply the rows.
+    counts = [events.agg(F.count_distinct(c).alias(name)) for name, c in (
+        ("n_events", "event_row_id"), ("n_cases", CASE), ("n_activities", ACTIVITY), ("n_instances", INSTANCE),
+        ("n_resources", RESOURCE))]
+    counts.append(trace_names(pos)[0].agg(F.count_distinct("name").alias("n_traces")))
+    span = events.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return reduce(DataFrame.crossJoin, counts, span).select(
+        "n_events", "n_cases", "n_activities", "n_instances", "n_traces", "n_resources", "first_ts", "last_ts")
 
 
 def resource_frequency(instances: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmill.operators import process as PM
 from sparkmill.operators.quantiles import five_numbers
 from sparkmill.session import new_table_path
-from sparkmill.sources.tables import read_table
+from sparkmill.sources.tables import materialize, read_table
 from sparkmill.streaming.care_events import read_instances, run_instance_stream
 
 
@@ -60,6 +60,13 @@ def trace_coverage(spark: SparkSession, data_dir: str, coverage: float = 0.9) ->
     return PM.trace_coverage(PM.trace_variants(_positioned(spark, data_dir)), coverage)
 
 
+def happy_path_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits leave the most common course of care, what happens instead, and how long such visits take."""
+    pos = materialize(_positioned(spark, data_dir), "care_traces")
+    common = PM.trace_variants(pos).orderBy(*PM.commonest_first()).first()
+    return PM.departures(pos, common.trace if common else [])
+
+
 def process_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return PM.process_map(_positioned(spark, data_dir))
 
@@ -170,6 +177,17 @@ r AS (SELECT row_number() OVER w AS rank, trace, n_cases, sum(relative) OVER w A
 SELECT rank::INTEGER AS rank, trace, n_cases, cum_relative FROM r
 WHERE coalesce((SELECT max(cum_relative) FROM r r2 WHERE r2.rank < r.rank), 0) < 0.9 - 1e-12"""
 
+HAPPY_PATH_DEPARTURES_SQL = "WITH " + INSTANCES_CTE + """,
+happy AS (SELECT trace AS h FROM traces GROUP BY trace ORDER BY count(*) DESC, array_to_string(trace, ',') LIMIT 1),
+hours AS (SELECT case_id, (epoch_us(greatest(max(end_ts), max(start_ts))) - epoch_us(min(start_ts))) / 3600000000.0 AS t
+          FROM inst GROUP BY case_id),
+c AS (SELECT case_id, trace, h, list_min(list_filter(range(1, greatest(len(trace), len(h)) + 1),
+        lambda i: trace[i] IS DISTINCT FROM h[i])) AS step FROM traces, happy)
+SELECT step::INTEGER AS step, CASE WHEN step IS NOT NULL THEN h[step] END AS expected,
+  CASE WHEN step IS NOT NULL THEN trace[step] END AS actual, count(*) AS n_cases,
+  count(*) / (SELECT count(*) FROM traces) AS relative, avg(t) AS mean_hours
+FROM c JOIN hours USING (case_id) GROUP BY ALL"""
+
 _PAIRS = """
 pairs AS (
   SELECT coalesce(lag(activity) OVER w, 'Start') AS from_activity, activity AS to_activity,

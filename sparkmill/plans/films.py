@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators.describe import box_stats, group_shares, histogram, kernel_density
-from sparkmill.operators.ordering import null_safe_join
+from sparkmill.operators.ordering import global_order, null_safe_join
 from sparkmill.operators.quantiles import five_numbers
 from sparkmill.operators.relational import checked_broadcast, page_rows
 from sparkmill.sources.tables import read_table
@@ -75,11 +75,9 @@ def lump_levels(df: DataFrame, column: str, n: int, other: str = "Other") -> Dat
     list is broadcast into the row scan.
     """
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    ranked = counts.withColumn("__r", F.row_number().over(Window.orderBy(F.col("__n").desc(), F.col(column))))
     # The n-th largest count; with fewer than n levels every level is kept.
-    threshold = ranked.filter(F.col("__r") == n).select(F.col("__n").alias("__t"))
-    threshold = threshold.unionByName(counts.agg(F.lit(0).cast("bigint").alias("__t"))
-                                      .filter(F.lit(True))).agg(F.max("__t").alias("__t"))
+    largest = counts.orderBy(F.col("__n").desc()).limit(n).agg(F.count(F.lit(1)).alias("k"), F.min("__n").alias("__t"))
+    threshold = largest.select(F.when(F.col("k") == n, F.col("__t")).otherwise(0).alias("__t"))
     flag = counts.crossJoin(threshold).filter(F.col("__n") >= F.col("__t")).select(column) \
         .withColumn("__keep", F.lit(True))
     out = df.join(checked_broadcast(flag), column, "left")
@@ -94,8 +92,8 @@ def distributor_lump_and_order(spark: SparkSession, data_dir: str, n: int = 6) -
     medians = five_numbers(films, F.col("worldwide_gross") - F.col("production_budget"), ["distributor"])
     g = null_safe_join(films.groupBy("distributor").agg(F.count(F.lit(1)).alias("n")),
                        medians.select("distributor", F.col("median").alias("median_profit")), ["distributor"])
-    w = Window.orderBy(F.col("median_profit").asc_nulls_last(), F.col("distributor").asc_nulls_last())
-    return g.withColumn("order_rank", F.row_number().over(w).cast("int"))
+    ranked = global_order(g, [F.col("median_profit").asc_nulls_last(), F.col("distributor").asc_nulls_last()])
+    return ranked.select(*g.columns, F.col("position").cast("int").alias("order_rank"))
 
 
 def _tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +113,8 @@ def top_tag_trends(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Share history of the ``k`` tags with the largest all-time count."""
     t = _tags(spark, data_dir)
     totals = t.groupBy("tag").agg(F.sum("number").alias("__total"))
-    top = totals.withColumn("rank", F.row_number().over(Window.orderBy(F.col("__total").desc(), "tag")).cast("int")) \
-        .filter(F.col("rank") <= k).select("tag", "rank")
+    order = [F.col("__total").desc(), F.col("tag")]
+    top = totals.orderBy(*order).limit(k).select("tag", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
     out = t.join(F.broadcast(top), "tag")
     return out.select("tag", "rank", "year", F.try_divide(F.col("number"), F.col("year_total")).alias("share"))
 

@@ -15,6 +15,7 @@ CASES = [
     ("activity_frequency", P.activity_frequency, P.ACTIVITY_FREQUENCY_SQL),
     ("trace_variants", P.trace_variants, P.TRACE_VARIANTS_SQL),
     ("trace_coverage", P.trace_coverage, P.TRACE_COVERAGE_SQL),
+    ("happy_path_departures", P.happy_path_departures, P.HAPPY_PATH_DEPARTURES_SQL),
     ("activity_staffing", P.activity_staffing, P.ACTIVITY_STAFFING_SQL),
     ("resource_workload", P.resource_workload, P.RESOURCE_WORKLOAD_SQL),
     ("process_map", P.process_map, P.PROCESS_MAP_SQL),
@@ -90,3 +91,13 @@ def test_stream_resumes_without_loss_or_double_counting(spark, sf_dir):
     want = PM.event_instances(events)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_long_traces_are_told_apart_exactly(spark, monkeypatch):
+    """Traces made up to differ in one place only, or to repeat, in pieces of three activities."""
+    monkeypatch.setattr(PM, "PIECE", 3)
+    traces = ["a" * 40, "a" * 41, "a" * 39 + "b", "b" + "a" * 39, "a" * 40, "ab", "ba", "ab", "abc", "abcabcabcabc", "abcabcabcabd"]
+    rows = [(f"c{i}", p, a) for i, t in enumerate(traces) for p, a in enumerate(t, 1)]
+    pos = spark.createDataFrame(rows, "case_id string, position long, activity string")
+    got = {"".join(r.trace): (r.n_cases, r.relative) for r in PM.trace_variants(pos).collect()}
+    assert got == {t: (traces.count(t), pytest.approx(traces.count(t) / len(traces))) for t in set(traces)}

@@ -50,3 +50,13 @@ def test_neighbours_across_block_edges_match_windows(spark, monkeypatch):
     assert sorted(got.columns) == sorted(want.columns)
     assert got.count() == df.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_a_whole_table_is_numbered_with_running_totals(spark):
+    rows = [(i, (i * 37) % 11, None if i % 5 == 0 else i) for i in range(200)]
+    df = spark.createDataFrame(rows, "i long, g long, v long")
+    got = O.global_order(df, [F.col("g").desc(), F.col("i")], {"so_far": "v"}).orderBy("position").collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [(r.i, r.g, r.v) for r in got] == want and [r.position for r in got] == [*range(1, 201)]
+    assert [r.so_far for r in got] == [sum(r[2] or 0 for r in want[:k + 1]) for k in range(200)]
+    assert O.global_order(df.limit(0), [F.col("i")], {"so_far": "v"}).count() == 0
