@@ -8,7 +8,10 @@ driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql import types as T
 from sparkmill.functions.exprs import FLOAT_TYPES, is_missing
 from sparkmill.operators.ordering import null_safe_join
 from sparkmill.operators.quantiles import quantiles
+from sparkmill.operators.relational import checked_broadcast
 from sparkmill.sources.tables import materialize
 
 
@@ -91,43 +95,58 @@ def group_shares(df: DataFrame, group: Sequence[str], category: str, name: str =
     return counts.join(totals, list(group)).withColumn(name, F.col("n") / F.col("__total")).drop("__total")
 
 
-def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512, cut: float = 3.0,
-                   bin_width_fraction: float = 0.0) -> DataFrame:
+# Cells per bandwidth, powers kept per cell, and bandwidths beyond which a value adds nothing (below 1e-22).
+KERNEL_CELLS, KERNEL_POWERS, KERNEL_REACH = 64, 6, 10.0
+
+
+def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512, cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density per group on ``points`` evenly spaced points.
 
     Bandwidth is ``0.9 min(sd, IQR / 1.34) n^-0.2`` (sample sd, interpolated
-    quartiles); the grid runs from ``min - cut*bw`` to ``max + cut*bw``.  To
-    keep the work independent of group size, values are first reduced to
-    their distinct values with weights, which is exact; for continuous data a
-    ``bin_width_fraction`` > 0 also rounds them to that fraction of the range
-    (an error far below the bandwidth) so the work stays bounded;
-    each grid point then sums over weighted values.  Groups with fewer than
-    two values or zero spread are left out.
+    quartiles); the grid runs from ``min - cut*bw`` to ``max + cut*bw``.
+    Values are first summed up in cells a 64th of a bandwidth wide, as powers of
+    their distance d from the middle.  A cell then adds phi(t) He_j(t) d^j / j!,
+    j = 0 to 5, to a grid point t bandwidths away, which is the kernel's series
+    around the middle.  So the work depends on the cells and the grid, not on
+    the number of values, and what the series leaves out is below 2e-15 per
+    value, in units of 1 / bandwidth.  Groups with fewer than two values or zero
+    spread are left out.
     """
+    by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("__x")).filter(
         F.col("__x").isNotNull() & ~F.isnan("__x"))
     stats = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__sd"), F.min("__x").alias("__min"),
         F.max("__x").alias("__max"))
-    stats = stats.join(quantiles(vals, by, "__x", (0.25, 0.75), "__q"), list(by))
+    stats = stats.join(quantiles(vals, by, "__x", (0.25, 0.75), "__q"), by)
     iqr = (F.col("__q")[1] - F.col("__q")[0]) / 1.34
     spread = F.when(iqr > 0, F.least(F.col("__sd"), iqr)).otherwise(F.col("__sd"))
     stats = stats.withColumn("__bw", 0.9 * spread * F.pow(F.col("__n").cast("double"), -0.2)) \
         .filter((F.col("__n") >= 2) & (F.col("__bw") > 0))
-    lo = F.col("__min") - cut * F.col("__bw")
-    hi = F.col("__max") + cut * F.col("__bw")
-    grid = stats.select(*by, "__n", "__bw", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("__i", "__j"),
-                        lo.alias("__lo"), hi.alias("__hi"))
-    grid = grid.select(*by, "__n", "__bw", (F.col("__i") + 1).cast("int").alias("point"),
-                       (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__i") / (points - 1)).alias("x"))
-    if bin_width_fraction > 0:
-        rng = stats.select(*by, ((F.col("__max") - F.col("__min")) * bin_width_fraction).alias("__res"))
-        vals = vals.join(rng, list(by)).withColumn(
-            "__x", F.when(F.col("__res") > 0, F.round(F.col("__x") / F.col("__res")) * F.col("__res"))
-            .otherwise(F.col("__x")))
-    weights = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__w"))
-    pairs = grid.join(weights, list(by))
-    z = (F.col("x") - F.col("__x")) / F.col("__bw")
-    kern = F.col("__w") * F.exp(-0.5 * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
-    dens = pairs.groupBy(*by, "point", "x", "__n", "__bw").agg(F.sum(kern).alias("__s"))
-    return dens.select(*by, "point", "x", (F.col("__s") / (F.col("__n") * F.col("__bw"))).alias("density"))
+    stats = stats.withColumn("__lo", F.col("__min") - cut * F.col("__bw")) \
+        .withColumn("__gap", (F.col("__max") + cut * F.col("__bw") - F.col("__lo")) / (points - 1))
+    stats = checked_broadcast(materialize(stats.select(*by, "__n", "__bw", "__lo", "__gap"), "density_grids"))
+
+    # Places are counted in bandwidths from the first grid point.
+    place = (F.col("__x") - F.col("__lo")) / F.col("__bw")
+    cell = F.round(place * KERNEL_CELLS).cast("long")
+    cells = vals.join(stats, by).select(*by, cell.alias("__k"), (place - cell / KERNEL_CELLS).alias("__d"))
+    cells = cells.groupBy(*by, "__k").agg(F.count(F.lit(1)).alias("__m0"), *(
+        F.sum(reduce(mul, [F.col("__d")] * j)).alias(f"__m{j}") for j in range(1, KERNEL_POWERS)))
+    cells = cells.join(stats, by).withColumn("__z", F.col("__k") / KERNEL_CELLS)
+    per_gap = F.col("__bw") / F.col("__gap")
+    first = F.greatest(F.lit(0), F.ceil((F.col("__z") - KERNEL_REACH) * per_gap))
+    last = F.least(F.lit(points - 1), F.floor((F.col("__z") + KERNEL_REACH) * per_gap))
+    near = cells.where(first <= last).withColumn("__i", F.explode(F.sequence(first, last)))
+    near = near.withColumn("__t", F.col("__i") / per_gap - F.col("__z"))
+    t, hermite = F.col("__t"), [F.lit(1.0), F.col("__t")]
+    for j in range(2, KERNEL_POWERS):
+        hermite.append(t * hermite[-1] - (j - 1) * hermite[-2])
+    series = reduce(add, (he * F.col(f"__m{j}") / math.factorial(j) for j, he in enumerate(hermite)))
+    sums = near.groupBy(*by, "__i").agg(F.sum(F.exp(-0.5 * t * t) * series).alias("__s"))
+
+    grid = stats.withColumn("__i", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))))
+    height = F.coalesce("__s", F.lit(0.0)) / (F.col("__n") * F.col("__bw") * math.sqrt(2 * math.pi))
+    return grid.join(sums, [*by, "__i"], "left").select(
+        *by, (F.col("__i") + 1).cast("int").alias("point"),
+        (F.col("__lo") + F.col("__gap") * F.col("__i")).alias("x"), height.alias("density"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches, duck
+from sparkmill.operators.describe import kernel_density
 from sparkmill.plans import films as P
 
 CASES = [
@@ -44,3 +45,16 @@ def test_score_density_against_numpy(spark, sf_dir):
         assert len(mine) == 512
         assert np.allclose(mine.x.to_numpy(), grid)
         assert np.allclose(mine.density.to_numpy(), dens, rtol=1e-9, atol=1e-12)
+
+
+def test_density_of_uneven_values_against_every_kernel(spark):
+    """Continuous values made up with an outlier, a gap wider than the kernel and many repeats."""
+    draw = np.random.default_rng(8)
+    x = np.r_[draw.normal(size=3000), 40 + draw.gamma(2.0, size=500), np.full(200, 0.3), 900.0]
+    df = spark.createDataFrame([("a", float(v)) for v in x] + [("b", 1.0)], "g string, v double")
+    got = kernel_density(df, "v", ["g"], points=2000).orderBy("point").toPandas()
+    q1, q3 = np.percentile(x, [25, 75])
+    width = 0.9 * min(x.std(ddof=1), (q3 - q1) / 1.34) * len(x) ** -0.2
+    grid = np.linspace(x.min() - 3 * width, x.max() + 3 * width, 2000)
+    want = np.exp(-0.5 * ((grid[:, None] - x) / width) ** 2).sum(1) / (len(x) * width * np.sqrt(2 * np.pi))
+    assert np.allclose(got.x, grid) and np.allclose(got.density, want, rtol=1e-9, atol=1e-13)
