@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.exprs import missing_flag_exprs
-from sparkmill.operators.ordering import ordered_index, previous_values, running_total
+from sparkmill.operators.ordering import nearest_known, ordered_index, previous_values, running_total
+from sparkmill.operators.process import epoch_micros
 
 
 def missing_flags(df: DataFrame, columns: Sequence[str] | None = None, suffix: str = "_miss") -> DataFrame:
@@ -158,6 +159,50 @@ def bind_shadow(df: DataFrame, columns: Sequence[str] | None = None, only_missin
     return df.withColumns({f"{c}_na": F.when(e, F.lit("NA")).otherwise(F.lit("!NA")) for c, e in flags.items()})
 
 
+def fill_between(df: DataFrame, columns: Sequence[str], by: Sequence[str], time: str, order: Sequence[str], chunk: Column
+                 ) -> DataFrame:
+    """Replace missing values by the straight line in time between the nearest known ones of the same series.
+
+    Neighbours at the same time give their mean.  A value without a known one on either side becomes NULL.  Infinite
+    values stay as they are, but no line is drawn to them.
+    """
+    missing = missing_flag_exprs(df, columns)
+    known = {c: F.when(~missing[c] & (F.abs(c) < float("inf")), F.struct(epoch_micros(time).alias("t"), F.col(c).alias("v")))
+             for c in columns}
+    near = nearest_known(df, by, order, chunk, known)
+
+    def line(c: str) -> Column:
+        a, b = F.col(f"{c}_before"), F.col(f"{c}_after")
+        part = F.coalesce(F.try_divide(epoch_micros(time) - a["t"], b["t"] - a["t"]), F.lit(0.5))
+        value = a["v"] * (1 - part) + b["v"] * part
+        between = F.greatest(F.least(value, F.greatest(a["v"], b["v"])), F.least(a["v"], b["v"]))
+        return F.when(a.isNotNull() & b.isNotNull(), between)
+
+    return near.select(*(F.when(missing[c], line(c)).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+                         for c in df.columns))
+
+
+def gap_dependence(df: DataFrame, gaps: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For each pair of different columns, compare one's values where the other is missing with those where it is not.
+
+    Counts and means of both groups and Welch's t statistic, all from one aggregation.
+    """
+    missing = missing_flag_exprs(df, list(dict.fromkeys([*gaps, *values])))
+    pairs = []
+    for gap in gaps:
+        for value in values:
+            if gap != value:
+                with_gap, full = (F.when(~missing[value] & rows, F.col(value).cast("double")) for rows in (missing[gap], ~missing[gap]))
+                pairs.append(F.struct(
+                    F.lit(gap).alias("gap_column"), F.lit(value).alias("value_column"),
+                    F.count(with_gap).alias("n_gap"), F.avg(with_gap).alias("mean_gap"), F.var_samp(with_gap).alias("v_gap"),
+                    F.count(full).alias("n_full"), F.avg(full).alias("mean_full"), F.var_samp(full).alias("v_full")))
+    found = df.agg(*(p.alias(f"p{i}") for i, p in enumerate(pairs)))
+    spread = F.sqrt(F.col("v_gap") / F.col("n_gap") + F.col("v_full") / F.col("n_full"))
+    return found.select(F.inline(F.array(*found.columns))).withColumn(
+        "statistic", F.try_divide(F.col("mean_gap") - F.col("mean_full"), spread)).drop("v_gap", "v_full")
+
+
 def missing_map(df: DataFrame, order: Column, bucket_rows: Column, columns: Sequence[str] | None = None
                 ) -> DataFrame:
     """Share of missing values per column in buckets along an ordering (the data behind a missingness map)."""

@@ -129,6 +129,32 @@ def running_sum_by_range(df: DataFrame, value: str, order: str, bucket: Column,
     return out.withColumn(name, F.sum(value).over(within) + F.col("__offset")).drop("__bucket", "__offset")
 
 
+def nearest_known(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column, values: Mapping[str, Column]
+                  ) -> DataFrame:
+    """Per row and value, the nearest non-null values before and after it in ``order``: ``<name>_before``, ``<name>_after``.
+
+    ``chunk`` is as in :func:`ordered_index`.  Values are looked up inside the chunks first; what a chunk lacks comes
+    from the nearest chunk that has one, through a table with one row per chunk.
+    """
+    by, place = list(by), F.struct(*order)
+    staged = df.withColumn("__chunk", chunk).withColumns({f"__{k}": v for k, v in values.items()})
+    ends = staged.groupBy(*by, "__chunk").agg(*(
+        pick(f"__{k}", F.when(F.col(f"__{k}").isNotNull(), place)).alias(f"__{k}_{name}")
+        for k in values for pick, name in ((F.min_by, "first"), (F.max_by, "last"))))
+
+    def nearest(column: str, keys: Sequence[str], *along: Column) -> Column:
+        return F.last(column, True).over(Window.partitionBy(*keys).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1))
+
+    sides = (("before", "last", lambda c: F.col(c).asc()), ("after", "first", lambda c: F.col(c).desc()))
+    outside = ends.select(*by, "__chunk", *(nearest(f"__{k}_{end}", by, way("__chunk")).alias(f"__{k}_{side}")
+                                            for k in values for side, end, way in sides))
+    inside = staged.withColumns({f"{k}_{side}": nearest(f"__{k}", [*by, "__chunk"], *map(way, order))
+                                 for side, _, way in sides for k in values})
+    joined = null_safe_join(inside, outside, [*by, "__chunk"])
+    return joined.select(*df.columns, *(F.coalesce(f"{k}_{side}", f"__{k}_{side}").alias(f"{k}_{side}")
+                                        for k in values for side, _, _ in sides))
+
+
 def global_order(df: DataFrame, order: Sequence[Column], sums: Mapping[str, str] | None = None, name: str = "position"
                  ) -> DataFrame:
     """Number the rows of a whole table from 1 in ``order``, with running totals: ``sums`` maps new names to columns.

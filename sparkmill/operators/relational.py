@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,28 @@ def recode(column: str, labels: Mapping[str, str]) -> Column:
     return out.alias(column)
 
 
+def among(columns: Sequence[str], combinations: Sequence[Sequence]) -> Column:
+    """Whether the columns together hold one of the listed combinations of values; a null only matches a listed null."""
+    rows = (reduce(and_, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, values))) for values in combinations)
+    return reduce(or_, rows, F.lit(False))
+
+
+# Copies that one task writes out at a time.
+COPIES_AT_ONCE = 1 << 20
+
+
+def uncount(counts: DataFrame, n: str, copy: str = "copy") -> DataFrame:
+    """Turn counted rows back into single ones: each row ``n`` times, numbered from 1 in ``copy``; none where n is 0 or null.
+
+    A row with a very large count is first cut into blocks of copies, which are dealt out over the tasks.
+    """
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(n) - 1) / COPIES_AT_ONCE).cast("long"))
+    dealt = counts.where(F.col(n) > 0).withColumn("__block", F.explode(blocks)).repartition(*counts.columns, "__block")
+    first = F.col("__block") * COPIES_AT_ONCE + 1
+    copies = F.sequence(first, F.least(F.col(n).cast("long"), first + COPIES_AT_ONCE - 1))
+    return dealt.withColumn(copy, F.explode(copies)).drop("__block", n)
+
+
 def page_rows(df: DataFrame, order: Sequence[Column], page: int, page_size: int = 10) -> DataFrame:
     """One page of a sorted table with each row's position and the total row count.
 

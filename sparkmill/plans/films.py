@@ -96,6 +96,23 @@ def distributor_lump_and_order(spark: SparkSession, data_dir: str, n: int = 6) -
     return ranked.select(*g.columns, F.col("position").cast("int").alias("order_rank"))
 
 
+SCATTER_MEASURES = ("imdb_rating", "imdb_num_votes", "critics_score", "audience_score", "runtime")
+
+
+def film_scatter(spark: SparkSession, data_dir: str, x: str = "critics_score", y: str = "audience_score",
+                 title_types: Sequence[str] = ("Feature Film",)) -> DataFrame:
+    """Points of a scatter plot of two film measures, with its axis labels and caption on every row."""
+    if unknown := {x, y} - {*SCATTER_MEASURES}:
+        raise ValueError(f"not a measure of films: {', '.join(sorted(unknown))}")
+    films = _films(spark, data_dir).where(F.col("title_type").isin(list(title_types)))
+    x_label, y_label = (c.replace("_", " ").title() for c in (x, y))
+    caption = F.format_string(f"The plot above shows the relationship between {x_label} and {y_label} for %d movies.",
+                              F.count(F.lit(1))).alias("caption")
+    points = films.select("film_id", F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    return points.dropna(subset=["x", "y"]).withColumns({"x_label": F.lit(x_label), "y_label": F.lit(y_label)}) \
+        .crossJoin(F.broadcast(films.agg(caption)))
+
+
 def _tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts with repeated rows counted once."""
     return read_table(spark, data_dir, "tag_counts").dropDuplicates(["tag", "year"])
@@ -173,3 +190,9 @@ TOP_TAG_TRENDS_SQL = """
 WITH t AS (SELECT DISTINCT ON (tag, year) * FROM tag_counts),
 r AS (SELECT tag, row_number() OVER (ORDER BY sum(number) DESC, tag) AS rank FROM t GROUP BY tag)
 SELECT tag, rank::INTEGER AS rank, year, number / year_total AS share FROM t JOIN r USING (tag) WHERE rank <= 6"""
+
+FILM_SCATTER_SQL = """
+SELECT film_id, critics_score::DOUBLE AS x, audience_score::DOUBLE AS y, 'Critics Score' AS x_label,
+  'Audience Score' AS y_label, 'The plot above shows the relationship between Critics Score and Audience Score for '
+    || (SELECT count(*) FROM film_releases WHERE title_type = 'Feature Film') || ' movies.' AS caption
+FROM film_releases WHERE title_type = 'Feature Film' AND critics_score IS NOT NULL AND audience_score IS NOT NULL"""

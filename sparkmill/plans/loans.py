@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.distributions import normal_two_sided
@@ -12,6 +14,7 @@ from sparkmill.session import ensure_checkpoint_dir
 from sparkmill.operators import metrics as MET
 from sparkmill.operators import sampling as S
 from sparkmill.operators import trees as TR
+from sparkmill.operators.relational import checked_broadcast
 from sparkmill.sources.tables import read_table
 
 KEY = "application_id"
@@ -185,6 +188,23 @@ def forest_class_error(spark: SparkSession, data_dir: str, trees: int = 500, mtr
     return _default_forest(spark, data_dir, trees, mtry, seed)[0]
 
 
+def score_all_applications(spark: SparkSession, data_dir: str, trees: int = 100, max_depth: int = 8, surrogates: int = 5,
+                           seed: int = 42) -> DataFrame:
+    """Default risk of every application, also of those with missing answers, which take surrogate splits.
+
+    An application's risk is the mean over the trees of a forest that did not learn from it.
+    """
+    loans = _loans(spark, data_dir)
+    design, features = _design(loans, {c: _levels(loans, c) for c in CATEGORICAL})
+    _, leaves, bags, _ = TR.grow_forest(design, KEY, _label(), features, trees, int(math.sqrt(len(features))), seed,
+                                        max_depth=max_depth, min_node=5.0, surrogates=surrogates)
+    share = leaves.select("tree", "node", (F.col("pos") / F.col("n")).alias("share"))
+    risk = bags.where("w = 0").join(checked_broadcast(share), ["tree", "node"]).groupBy("id").agg(F.avg("share").alias("risk"))
+    missing = reduce(add, (F.col(c).isNull().cast("int") for c in NUMERIC + CATEGORICAL))
+    return loans.select(KEY, missing.alias("n_missing")).join(risk, F.col(KEY) == F.col("id"), "left") \
+        .select(KEY, "n_missing", F.coalesce("risk", F.lit(0.5)).alias("risk"))
+
+
 def tree_split_rules(spark: SparkSession, data_dir: str, min_split: int = 20) -> DataFrame:
     """Test error of two default trees that differ only in the impurity their splits lower."""
     out = []

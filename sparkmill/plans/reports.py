@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators import claims as C
 from sparkmill.operators.describe import profile_table
 from sparkmill.operators.ordering import ordered_index
-from sparkmill.operators.relational import checked_broadcast
+from sparkmill.operators.relational import among, checked_broadcast
 from sparkmill.plans.claims import (CLEAN_CLAIMS_CTE, CODE_LINES_CTE, DIAGNOSIS_MART_SQL, ONSET_CTE, _crosswalk,
                                     clean_claim_rows, diagnosis_mart_rows)
 from sparkmill.sources.tables import read_table
@@ -58,6 +60,33 @@ def avoidable_cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("approved_amt").alias("avoidable_amount"), F.count(F.lit(1)).alias("n_claims"))
 
 
+def repeat_avoidable_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with avoidable ED claims per year, and how many of them have such claims again in the next year."""
+    clean = clean_claim_rows(spark, data_dir)
+    visits = avoidable_claims(clean).select("year", "mrn_alias").distinct()
+    again = visits.select((F.col("year") - 1).alias("year"), "mrn_alias", F.lit(True).alias("again"))
+    latest = clean.agg(F.max("year").alias("latest"))
+    found = visits.join(again, ["year", "mrn_alias"], "left").groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_members"), F.count("again").alias("n_again")).crossJoin(F.broadcast(latest))
+    known = F.when(F.col("year") < F.col("latest"), F.col("n_again"))
+    return found.select("year", "n_members", known.alias("n_again"), (known / F.col("n_members")).alias("share_again"))
+
+
+# Service type and claim type that go together by the plan's rules.
+ACCEPTED_CLAIM_TYPES = (("ED", "INSTITUTIONAL"), ("INPT", "INSTITUTIONAL"), ("INPT", "PROFESSIONAL"),
+                        ("OTPT", "INSTITUTIONAL"), ("OTPT", "PROFESSIONAL"))
+
+
+def unexpected_claim_types(spark: SparkSession, data_dir: str,
+                           accepted: Sequence[tuple[str | None, str]] = ACCEPTED_CLAIM_TYPES) -> DataFrame:
+    """Clean claims whose service and claim type are no accepted pair, or that lack the bill category of an institution."""
+    kinds = ["service_type", "claim_type", "tob_category"]
+    counts = clean_claim_rows(spark, data_dir).groupBy(*kinds).agg(F.count(F.lit(1)).alias("n_claims"))
+    share = F.col("n_claims") / F.sum("n_claims").over(Window.partitionBy("service_type"))
+    uncategorised = F.col("claim_type").eqNullSafe("INSTITUTIONAL") & F.col("tob_category").isNull()
+    return counts.withColumn("share", share).where(~among(kinds[:2], accepted) | uncategorised)
+
+
 def top_avoidable_diagnoses(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """Commonest discharge descriptions (preventable) and primary codes (not needed) among ED claims."""
     ed = clean_claim_rows(spark, data_dir).filter(is_ed())
@@ -239,6 +268,19 @@ SELECT mrn_alias, max(claim_seq)::INTEGER AS max_claim_seq FROM clean GROUP BY A
 AVOIDABLE_COST_BY_YEAR_SQL = "WITH " + CLEAN_CLAIMS_CTE + f"""
 SELECT year, sum(approved_amt) AS avoidable_amount, count(*) AS n_claims FROM clean WHERE {_AVOID} GROUP BY ALL"""
 
+REPEAT_AVOIDABLE_VISITORS_SQL = "WITH " + CLEAN_CLAIMS_CTE + f""",
+v AS (SELECT DISTINCT year, mrn_alias FROM clean WHERE {_AVOID})
+SELECT v.year, count(*) AS n_members, CASE WHEN v.year < (SELECT max(year) FROM clean) THEN count(w.year) END AS n_again,
+  CASE WHEN v.year < (SELECT max(year) FROM clean) THEN count(w.year) / count(*) END AS share_again
+FROM v LEFT JOIN v w ON w.mrn_alias = v.mrn_alias AND w.year = v.year + 1 GROUP BY v.year"""
+
+UNEXPECTED_CLAIM_TYPES_SQL = "WITH " + CLEAN_CLAIMS_CTE + """
+SELECT service_type, claim_type, tob_category, count(*) AS n_claims, count(*) / any_value(whole) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY service_type) AS whole FROM clean)
+GROUP BY service_type, claim_type, tob_category HAVING (claim_type = 'INSTITUTIONAL' AND tob_category IS NULL)
+  OR NOT coalesce(claim_type = 'INSTITUTIONAL' AND service_type IN ('ED', 'INPT', 'OTPT')
+                  OR claim_type = 'PROFESSIONAL' AND service_type IN ('INPT', 'OTPT'), false)"""
+
 TOP_AVOIDABLE_DIAGNOSES_SQL = "WITH " + CLEAN_CLAIMS_CTE + """
 SELECT list, rank::INTEGER AS rank, value, n_claims FROM (
   SELECT *, row_number() OVER (PARTITION BY list ORDER BY n_claims DESC, value) AS rank FROM (

@@ -61,6 +61,20 @@ def bind_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.bind_shadow(_readings(spark, data_dir), SHADOW_COLUMNS)
 
 
+GAP_COLUMNS = ["longitude", "wind_ew", "wind_ns", "air_temp_c", "sea_temp_c", "humidity"]
+
+
+def fill_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with their gaps filled from the readings before and after, and a label for each value that was missing."""
+    readings = M.bind_shadow(_readings(spark, data_dir).select("reading_id", "station_id", "ts", *GAP_COLUMNS), GAP_COLUMNS)
+    return M.fill_between(readings, GAP_COLUMNS, ["station_id"], "ts", ["ts", "reading_id"], _month())
+
+
+def missing_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether gaps in one measurement go with high or low values of another."""
+    return M.gap_dependence(_readings(spark, data_dir), GAP_COLUMNS, ["latitude", *GAP_COLUMNS])
+
+
 def missing_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Readings grouped by which columns they miss, clusters numbered by size."""
     return M.missing_clusters(_readings(spark, data_dir), "reading_id", k=k)
@@ -351,3 +365,32 @@ b AS (
 SELECT station_id, reading_id, air_temp_c, sea_temp_c, fitted, residual, hat, std_residual,
   CASE WHEN 1 - hat <> 0 THEN std_residual ^ 2 * hat / (2 * (1 - hat)) END AS cooks_distance
 FROM b"""
+
+_GAPS = ["longitude", "wind_ew", "wind_ns", "air_temp_c", "sea_temp_c", "humidity"]
+
+
+def _filled_sql(c: str) -> str:
+    known = f"CASE WHEN {c} IS NOT NULL AND {c}::VARCHAR NOT IN ('nan', 'inf', '-inf') THEN {{v: {c}::DOUBLE, t: epoch_us(ts)}} END"
+    a, b = (f"last_value({known} IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY ts {way}, reading_id {way} "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)" for way in ("ASC", "DESC"))
+    return f"{a} AS {c}_a, {b} AS {c}_b"
+
+
+FILL_READING_GAPS_SQL = f"""
+WITH near AS (SELECT *, {", ".join(map(_filled_sql, _GAPS))} FROM sensor_readings)
+SELECT reading_id, station_id, ts,
+  {", ".join(f"""CASE WHEN {c} IS NOT NULL AND {c}::VARCHAR <> 'nan' THEN {c}
+    WHEN {c}_a.t = {c}_b.t THEN ({c}_a.v + {c}_b.v) / 2
+    ELSE {c}_a.v + ({c}_b.v - {c}_a.v) * (epoch_us(ts) - {c}_a.t) / ({c}_b.t - {c}_a.t) END AS {c}""" for c in _GAPS)},
+  {", ".join(f"CASE WHEN {c} IS NULL OR {c}::VARCHAR = 'nan' THEN 'NA' ELSE '!NA' END AS {c}_na" for c in _GAPS)}
+FROM near"""
+
+MISSING_DEPENDENCE_SQL = " UNION ALL ".join(f"""
+SELECT '{g}' AS gap_column, '{v}' AS value_column, n_gap, mean_gap, n_full, mean_full,
+  CASE WHEN n_gap > 1 AND n_full > 1 AND v_gap + v_full > 0
+       THEN (mean_gap - mean_full) / sqrt(v_gap / n_gap + v_full / n_full) END AS statistic
+FROM (SELECT count(*) FILTER (WHERE gap) AS n_gap, avg(x) FILTER (WHERE gap) AS mean_gap, var_samp(x) FILTER (WHERE gap) AS v_gap,
+        count(*) FILTER (WHERE NOT gap) AS n_full, avg(x) FILTER (WHERE NOT gap) AS mean_full,
+        var_samp(x) FILTER (WHERE NOT gap) AS v_full
+      FROM (SELECT {g} IS NULL OR {g}::VARCHAR = 'nan' AS gap, {v} AS x FROM sensor_readings WHERE {v} IS NOT NULL AND {v}::VARCHAR <> 'nan'))"""
+    for g in _GAPS for v in ["latitude", *_GAPS] if g != v)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import inference as INF
-from sparkmill.operators.relational import recode
+from sparkmill.operators.relational import recode, uncount
 from sparkmill.sources.tables import read_table
 
 BY = ["year"]
@@ -102,6 +102,11 @@ def party_spending_views(spark: SparkSession, data_dir: str, questions: Sequence
         "df", "p_value")
 
 
+def respondents_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spending views as one row per respondent again, for tests that need single answers."""
+    return uncount(party_spending_views(spark, data_dir).select("year", "question", "party", "answer", "n"), "n")
+
+
 def benford_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return INF.benford_test(_votes(spark, data_dir), "votes", ["candidate"])
 

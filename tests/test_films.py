@@ -9,6 +9,7 @@ from sparkmill.operators.describe import kernel_density
 from sparkmill.plans import films as P
 
 CASES = [
+    ("film_scatter", P.film_scatter, P.FILM_SCATTER_SQL),
     ("film_profit_by_decade", P.film_profit_by_decade, P.FILM_PROFIT_BY_DECADE_SQL),
     ("film_browser_page", P.film_browser_page, P.FILM_BROWSER_PAGE_SQL),
     ("budget_box_stats", P.budget_box_stats, P.BUDGET_BOX_STATS_SQL),

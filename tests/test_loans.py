@@ -269,3 +269,35 @@ def test_grid_search_oob_laws(spark, sf_dir):
     assert [(r.mtry, r.node_size) for r in rows] == [(1, 1), (3, 1)]
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].oob_error == min(r.oob_error for r in rows)
+
+
+def test_rows_without_a_feature_follow_its_surrogate(spark):
+    """Made-up rows: ``b`` falls where ``a`` rises, ``c`` is noise; a third of the rows lack ``a``."""
+    rows = [(i, None if i % 3 == 0 else float(i), float(-i), float(i * 7 % 10), "yes" if i > 60 else "no") for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, default string")
+    splits, leaves, bags, _ = TR.grow_forest(df, "id", F.col("default") == "yes", ["a", "b", "c"], 20, 1, seed=2, max_depth=1,
+                                             surrogates=2)
+    lv = {(r.tree, r.node): r.pos / r.n for r in leaves.collect()}
+    on_a = {r.tree: r for r in splits.where("f = 0").collect()}
+    assert on_a and all(r.others[0].g == 1 and r.others[0].flip for r in on_a.values())
+    sides = {}
+    for r in bags.collect():
+        if r.tree in on_a:
+            sides.setdefault(r.tree, {})[r.id] = r.node
+    for nodes in sides.values():  # apart from the values next to the split, where bags differ
+        cut = min(i for i in range(100) if i % 3 and nodes[i] == 3)
+        assert all(nodes[i] == (3 if i > cut else 2) for i in range(0, 100, 3) if abs(i - cut) > 8)
+    plain = TR.grow_forest(df, "id", F.col("default") == "yes", ["b", "c"], 4, 1, seed=2, max_depth=3)
+    filled = TR.grow_forest(df, "id", F.col("default") == "yes", ["b", "c"], 4, 1, seed=2, max_depth=3, surrogates=2)
+    assert plain[0].drop("others").exceptAll(filled[0].drop("others")).count() == 0 and lv
+
+
+def test_every_application_gets_a_risk(spark, sf_dir):
+    got = P.score_all_applications(spark, sf_dir, trees=30).toPandas().set_index("application_id")
+    loans = P._loans(spark, sf_dir).toPandas().set_index("application_id")
+    assert len(got) == len(loans) and got.risk.between(0, 1).all()
+    assert (got.n_missing == loans[P.NUMERIC + P.CATEGORICAL].isna().sum(axis=1).reindex(got.index)).all()
+    bad = loans.default.reindex(got.index) == "yes"
+    ranks = got.risk.rank()
+    auc = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
+    assert auc >= 0.7

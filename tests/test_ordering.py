@@ -60,3 +60,15 @@ def test_a_whole_table_is_numbered_with_running_totals(spark):
     assert [(r.i, r.g, r.v) for r in got] == want and [r.position for r in got] == [*range(1, 201)]
     assert [r.so_far for r in got] == [sum(r[2] or 0 for r in want[:k + 1]) for k in range(200)]
     assert O.global_order(df.limit(0), [F.col("i")], {"so_far": "v"}).count() == 0
+
+
+def test_nearest_known_values_cross_chunks(spark):
+    """Positions made up with long gaps, so that neighbours lie several chunks away."""
+    rows = [("g" if i % 2 else None, i, i if i % 17 in (0, 3) else None) for i in range(150)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    got = O.nearest_known(df, ["g"], ["t"], F.floor(F.col("t") / 5), {"v": F.col("v")}).collect()
+    for r in got:
+        known = [v for g, t, v in rows if g == r.g and v is not None and t != r.t]
+        assert r.v_before == max((v for v in known if v < r.t), default=None)
+        assert r.v_after == min((v for v in known if v > r.t), default=None)
+    assert len(got) == 150

@@ -6,6 +6,8 @@ from oracle import assert_matches, duck
 from sparkmill.plans import reports as R
 
 CASES = [
+    ("repeat_avoidable_visitors", R.repeat_avoidable_visitors, R.REPEAT_AVOIDABLE_VISITORS_SQL),
+    ("unexpected_claim_types", R.unexpected_claim_types, R.UNEXPECTED_CLAIM_TYPES_SQL),
     ("member_age_distribution", R.member_age_distribution, R.MEMBER_AGE_DISTRIBUTION_SQL),
     ("avoidable_age_distribution", R.avoidable_age_distribution, R.AVOIDABLE_AGE_DISTRIBUTION_SQL),
     ("own_provider_visits", R.own_provider_visits, R.OWN_PROVIDER_VISITS_SQL),

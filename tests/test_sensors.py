@@ -7,6 +7,8 @@ from sparkmill.operators import missing as M
 from sparkmill.plans import sensors as P
 
 CASES = [
+    ("fill_reading_gaps", P.fill_reading_gaps, P.FILL_READING_GAPS_SQL),
+    ("missing_dependence", P.missing_dependence, P.MISSING_DEPENDENCE_SQL),
     ("missing_by_column", P.missing_by_column, P.MISSING_BY_COLUMN_SQL),
     ("missing_by_row", P.missing_by_row, P.MISSING_BY_ROW_SQL),
     ("missing_column_table", P.missing_column_table, P.MISSING_COLUMN_TABLE_SQL),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oracle import assert_matches, duck
 from sparkmill.functions.distributions import chisq_sf
 from sparkmill.operators import inference as INF
+from sparkmill.operators import relational as REL
 from sparkmill.plans import survey as P
 
 
@@ -133,3 +134,18 @@ def test_party_spending_views_sum_up(spark, sf_dir):
     assert {k[1] for k in tests} == {"natspac", "natarms"} and {k[2] for k in shares} <= {"D", "I", "R"}
     assert all(s == pytest.approx(1) for s in shares.values())
     assert all(len(t) == 1 for t in tests.values())
+
+
+def test_counts_turn_back_into_respondents(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(REL, "COPIES_AT_ONCE", 7)
+    counts = {tuple(r)[:4]: r.n for r in P.party_spending_views(spark, sf_dir).select("year", "question", "party", "answer", "n").collect()}
+    got = {}
+    for r in P.respondents_from_counts(spark, sf_dir).collect():
+        got.setdefault(tuple(r)[:4], []).append(r.copy)
+    assert {k: sorted(v) for k, v in got.items()} == {k: [*range(1, n + 1)] for k, n in counts.items() if n}
+
+
+def test_combinations_match_nulls_only_where_listed(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 1), (None, None)], "x string, y int")
+    assert df.where(REL.among(["x", "y"], [("a", 1), (None, 1)])).count() == 2
+    assert df.where(~REL.among(["x", "y"], [("a", None)])).count() == 3 and df.where(REL.among(["x"], [])).count() == 0
