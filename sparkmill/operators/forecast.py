@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmill.functions.distributions import t_p_value
 from sparkmill.operators import arima as A
 from sparkmill.operators.relational import checked_broadcast
 
@@ -49,6 +50,45 @@ def lay_on_calendar(values: DataFrame, series: DataFrame, calendar: DataFrame, k
     return grid.join(measures, [key, week], "left")
 
 
+def event_weeks(events: DataFrame, regions: DataFrame, start: dt.date, regional: Sequence[str] = ("promotion",)) -> DataFrame:
+    """The weeks of each named event in every region it reaches: ``region``, ``week``, ``event_kind``, ``event_name``.
+
+    Kinds in ``regional`` reach only their own region, or all if the event's region is NULL; other kinds reach all.
+    """
+    week = F.date_add(F.lit(start), (F.floor(F.datediff("event_date", F.lit(start)) / 7) * 7).cast("int"))
+    named = events.select("event_kind", "event_name", F.col("region").alias("own"), week.alias("week")).distinct()
+    reaches = ~F.col("event_kind").isin(list(regional)) | F.col("own").isNull() | (F.col("own") == F.col("region"))
+    return regions.join(checked_broadcast(named), reaches).select("region", "week", "event_kind", "event_name").distinct()
+
+
+def event_effects(rows: DataFrame, weeks: DataFrame, key: str, y: str, x: str) -> DataFrame:
+    """Per series and event, the effect of the event's weeks on ``y`` beside that of ``x``, with its t test.
+
+    Each is a least-squares fit of its own on an intercept, ``x`` and a 0/1 indicator.  The sums of a series are taken
+    once, and each event only adds the sums over its weeks.  A constant ``x`` is left out; the estimate is null where
+    the indicator depends linearly on the other terms.
+    """
+    whole = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+                                  F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+    centred = rows.join(whole, key).withColumn("dx", F.col(x) - F.col("mx")).withColumn("dy", F.col(y) - F.col("my"))
+    event = ["event_kind", "event_name"]
+    found = centred.join(checked_broadcast(weeks), ["region", "week"]).groupBy(key, *event, "n", "sxx", "syy", "sxy").agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.sum("dx").alias("sdx"), F.sum("dy").alias("sdy"))
+    n, sxx = F.col("n"), F.col("sxx")
+    sdd = F.col("n_weeks") * (1 - F.col("n_weeks") / n)
+    moves = sxx > 1e-12 * n  # otherwise x is constant
+    slope = F.when(moves, F.col("sdx") / sxx).otherwise(0.0)  # of the indicator on x
+    free = sdd - slope * F.col("sdx")
+    estimate = F.when(free > 1e-9 * F.greatest(sdd, F.lit(1e-9)), (F.col("sdy") - slope * F.col("sxy")) / free)
+    left = F.col("syy") - F.when(moves, F.col("sxy") ** 2 / sxx).otherwise(0.0) - estimate ** 2 * free
+    df = n - 2 - moves.cast("int")
+    error = F.when(df > 0, F.sqrt(F.greatest(left, F.lit(0.0)) / df / free))
+    found = found.withColumns({"estimate": estimate, "std_error": F.when(estimate.isNotNull(), error), "df": df})
+    found = found.withColumn("statistic", F.try_divide("estimate", "std_error"))
+    return found.withColumn("p_value", t_p_value(F.col("statistic"), F.col("df"))).select(
+        key, *event, "n", "n_weeks", "estimate", "std_error", "statistic", "p_value")
+
+
 def event_week_indicators(events: DataFrame, regions: DataFrame, calendar: DataFrame, start: dt.date,
                           kinds: Sequence[str] = ("holiday", "promotion"), regional: Sequence[str] = ("promotion",)
                           ) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators import forecast as FC
 from sparkmill.operators import regression as REG
+from sparkmill.operators.relational import checked_broadcast
 from sparkmill.session import new_table_path
 from sparkmill.sources.stored import StoredTable
 from sparkmill.sources.tables import materialize, read_table
@@ -21,6 +23,7 @@ VALIDATION_START = dt.date(2017, 1, 1)
 HORIZON = 22
 
 PREDICTORS = ["log_price", "holiday", "promotion"]
+METHODS = ["regression", "arima", "residual_arima", "ensemble"]
 
 
 def _calendar(spark: SparkSession) -> DataFrame:
@@ -70,18 +73,21 @@ def regional_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(series_rows(spark, data_dir))
 
 
-def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    regions = read_table(spark, data_dir, "weekly_demand").select("region").distinct()
+def _regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weekly_demand").select("region").distinct()
+
+
+def _indicators(spark: SparkSession, data_dir: str, weeks: int = N_WEEKS) -> DataFrame:
     events = read_table(spark, data_dir, "promo_calendar")
-    return FC.event_week_indicators(events, regions, _calendar(spark), FIRST_WEEK)
+    return FC.event_week_indicators(events, _regions(spark, data_dir), FC.week_calendar(spark, FIRST_WEEK, weeks), FIRST_WEEK)
 
 
 def event_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return _indicators(spark, data_dir)
 
 
-def _training(series: DataFrame) -> DataFrame:
-    return series.filter((F.col("week") < F.lit(VALIDATION_START)) & (F.col("units") > 0) & (F.col("price") > 0)) \
+def _training(series: DataFrame, until: dt.date = VALIDATION_START) -> DataFrame:
+    return series.filter((F.col("week") < F.lit(until)) & (F.col("units") > 0) & (F.col("price") > 0)) \
         .withColumn("log_units", F.log(F.col("units").cast("double"))) \
         .withColumn("log_price", F.log(F.col("price")))
 
@@ -97,6 +103,12 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(ok, F.col("__slope")).alias("elasticity"))
 
 
+def event_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each named holiday or promotion shifts the demand of every series it reaches, and how surely."""
+    weeks = FC.event_weeks(read_table(spark, data_dir, "promo_calendar"), _regions(spark, data_dir), FIRST_WEEK)
+    return FC.event_effects(_training(series_rows(spark, data_dir)), weeks, "series_id", "log_units", "log_price")
+
+
 def _regression_inputs(spark: SparkSession, data_dir: str):
     series = series_rows(spark, data_dir)
     ind = _indicators(spark, data_dir)
@@ -199,23 +211,54 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = regression_forecast(spark, data_dir).select(*key, F.col("forecast").alias("regression"), "actual")
     ari = arima_forecast(spark, data_dir).select(*key, F.col("forecast").alias("arima"))
     res = residual_arima_forecast(spark, data_dir).select(*key, F.col("forecast").alias("residual_arima"))
-    single = ["regression", "arima", "residual_arima"]
+    single = METHODS[:3]
     weeks = reg.join(ari, key).join(res, key).where("actual > 0").dropna(subset=single)
     weeks = weeks.withColumn("ensemble", (F.col(single[0]) + F.col(single[1]) + F.col(single[2])) / 3)
-    methods = [*single, "ensemble"]
     error = F.abs(F.col("actual") - F.col("forecast"))
     scores = weeks.select("series_id", "actual", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("method"), F.col(m).alias("forecast")) for m in methods]))) \
+        F.struct(F.lit(m).alias("method"), F.col(m).alias("forecast")) for m in METHODS]))) \
         .groupBy("series_id", "method").agg(F.count(F.lit(1)).alias("n"), F.avg(error).alias("mae"),
                                             (100 * F.avg(error / F.col("actual"))).alias("mape"))
     series = read_table(spark, data_dir, "weekly_demand").select("series_id").distinct()
-    every = series.select("series_id", F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"))
+    every = series.select("series_id", F.explode(F.array(*[F.lit(m) for m in METHODS])).alias("method"))
     first = F.row_number().over(Window.partitionBy("series_id").orderBy(F.col("mape").asc_nulls_last(), "method")) == 1
     return every.join(scores, ["series_id", "method"], "left").select(
         "series_id", "method", F.coalesce("n", F.lit(0)).alias("n"), "mae", "mape",
         (first & F.col("mape").isNotNull()).alias("best"))
 
 
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every series for the weeks after the data end, by the method that proved best for it, fitted to all weeks.
+
+    The latest price is taken to last, and coming events are those of the calendar.
+    """
+    key, end = ["series_id", "week"], FIRST_WEEK + dt.timedelta(7 * N_WEEKS)
+    best = forecast_comparison(spark, data_dir).where("best").select("series_id", "method")
+    best = checked_broadcast(materialize(best, "best_methods"))
+    series = materialize(series_rows(spark, data_dir), "series")
+    indicators = _indicators(spark, data_dir, N_WEEKS + HORIZON)
+    latest = series.groupBy("series_id", "region").agg(F.max_by("price", F.when(F.col("price") > 0, F.col("week"))).alias("price"))
+    future = latest.crossJoin(F.broadcast(FC.week_calendar(spark, end, HORIZON)))
+
+    train = _training(series.join(indicators, ["region", "week"], "left"), end)
+    fits = materialize(_fits(train), "demand_fits")
+    coming = future.join(indicators, ["region", "week"], "left").withColumn("log_price", F.log("price"))
+    regression = REG.predict_linear(coming, fits, PREDICTORS, ["series_id"], "lp").select(*key, F.exp("lp").alias("regression"))
+    residuals = REG.predict_linear(train, fits, PREDICTORS, ["series_id"]).select(
+        *key, (F.col("log_units") - F.col("fitted")).alias("residual"))
+    history = series.select(*key, F.col("units").cast("double").alias("units")).join(residuals, key, "left")
+    # A series needs its own method's models only; the ensemble needs both.
+    history = history.join(best, "series_id").withColumn("only", F.regexp_replace("method", "ensemble", ""))
+    arima, factor = (FC.arima_forecasts(history.where(F.col("only").isin("", name)), "series_id", "week", value, HORIZON)
+                     .select(*key, F.col("forecast").alias(name))
+                     for name, value in (("arima", "units"), ("residual_arima", "residual")))
+    found = future.join(best, "series_id", "left").join(regression, key, "left").join(arima, key, "left").join(factor, key, "left")
+    found = found.withColumn("residual_arima", F.col("regression") * F.exp("residual_arima"))
+    found = found.withColumn("ensemble", (F.col("regression") + F.col("arima") + F.col("residual_arima")) / 3)
+    forecast = reduce(lambda c, m: c.when(F.col("method") == m, F.col(m)), METHODS, F)
+    return found.select(*key, "method", "price", F.when(F.abs(forecast) < float("inf"), forecast).alias("forecast"))
+
+
 def _bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _regression_forecast(spark, data_dir)
     return reg.groupBy("region", "week").agg(F.sum("forecast").alias("forecast"),

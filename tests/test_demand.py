@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,42 @@ def test_a_five_week_series_is_forecast_by_its_mean(spark):
     got = arima_forecasts(spark.createDataFrame(rows, "series_id long, week date, units double"), "series_id", "week", "units",
                           horizon=3).collect()
     assert [r.forecast for r in got] == [12.0] * 3 and all(r.lo95 < 12 < r.hi95 for r in got)
+
+
+def test_event_effects_match_separate_fits(spark, sf_dir):
+    series = P._training(P.series_rows(spark, sf_dir)).toPandas()
+    events = spark.read.parquet(f"{sf_dir}/promo_calendar.parquet").toPandas().drop_duplicates()
+    got = {(r.series_id, r.event_kind, r.event_name): r for r in P.event_effects(spark, sf_dir).collect()}
+    seen = 0
+    for s, rows in series.groupby("series_id"):
+        week = pd.to_datetime(rows.week)
+        for (kind, name), dates in events.groupby(["event_kind", "event_name"]):
+            own = dates if kind == "holiday" else dates[dates.region.isna() | (dates.region == rows.region.iloc[0])]
+            hit = np.any([(pd.Timestamp(d) >= week) & (pd.Timestamp(d) < week + pd.Timedelta(days=7)) for d in own.event_date] or
+                         [np.zeros(len(rows), bool)], axis=0)
+            if not hit.any():
+                assert (s, kind, name) not in got
+                continue
+            seen += 1
+            r = got[s, kind, name]
+            x = np.column_stack([np.ones(len(rows)), rows.log_price, hit])
+            assert (r.n, r.n_weeks) == (len(rows), hit.sum())
+            if np.linalg.matrix_rank(x) < 3:
+                continue
+            b, sse, *_ = np.linalg.lstsq(x, rows.log_units, rcond=None)
+            error = np.sqrt(sse[0] / (len(rows) - 3) * np.linalg.inv(x.T @ x)[2, 2])
+            assert (r.estimate, r.std_error, r.statistic) == pytest.approx((b[2], error, b[2] / error), rel=1e-6)
+            assert 0 <= r.p_value <= 1
+    assert seen == len(got) > 0
+
+
+def test_outlook_follows_recent_sales(spark, sf_dir):
+    got = P.demand_outlook(spark, sf_dir).toPandas()
+    series = P.series_rows(spark, sf_dir).toPandas()
+    assert len(got) == 22 * series.series_id.nunique() and str(got.week.min()) == "2017-06-04" and str(got.week.max()) == "2017-10-29"
+    recent = series[series.week > dt.date(2016, 5, 29)].groupby("series_id").units.mean()
+    sold = series.groupby("series_id").units.count()
+    ratio = (got.groupby("series_id").forecast.mean() / recent)[sold >= 52]
+    assert np.isfinite(got.forecast.dropna()).all() and ratio.between(0.5, 2).mean() >= 0.9
+    best = {r.series_id: r.method for r in P.forecast_comparison(spark, sf_dir).where("best").collect()}
+    assert {r.series_id: r.method for r in got.itertuples() if r.method} == best
