@@ -25,6 +25,7 @@ from sparkmill.functions.codes import (CONDITION_LABELS, EXCLUDED_PLACE, clean_c
 from sparkmill.functions.exprs import round_half_even, unite
 from sparkmill.operators.ordering import following_values, ordered_index
 from sparkmill.operators.relational import checked_broadcast
+from sparkmill.sources.tables import materialize
 
 # Claim fields in file order (positions 1 to 42 of a repaired extract).
 CLAIM_FIELDS = [
@@ -206,10 +207,11 @@ def add_condition_flags(claims: DataFrame, onset: DataFrame, how: str = "inner")
 
     ``how='inner'`` keeps only claims of members with some condition;
     ``'left'`` keeps every claim with NULL flags for the others.  The member
-    table grows with the data, so no broadcast is forced: adaptive execution
-    turns the join into a broadcast only when the measured side is small.
+    table grows with the data, so no broadcast is forced.  It is stored first:
+    while it is small, Spark sees its size and broadcasts it instead of sending
+    the claims of a member to one task; later it splits large members.
     """
-    wide = member_onsets_wide(onset)
+    wide = materialize(member_onsets_wide(onset), "member_onsets")
     joined = claims.join(wide, "mrn_alias", how)
     flags = {name: F.when(F.col(f"onset_{name}") <= F.col("year"), F.lit(1)).cast("int") for name in FLAG_COLUMNS}
     return joined.withColumns(flags).drop(*[f"onset_{name}" for name in FLAG_COLUMNS])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmill.functions.distributions import chisq_upper_tail
+from sparkmill.operators.relational import checked_broadcast
 
 DIRECTIONS = ("greater", "less", "two-sided")
 
@@ -317,7 +318,7 @@ def chisq_goodness_of_fit(df: DataFrame, column: str, by: Sequence[str], shares:
         levels = spark.createDataFrame([(str(k), float(v)) for k, v in shares.items()], "level string, share double")
     counts = rows.groupBy(*by, F.col(column).alias("level")).agg(F.count(F.lit(1)).alias("o"))
     groups = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    grid = groups.crossJoin(F.broadcast(levels))
+    grid = groups.crossJoin(checked_broadcast(levels))
     full = grid.join(counts, [*by, "level"], "left").withColumn("o", F.coalesce("o", F.lit(0)))
     e = F.col("n") * F.col("share")
     stats = full.groupBy(*by).agg(F.first("n").alias("n"), F.sum((F.col("o") - e) ** 2 / e).alias("statistic"),

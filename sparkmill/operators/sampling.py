@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.hashing import hash_uniform
 from sparkmill.operators.ordering import ordered_index
 
-CHUNKS = 4096
+CHUNKS = 1 << 20
 
 
 def random_rank(df: DataFrame, key: str, seed: int, name: str = "rank", by: Sequence[str] = ()) -> DataFrame:

@@ -21,6 +21,8 @@ KEY = "application_id"
 NUMERIC = ["months_loan_duration", "percent_of_income", "years_at_residence", "age", "amount"]
 CATEGORICAL = ["checking_balance", "credit_history"]
 POSITIVE = "yes"
+# Trees of MLlib's forests are grown to this depth unless told otherwise; it allows up to 30.
+FOREST_DEPTH = 12
 
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +250,7 @@ def gradient_boosted_default(spark: SparkSession, data_dir: str, rounds: int = 6
 
 
 def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, ...] = (1, 2, 3, 4),
-                          num_trees: int = 100, k: int = 5, seed: int = 42) -> DataFrame:
+                          num_trees: int = 100, k: int = 5, seed: int = 42, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Choose ``mtry`` by k-fold cross-validated error, refit on all training rows, score the test split once.
 
     Folds come from :func:`kfold_assignment`; MLlib's cross-validator fits the
@@ -266,7 +268,7 @@ def forest_grid_search_cv(spark: SparkSession, data_dir: str, grid: tuple[int, .
         .withColumn("fold", (F.col("fold") - 1).cast("int"))
     assemble = VectorAssembler(inputCols=features, outputCol="features")
     train = assemble.transform(folds.withColumn("label", _label().cast("double"))).cache()
-    rf = RandomForestClassifier(numTrees=num_trees, seed=seed, maxDepth=12, minInstancesPerNode=1)
+    rf = RandomForestClassifier(numTrees=num_trees, seed=seed, maxDepth=max_depth, minInstancesPerNode=1)
     params = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, [str(m) for m in grid]).build()
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     cv = CrossValidator(estimator=rf, estimatorParamMaps=params, evaluator=evaluator, foldCol="fold", numFolds=k,
@@ -305,7 +307,8 @@ def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
         df.withColumn("label", _label().cast("double")))
 
 
-def bagged_trees(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
+def bagged_trees(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,
+                 max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Bagged classification trees (every predictor tried at every split) scored once on the test split.
 
     One row: the number of trees, test rows, test accuracy and test AUC from
@@ -318,7 +321,7 @@ def bagged_trees(spark: SparkSession, data_dir: str, trees: int = 100, seed: int
     train = _assembled(coded.filter(F.col("split") == "train"), features)
     test = _assembled(coded.filter(F.col("split") == "test"), features)
     model = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
-                                   subsamplingRate=1.0, maxDepth=12, seed=seed).fit(train)
+                                   subsamplingRate=1.0, maxDepth=max_depth, seed=seed).fit(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     counts = MET.confusion_counts(scored, _label(), F.col("prediction") == 1.0)
     acc = counts.select("n", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("test_accuracy"))
@@ -409,7 +412,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5)
         "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy: str, seed: int) -> DataFrame:
+def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy: str, seed: int,
+                        max_depth: int) -> DataFrame:
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import vector_to_array
 
@@ -417,7 +421,7 @@ def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy
     train = _assembled(coded.filter(F.col("split") == "train"), features)
     test = _assembled(coded.filter(F.col("split") == "test"), features)
     model = RandomForestClassifier(numTrees=trees, featureSubsetStrategy=strategy, bootstrap=True,
-                                   subsamplingRate=1.0, maxDepth=12, seed=seed).fit(train)
+                                   subsamplingRate=1.0, maxDepth=max_depth, seed=seed).fit(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     counts = MET.confusion_counts(scored, _label(), F.col("prediction") == 1.0)
     acc = counts.select("n", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("test_accuracy"))
@@ -425,13 +429,15 @@ def _forest_test_scores(spark: SparkSession, data_dir: str, trees: int, strategy
     return acc.crossJoin(auc)
 
 
-def random_forest(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int = 3, seed: int = 42) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int = 3, seed: int = 42,
+                  max_depth: int = FOREST_DEPTH) -> DataFrame:
     """MLlib random forest for default trying ``mtry`` predictors per split, scored once on the test split."""
-    out = _forest_test_scores(spark, data_dir, trees, str(mtry), seed)
+    out = _forest_test_scores(spark, data_dir, trees, str(mtry), seed, max_depth)
     return out.select(F.lit(trees).alias("n_trees"), F.lit(mtry).alias("mtry"), "n", "test_accuracy", "test_auc")
 
 
-def cv_auc(spark: SparkSession, data_dir: str, k: int = 5, trees: int = 50, seed: int = 42) -> DataFrame:
+def cv_auc(spark: SparkSession, data_dir: str, k: int = 5, trees: int = 50, seed: int = 42,
+           max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Cross-validated AUC of bagged trees over ``k`` folds of the training rows, against the test AUC.
 
     One row per fold with its held-out AUC (ties count half), and a ``test``
@@ -445,7 +451,7 @@ def cv_auc(spark: SparkSession, data_dir: str, k: int = 5, trees: int = 50, seed
     folds = S.kfold(coded.filter(F.col("split") == "train"), KEY, k, seed + 1)
     data = _assembled(folds, features).cache()
     rf = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                maxDepth=12, seed=seed)
+                                maxDepth=max_depth, seed=seed)
     parts = []
     for fold in range(1, k + 1):
         model = rf.fit(data.filter(F.col("fold") != fold))

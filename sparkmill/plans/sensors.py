@@ -10,7 +10,7 @@ from sparkmill.operators import missing as M
 from sparkmill.operators import regression as REG
 from sparkmill.operators import sampling as S
 from sparkmill.operators.describe import profile_table
-from sparkmill.sources.tables import read_table
+from sparkmill.sources.tables import materialize, read_table
 
 SHADOW_COLUMNS = ["wind_ew", "wind_ns", "air_temp_c", "sea_temp_c", "humidity", "longitude"]
 
@@ -138,7 +138,7 @@ def model_augment(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("ybar") - F.col("sxy") / F.col("sxx") * F.col("xbar")).alias("b0"),
         F.sqrt(F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
                / (F.col("n") - 2)).alias("sigma"))
-    joined = rows.join(fits, "station_id")
+    joined = rows.join(materialize(fits, "station_lines"), "station_id")
     fitted = F.col("b0") + F.col("b1") * F.col("x")
     hat = 1.0 / F.col("n") + (F.col("x") - F.col("xbar")) ** 2 / F.col("sxx")
     out = joined.select("station_id", "reading_id", F.col("x").alias("air_temp_c"), F.col("y").alias("sea_temp_c"),
