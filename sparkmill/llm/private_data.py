@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmill.operators.relational import checked_broadcast
 from sparkmill.sources.tables import materialize, read_table
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -30,6 +31,8 @@ ROUNDS = 3
 TRUST = 0.8
 SUPPORT = 5
 LONG, SHORT, PLAIN = 0, 1, 2
+# Words under a pattern are counted in these shares, one in so many, so that common patterns drop out early.
+SHARES = (64, 8, 1)
 LONG_DIGITS = 5
 
 # Possessive repeats and a look at the character before keep each scan linear on long runs; \G lets a match
@@ -157,8 +160,11 @@ def trusted_patterns(tokens: DataFrame, rounds: int, trust: float, support: int)
     return materialize(links.join(trusted, "pattern").groupBy("pattern", "weight").agg(F.count("*").alias("short")), "trusted")
 
 
-def plain_words(rows: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Words without digit or at sign under ``patterns``: ``key``, ``at`` (the word's place in the text), ``word``, ``pattern``."""
+def plain_words(rows: DataFrame, patterns: DataFrame, share: int = 1) -> DataFrame:
+    """Words without digit or at sign under ``patterns``: ``key``, ``at`` (the word's place in the text), ``word``, ``pattern``.
+
+    With a ``share``, only one in so many distinct words, chosen by hash.
+    """
     padded = F.concat(F.array(F.lit(""), F.lit("")), F.split(F.lower("text"), r"\s+"), F.array(F.lit("")))
     rows = rows.select("key", padded.alias("words"))
     n = F.size("words") - 3
@@ -166,6 +172,8 @@ def plain_words(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     words = rows.select("key", F.posexplode(F.arrays_zip(*around)).alias("at", "w")).select("key", "at", "w.*")
     firsts = patterns.select(F.substring_index("pattern", "\t", 1).alias("first")).distinct()
     words = words.join(firsts, "first", "left_semi").where((F.col("word") != "") & ~F.col("word").rlike("[0-9@]"))
+    if share > 1:
+        words = words.where(F.pmod(F.xxhash64("word"), F.lit(share)) == 0)
     words = words.select("key", "at", "word", F.explode(contexts(F.col("second"), F.col("first"), F.col("after"))).alias("pattern"))
     return words.join(patterns.select("pattern"), "pattern", "left_semi")
 
@@ -195,12 +203,14 @@ def learned_spans(rows: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, s
     numbered = tokens.where("open").join(patterns, "pattern").where((F.col("class") == LONG) | with_short)
     numbered = numbered.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
-    possible = patterns.where(with_short)
-    plain = plain_words(rows, possible).groupBy("pattern", "word").count()
-    plain = plain.groupBy("pattern").agg(F.count("*").alias("plain"))
-    whole = possible.join(plain, "pattern").where(F.col("weight") >= trust * (F.col("short") + F.col("plain")))
-    whole = materialize(whole.select("pattern"), "trusted")
+    whole = patterns.where(with_short)
+    for share in SHARES:  # a pattern that has too many words in a share of them has too many in all
+        plain = plain_words(rows, whole, share).groupBy("pattern", "word").count()
+        plain = plain.groupBy("pattern").agg(F.count("*").alias("plain"))
+        found = whole.join(plain, "pattern", "left").fillna(0, ["plain"])
+        whole = materialize(found.where(F.col("weight") >= trust * (F.col("short") + F.col("plain"))).drop("plain"), "trusted")
     hits = plain_words(rows, whole).groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    hits = checked_broadcast(materialize(hits, "learned_words"))
     words = rows.select("key", "text").join(hits, "key").select("key", places(F.col("text"), F.col("at")).alias("spans"))
     return numbered.union(words).groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("learned"))
 
@@ -215,7 +225,8 @@ def with_private(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = materialize(rows.select("key", "row", "base", "instances"), "private")
     rows = rows.withColumn("text", F.coalesce(F.col("row")[text], F.lit("")))
     none = F.expr("CAST(array() AS array<struct<kind: string, start: int, stop: int>>)")
-    return (rows.select("key", "row", "base").join(learned_spans(rows), "key", "left")
+    learned = checked_broadcast(materialize(learned_spans(rows), "learned_spans"))
+    return (rows.select("key", "row", "base").join(learned, "key", "left")
             .select("row.*", "base", F.coalesce("learned", none).alias("learned")))
 
 
