@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmill.operators.ordering import following_values
+from sparkmill.operators.ordering import following_values, global_order
 from sparkmill.operators.relational import checked_broadcast
 from sparkmill.sources.tables import materialize, read_table
 
@@ -191,18 +191,8 @@ def template_lines(pages: DataFrame) -> DataFrame:
     found = pages.select("key", host.alias("host"), path.alias("path"), "html").where("host <> '' AND html IS NOT NULL")
     kinds = "key string, host string, path string, article boolean, lines array<bigint>"
     found = found.mapInArrow(_prints, kinds).dropDuplicates(["key"])
-    found = found.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
-    found = materialize(found.withColumn("id", F.monotonically_increasing_id()), "page_lines")
-
-    part = F.shiftright("id", 33).alias("part")
-    sizes = sorted(found.groupBy(part).count().collect())
-    offsets, total = [], 0
-    for number, n in sizes:
-        offsets.append((number, total - (number << 33) + 1))
-        total += n
-    offsets = found.sparkSession.createDataFrame(offsets, "part bigint, shift bigint")
-    placed = found.withColumn("part", part).join(F.broadcast(offsets), "part").withColumn("position", F.col("id") + F.col("shift"))
-    pairs = following_values(placed.drop("part", "shift", "id"), [], "position", ["key", "host", "article", "lines"], 1)
+    placed = global_order(found, [F.col(c) for c in ("host", "path", "key")])
+    pairs = following_values(placed, [], "position", ["key", "host", "article", "lines"], 1)
     pairs = pairs.where("host = host_next1").select(*(c + s for s in ("", "_next1") for c in ("key", "article", "lines")))
     gone = pairs.mapInArrow(_template, "key string, gone array<int>")
     return gone.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
