@@ -26,9 +26,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of documents at least ``NEAR_DUPLICATE`` percent alike, keep the one with the smallest id."""
-    dropped = minhash_dedup.near_duplicates(docs, threshold=NEAR_DUPLICATE).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of documents at least ``NEAR_DUPLICATE`` percent alike, keep the first one stored.
+
+    Rows are told apart by a stored number, so document ids may be null or repeated.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = materialize(rows, "numbered_documents")
+    texts = rows.select("row", F.col("doc.text").alias("text"))
+    dropped = minhash_dedup.near_duplicates(texts, "row", threshold=NEAR_DUPLICATE).where("not kept").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
