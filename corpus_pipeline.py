@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.llm import language_id, minhash_dedup, piece_tokenizer, private_data, source_mixing
+from sparkmill.operators.relational import checked_broadcast
 from sparkmill.sources.tables import materialize, read_table
 
 LEAST_CONFIDENCE = 0.3
@@ -34,6 +35,7 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir
     rows = materialize(rows, "numbered_documents")
     texts = rows.select("row", F.col("doc.text").alias("text"))
     dropped = minhash_dedup.near_duplicates(texts, "row", threshold=NEAR_DUPLICATE).where("not kept").select("row")
+    dropped = checked_broadcast(materialize(dropped, "dropped_documents"))  # so that the texts need not be shuffled
     return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
