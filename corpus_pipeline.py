@@ -27,16 +27,19 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of documents at least ``NEAR_DUPLICATE`` percent alike, keep the first one stored.
+    """Of each group of documents at least ``NEAR_DUPLICATE`` percent alike, keep one.
 
-    Rows are told apart by a stored number, so document ids may be null or repeated.
+    Rows are told apart by a hash of all their columns, so document ids may be null or repeated.  Of rows that are
+    equal in every column one stays as well.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
-    rows = materialize(rows, "numbered_documents")
-    texts = rows.select("row", F.col("doc.text").alias("text"))
-    dropped = minhash_dedup.near_duplicates(texts, "row", threshold=NEAR_DUPLICATE).where("not kept").select("row")
-    dropped = checked_broadcast(materialize(dropped, "dropped_documents"))  # so that the texts need not be shuffled
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    row = F.xxhash64(*docs.columns).alias("row")
+    found = minhash_dedup.near_duplicates(docs.select(row, "text"), "row", threshold=NEAR_DUPLICATE)
+    counted = found.groupBy("row").agg(F.count(F.lit(1)).alias("copies"), F.first("kept").alias("kept"))
+    special = materialize(counted.where("copies > 1 OR NOT kept"), "special_documents")
+    # Only these few rows are looked up, so that the texts need not be shuffled.
+    rows = docs.select(row, F.struct(*docs.columns).alias("doc")).join(checked_broadcast(special), "row", "left")
+    repeated = rows.where("kept AND copies > 1").dropDuplicates(["row"])
+    return rows.where("copies IS NULL").unionByName(repeated).select("doc.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
