@@ -126,7 +126,8 @@ def nearest(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vec
     queries = (vectors.where("asks").select(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"), "id", "v")
                .groupBy("block").applyInArrow(gather, "queries binary")
                .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
-    found = trees.join(queries, "shard").select("tree", "queries").mapInArrow(answer, "query_id long, id long, score double")
+    # Queries are copied once per shard, which size estimates don't foresee; a broadcast would gather all copies on the driver.
+    found = trees.join(queries.hint("merge"), "shard").select("tree", "queries").mapInArrow(answer, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

@@ -150,6 +150,15 @@ def test_exact_search_matches_brute_force(spark):
     assert len(got) == math.ceil(len(points) / 20)
 
 
+def test_copies_of_the_queries_stay_off_the_driver(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 50)
+    found = vector_search.nearest(make_vectors(spark)[1], F.col("vec_id") % 20 == 0)
+    assert found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tokens_equal_the_library_and_decode_exactly(spark):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
