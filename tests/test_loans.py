@@ -237,6 +237,21 @@ def test_forest_mtry_expression_equals_constant(spark):
     assert sorted(plain.collect()) == sorted(expr.collect())
 
 
+def test_branches_grow_like_rounds_over_all_rows(spark, monkeypatch):
+    """Nodes of any size grow the same trees, whether in rounds over all rows or within one task."""
+    rows = [(i, float(i % 7), None if i % 11 == 0 else float(i * 3 % 5), float(i * i % 13), "yes" if (i * 5) % 9 > 4 else "no")
+            for i in range(1, 161)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, default string")
+    found = []
+    for largest in (1 << 20, 60, 0):
+        monkeypatch.setattr(TR, "BRANCH_ROWS", largest)
+        grown = TR.grow_forest(df.where("id > 20"), "id", F.col("default") == "yes", ["a", "b", "c"], 5, 2, seed=5, max_depth=6,
+                               unseen=df.where("id <= 20"))[:3]
+        found.append([sorted(map(tuple, part.select(*sorted(part.columns)).collect())) for part in grown])
+    assert len(found[0][0]) > 20 and len(found[0][2]) == 5 * 160
+    assert found[0] == found[1] == found[2]
+
+
 def test_tune_mtry_path(spark, sf_dir):
     rows = P.tune_mtry(spark, sf_dir, ntree_try=10).collect()
     values = [r.mtry for r in rows]
