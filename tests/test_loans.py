@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmill.operators import sampling as S
 from sparkmill.operators import trees as TR
 from sparkmill.plans import loans as P
 
@@ -316,3 +317,16 @@ def test_every_application_gets_a_risk(spark, sf_dir):
     ranks = got.risk.rank()
     auc = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
     assert auc >= 0.7
+
+
+def test_ranking_rows_never_broadcasts_them(spark):
+    rows = spark.range(200).withColumn("text", F.lit("x" * 50))
+    ranked = S.random_rank(rows, "id", 7)
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 201))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan and S.CHUNKS < 1 << 16
+
+
+def test_forests_learn_from_one_partition_per_core(spark):
+    rows = spark.createDataFrame([(1.0, "yes"), (2.0, "no")], "age double, default string").repartition(50)
+    assert P._assembled(rows, ["age"]).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
