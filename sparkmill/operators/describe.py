@@ -29,8 +29,8 @@ def profile_table(df: DataFrame, nan_is_missing: bool = True, distinct: bool = T
     """One row per column: type, missing count, distinct count and numeric summary.
 
     The table is turned into long form ``(column, missing, number, text)`` with
-    one ``inline`` per row and aggregated by column, so all columns share a
-    single pass.  ``n_null`` counts NULL, and NaN too in float columns when
+    one ``inline`` per row and counted once per distinct value, so all columns
+    share a single pass; every figure comes from these counts.  ``n_null`` counts NULL, and NaN too in float columns when
     ``nan_is_missing``; numeric statistics use present values only (NaN
     excluded unless ``nan_in_stats``).
     """
@@ -47,12 +47,18 @@ def profile_table(df: DataFrame, nan_is_missing: bool = True, distinct: bool = T
         text = (c + F.lit(0.0)).cast("string") if isinstance(f.dataType, FLOAT_TYPES) else c.cast("string")
         entries.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                                 missing.alias("missing"), number.alias("number"), text.alias("text")))
-    long = df.select(F.inline(F.array(*entries)))
-    aggs = [F.first("data_type").alias("data_type"), F.count_if("missing").cast("bigint").alias("n_null")]
+    cell = ["column_name", "data_type", "missing", "number", *(["text"] if distinct else [])]
+    counts = df.select(F.inline(F.array(*entries))).groupBy(*cell).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts, "profile_counts")
+    known = F.when(F.col("number").isNotNull(), F.col("n"))
+    aggs = [F.first("data_type").alias("data_type"),
+            F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).cast("bigint").alias("n_null")]
     if distinct:
-        aggs.append(F.count_distinct("text").cast("bigint").alias("n_distinct"))
-    aggs += [F.min("number").alias("min"), F.avg("number").alias("mean"), F.max("number").alias("max")]
-    out = long.groupBy("column_name").agg(*aggs).join(quantiles(long, ["column_name"], "number"), "column_name", "left")
+        aggs.append(F.count("text").cast("bigint").alias("n_distinct"))
+    aggs += [F.min("number").alias("min"), F.try_divide(F.sum(F.col("number") * F.col("n")), F.sum(known)).alias("mean"),
+             F.max("number").alias("max")]
+    out = counts.groupBy("column_name").agg(*aggs).join(
+        quantiles(counts, ["column_name"], "number", count="n"), "column_name", "left")
     cols = ["column_name", "data_type", "n_null"] + (["n_distinct"] if distinct else []) + [
         F.col("min"), F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
         "mean", "max"]

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from sparkmill.operators import quantiles as Q
+from sparkmill.operators.describe import profile_table
 from sparkmill.operators.trees import feature_thresholds
 
 
@@ -20,6 +21,16 @@ def test_quantiles_equal_numpy(spark, monkeypatch, ranges):
         assert got[g] == pytest.approx(np.quantile(vs, probs).tolist(), rel=1e-12)
 
 
+def test_a_profile_reads_its_table_once(spark, tmp_path):
+    rows = [(1.0, "a"), (1.0, "b"), (1.0, None), (4.0, "b"), (float("nan"), "b"), (None, "b")]
+    spark.createDataFrame(rows, "x double, t string").write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    profile = profile_table(table)
+    got = {r.column_name: tuple(r)[2:] for r in profile.collect()}
+    assert got == {"x": (2, 3, 1.0, 1.0, 1.0, 1.75, 1.75, 4.0), "t": (1, 2, *[None] * 6)}
+    assert not set(table.inputFiles()) & set(profile.inputFiles())
+
+
 def test_five_numbers_of_a_whole_table(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 100)] + [(None,)], "v double")
     r = Q.five_numbers(df, "v").first()
