@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmill.functions.hashing import hash_uniform, hash_uniforms
 from sparkmill.operators import sampling as S
 from sparkmill.operators import trees as TR
 from sparkmill.plans import loans as P
@@ -253,6 +254,30 @@ def test_branches_grow_like_rounds_over_all_rows(spark, monkeypatch):
     assert found[0] == found[1] == found[2]
 
 
+def test_draws_of_many_keys_equal_those_of_columns(spark):
+    keys = [0, 7, -12, 123456789012, 9223372036854775807]
+    df = spark.createDataFrame([(k,) for k in keys], "id long")
+    expected = {r.id: r.u for r in df.select("id", hash_uniform(42, F.lit("bag"), F.lit(3), "id").alias("u")).collect()}
+    assert hash_uniforms("42:bag:3:", np.array(keys).astype("S20")).tolist() == [expected[k] for k in keys]
+
+
+def test_whole_trees_need_no_copy_of_the_rows_per_tree(spark, monkeypatch):
+    """A table that fits one task is sent once per few trees, and only rows outside the bags come back where no others are asked for."""
+    rows = [(i, float(i % 7), float(i * i % 13), "yes" if (i * 5) % 9 > 4 else "no") for i in range(1, 161)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, default string")
+    found = []
+    for largest in (1 << 20, 60, 0):
+        monkeypatch.setattr(TR, "BRANCH_ROWS", largest)
+        both = [TR.grow_forest(df, "id", F.col("default") == "yes", ["a", "b"], 6, 1, seed=5, max_depth=5, in_bag=kept)[2]
+                for kept in (True, False)]
+        assert both[0].where("w <= 0").exceptAll(both[1]).count() == 0 and both[1].where("w > 0").isEmpty()
+        found.append(sorted(map(tuple, both[1].collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) > 100
+    packed = TR._whole_trees(df.selectExpr("id", "int(default = 'yes') AS y", "array(int(a), int(b)) AS bins", "true AS learned"),
+                             [(1, 1.0, 1.0)] * 40, 2, 5, 5, 32, True)
+    assert packed.select("tree").distinct().count() == 40 and "sequence(0, 9" in packed._jdf.queryExecution().toString()
+
+
 def test_tune_mtry_path(spark, sf_dir):
     rows = P.tune_mtry(spark, sf_dir, ntree_try=10).collect()
     values = [r.mtry for r in rows]
