@@ -278,6 +278,31 @@ def test_whole_trees_need_no_copy_of_the_rows_per_tree(spark, monkeypatch):
     assert packed.select("tree").distinct().count() == 40 and "sequence(0, 9" in packed._jdf.queryExecution().toString()
 
 
+def test_votes_are_added_up_where_trees_grow(spark, monkeypatch):
+    """Summed votes equal those of single trees, with and without missing values, and don't multiply by the trees."""
+    rows = [(i, None if i % 11 == 0 else float(i % 7), float(i * 3 % 5), float(i * i % 13), "yes" if (i * 5) % 9 > 4 else "no")
+            for i in range(1, 161)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, default string")
+    mtry = F.when(F.col("tree") < 10, 1).otherwise(2)
+    for surrogates, unseen in ((2, None), (0, df.where("id <= 20"))):
+        found = []
+        for largest in (1 << 20, 0):
+            monkeypatch.setattr(TR, "TREE_ROWS", largest)
+            votes = TR.forest_votes(df.where("id > 20"), "id", F.col("default") == "yes", ["a", "b", "c"], 20, mtry, seed=5,
+                                    max_depth=3, min_node=2.0, surrogates=surrogates, unseen=unseen, size=10)
+            found.append(sorted(map(tuple, votes.collect())))
+        assert found[0] == found[1] and len({r[:2] for r in found[0]}) == len(found[0]) > (39 if unseen else 200)
+        assert len({r[5] for r in found[0]}) > 5
+
+
+def test_forests_of_the_grid_learn_from_the_same_bags(spark):
+    rows = [(i, float(i % 7), float(i * i % 13), "yes" if (i * 5) % 9 > 4 else "no") for i in range(1, 161)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, default string")
+    votes = TR.forest_votes(df, "id", F.col("default") == "yes", ["a", "b"], 12, 2, seed=5, max_depth=4, size=6, same_bags=True)
+    first, second = (sorted(map(tuple, votes.where(F.col("forest") == i).drop("forest").collect())) for i in (0, 1))
+    assert first == second and len(first) > 100
+
+
 def test_tune_mtry_path(spark, sf_dir):
     rows = P.tune_mtry(spark, sf_dir, ntree_try=10).collect()
     values = [r.mtry for r in rows]
