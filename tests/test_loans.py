@@ -303,6 +303,13 @@ def test_forests_of_the_grid_learn_from_the_same_bags(spark):
     assert first == second and len(first) > 100
 
 
+def test_forest_grid_is_scored_on_rows_left_out(spark, sf_dir):
+    rows = P.forest_grid_search_cv(spark, sf_dir, grid=(1, 3), num_trees=10, k=3).collect()
+    chosen = [r for r in rows if r.chosen]
+    assert [r.mtry for r in rows] == [1, 3] and len(chosen) == 1 and chosen[0].cv_error == min(r.cv_error for r in rows)
+    assert 0.0 < chosen[0].test_error < 0.4 and chosen[0].test_auc > 0.55
+
+
 def test_tune_mtry_path(spark, sf_dir):
     rows = P.tune_mtry(spark, sf_dir, ntree_try=10).collect()
     values = [r.mtry for r in rows]
