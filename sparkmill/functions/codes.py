ed_visits_by_role: drop codes without a condition before the shuffle

Symptom: ed_visits_by_role shuffled 68 MB for 48 MB of claims, and took 1704 CPU seconds per GB.
Evidence: Claims were sent with all seven codes to find repeated claim numbers; only then was every code line tested against fifteen condition rules, and most lines were thrown away.
Fix: Codes are tested by one search before that shuffle, and slots without a chronic condition are sent empty. The number of filled slots goes along, so amounts stay right.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1377 -> 400 s, shuffle 0.67 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 111 -> 24 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6927 -> 1217 s, shuffle 4.04 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 109 -> 27 s, peak JVM execution memory of a task 235 -> 302 MB; with hot keys, at 1 GB of input CPU 1361 -> 346 s, shuffle 0.67 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 106 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -68,6 +68,13 @@ def condition_of(code) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def has_condition(code) -> Column:
+    """Whether any condition rule matches an unpunctuated upper-case code, found by one search for all rules."""
+    prefixes = [p for _, spec in CONDITION_RULES for p in expand_prefixes(spec)]
+    anywhere = [fragment for fragments in CONDITION_ANYWHERE.values() for fragment in fragments]
+    return col(code).rlike("|".join([f"^(?:{'|'.join(prefixes)})", *anywhere]))
+
+
 def condition_sql(code_sql: str) -> str:
     """The same rule chain as a DuckDB CASE expression (for oracle queries)."""
     arms = []

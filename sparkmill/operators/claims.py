@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.codes import (CONDITION_LABELS, EXCLUDED_PLACE, clean_code, code_version, condition_of,
-                                        strip_punctuation)
+                                        has_condition, strip_punctuation)
 from sparkmill.functions.exprs import round_half_even, unite
 from sparkmill.operators.ordering import following_values, ordered_index
 from sparkmill.operators.relational import checked_broadcast
@@ -116,13 +116,14 @@ def repair_claim_feed(raw: DataFrame, source_col: str = "source_file", n_fields:
 # ---------------------------------------------------------------- cleaning
 
 def clean_claims(claims: DataFrame, excluded_place: str = EXCLUDED_PLACE,
-                 columns: Sequence[str] = CLEAN_CLAIM_COLUMNS) -> DataFrame:
+                 columns: Sequence[str | Column] = CLEAN_CLAIM_COLUMNS) -> DataFrame:
     """Keep unambiguous claims outside the excluded place of service.
 
     Rows at the excluded place are dropped first (a missing place is kept);
     then every claim number that still occurs on more than one row loses all of
     its rows, because such a claim cannot be attributed.  One shuffle by claim
     number; claim numbers repeat only a few times, so no task is skewed.
+    ``columns`` are computed before that shuffle, so leave out there what is not needed.
     """
     kept = claims.filter(~F.col("place_of_service_desc").eqNullSafe(F.lit(excluded_place)))
     kept = kept.select(*columns)
@@ -285,9 +286,22 @@ def allocated_amount(amount: str = "approved_amt", n_slots: Column | None = None
     return F.bround(share, 2)
 
 
-def diagnosis_lines(clean: DataFrame) -> DataFrame:
-    """Code lines carrying the claim attributes the diagnosis table needs."""
-    base = clean.withColumn("alloc_amt", allocated_amount())
+def chronic_code_columns() -> list[str | Column]:
+    """The clean claim columns, with a diagnosis slot left empty unless its code has a chronic condition.
+
+    ``n_slots`` is the number of slots filled before that, as a claim's amount is split over all its codes.
+    """
+    slots = [f"code_{i}" for i in range(1, CODE_SLOTS + 1)]
+    chronic = {c: F.when(has_condition(normalised_slot(c)[0]), F.col(c)).alias(c) for c in slots}
+    return [*[chronic.get(c, c) for c in CLEAN_CLAIM_COLUMNS], filled_slots().alias("n_slots")]
+
+
+def diagnosis_lines(clean: DataFrame, n_slots: Column | None = None) -> DataFrame:
+    """Code lines carrying the claim attributes the diagnosis table needs.
+
+    Amounts are split over ``n_slots`` codes, by default over the filled slots.
+    """
+    base = clean.withColumn("alloc_amt", allocated_amount(n_slots=n_slots))
     keep = ["claim_num", "service_type", "member_age", "member_sex", "alloc_amt", "preventability",
             "ed_not_needed_prop", "unclassified_ed"]
     return code_lines(base, keep=keep)

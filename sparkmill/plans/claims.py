@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +27,10 @@ def _crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dx_crosswalk")
 
 
-def clean_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_claim_rows(spark: SparkSession, data_dir: str, columns: Sequence[str | Column] = C.CLEAN_CLAIM_COLUMNS
+                     ) -> DataFrame:
     """Clean claims, not written (the building block of the other claim jobs)."""
-    return C.clean_claims(_claims(spark, data_dir))
+    return C.clean_claims(_claims(spark, data_dir), columns=columns)
 
 
 def ingest_claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +193,15 @@ def ed_visit_risk(spark: SparkSession, data_dir: str, held_out: float = 0.25, fe
     return latest.select("mrn_alias", "l.*").crossJoin(auc.withColumnRenamed("auc", "test_auc"))
 
 
-def diagnosis_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-code diagnosis table, not written."""
-    lines = C.diagnosis_lines(clean_claim_rows(spark, data_dir))
+def diagnosis_mart_rows(spark: SparkSession, data_dir: str, chronic_only: bool = False) -> DataFrame:
+    """The per-code diagnosis table, not written; with ``chronic_only`` just its codes that have a chronic condition.
+
+    The other codes are then dropped before the claims are shuffled by number, so they are neither sent nor grouped.
+    """
+    if chronic_only:
+        lines = C.diagnosis_lines(clean_claim_rows(spark, data_dir, C.chronic_code_columns()), F.col("n_slots"))
+    else:
+        lines = C.diagnosis_lines(clean_claim_rows(spark, data_dir))
     return C.diagnosis_table(lines, _crosswalk(spark, data_dir))
 
 

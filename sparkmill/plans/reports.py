@@ -159,7 +159,10 @@ def members_by_chronic_status(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("mrn_alias").alias("n_members"))
 
 
-def _mart_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _mart_conditions(spark: SparkSession, data_dir: str, drop_early: bool = False) -> DataFrame:
+    """The diagnosis table's codes with a chronic condition; ``drop_early`` keeps the others out of the claims' shuffle."""
+    if drop_early:
+        return diagnosis_mart_rows(spark, data_dir, chronic_only=True)
     return diagnosis_mart_rows(spark, data_dir).filter(F.col("condition").isNotNull())
 
 
@@ -172,7 +175,7 @@ def ed_cost_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ed_visits_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary and secondary ED counts per condition, with ED ratios overall and per role."""
-    g = _mart_conditions(spark, data_dir).groupBy("condition").agg(
+    g = _mart_conditions(spark, data_dir, drop_early=True).groupBy("condition").agg(
         F.sum("p_number_of_ed").alias("p_ed"), F.sum("s_number_of_ed").alias("s_ed"),
         F.sum("number_of_ed").alias("__ed"), F.sum("number_of_claims").alias("__n"),
         F.sum("p_number_of_claims").alias("__pn"), F.sum("s_number_of_claims").alias("__sn"))

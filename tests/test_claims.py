@@ -51,6 +51,38 @@ def test_code_version_and_conditions(spark):
                    "F1010": None, "5711": None, "XN186": "ESRD", "433X1": "TIA"}
 
 
+def test_one_search_finds_every_code_with_a_condition(spark):
+    from sparkmill.functions.codes import CONDITION_RULES, condition_of, expand_prefixes, has_condition
+
+    prefixes = [p for _, spec in CONDITION_RULES for p in expand_prefixes(spec)]
+    codes = [*prefixes, *[p + "9" for p in prefixes], *["X" + p for p in prefixes], *[p[:-1] for p in prefixes],
+             "XN186", "0I251", "A\n250", None]
+    df = spark.createDataFrame([(c,) for c in codes], "code string")
+    found = df.select("code", has_condition("code").alias("found"), condition_of("code").alias("condition")).collect()
+    assert [r for r in found if bool(r.found) != (r.condition is not None)] == []
+
+
+def test_chronic_rows_of_the_diagnosis_table(spark, tmp_path):
+    # Claims made up for the test: repeated numbers, empty and odd codes, and nulls in every other field.
+    codes = [("E11.9", "Z00.0", " i50.1 ", "250.00"), ("Z00.0", None, None, None), (None, "E11.9", "", "E11.9"),
+             (".", "N18.6", "V11.3", None), (None, None, None, None), ("250.00", "401.9", "Q1", "  "), ("e119", "-", "4", "I10")]
+    rows = [(f"c{i % 40}" if i % 9 else f"d{i}", ["ED", "OTPT", "INPT", None][i % 4], None if i % 5 == 0 else i * 10.01,
+             None if i % 7 == 0 else i, ["F", "M", None][i % 3], [None, 0.25, 1.0][i % 3],
+             ["OFFICE", None, "EMERGENCY ROOM - HOSPITAL"][i % 11 % 3], *codes[i % len(codes)]) for i in range(70)]
+    claims = spark.createDataFrame(rows, "claim_num string, service_type string, approved_amt double, member_age int, "
+                                   "member_sex string, preventability double, place_of_service_desc string, "
+                                   "code_1 string, code_2 string, code_3 string, code_4 string")
+    types = C.CLAIM_NUMERIC_TYPES | {"year": "int"}
+    missing = {c: F.lit(None).cast(types.get(c, "string")) for c in C.CLEAN_CLAIM_COLUMNS if c not in claims.columns}
+    claims.withColumns(missing).write.parquet(f"{tmp_path}/claim_history.parquet")
+    spark.createDataFrame([("E119", 10, "Diabetes", 49, "Diabetes"), ("I10", 10, "Pressure", 98, "Pressure")],
+                          "diag_code string, icd_version int, diag_code_desc string, ccs_category int, "
+                          "ccs_category_desc string").write.parquet(f"{tmp_path}/dx_crosswalk.parquet")
+    whole = P.diagnosis_mart_rows(spark, str(tmp_path)).filter("condition IS NOT NULL").orderBy("diag_code", "icd_version")
+    chronic = P.diagnosis_mart_rows(spark, str(tmp_path), chronic_only=True).orderBy("diag_code", "icd_version")
+    assert chronic.collect() == whole.collect() and chronic.count() > 5
+
+
 def test_age_bands(spark):
     df = spark.createDataFrame([(2,), (3,), (78,), (79,), (None,)], "member_age int")
     got = [r.b for r in df.select(C.age_band("member_age").alias("b")).collect()]

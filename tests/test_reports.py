@@ -34,6 +34,12 @@ def test_report_jobs_match_sql(spark, sf_dir, odd_dir, name, job, sql, which):
     assert assert_matches(job(spark, d), duck(d), sql, rel=1e-9, abs_tol=1e-6) > 0
 
 
+@pytest.mark.parametrize("job", [R.ed_visits_by_role])
+def test_codes_without_a_condition_are_dropped_before_the_shuffle(spark, sf_dir, job):
+    plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan.split("Window [", 1)[1]
+
+
 def test_claims_profile_against_pandas(spark, sf_dir):
     import pandas as pd
     got = {r.column_name: r for r in R.claims_profile(spark, sf_dir).collect()}
