@@ -34,7 +34,7 @@ def test_report_jobs_match_sql(spark, sf_dir, odd_dir, name, job, sql, which):
     assert assert_matches(job(spark, d), duck(d), sql, rel=1e-9, abs_tol=1e-6) > 0
 
 
-@pytest.mark.parametrize("job", [R.ed_visits_by_role, R.primary_share_by_condition])
+@pytest.mark.parametrize("job", [R.ed_visits_by_role, R.primary_share_by_condition, R.ed_cost_by_condition])
 def test_codes_without_a_condition_are_dropped_before_the_shuffle(spark, sf_dir, job):
     plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan.split("Window [", 1)[1]
